@@ -53,12 +53,21 @@ def metric_values(report: Column) -> Column:
     return F.map_filter(parsed, lambda k, v: v.isNotNull() & (k != F.lit(C.DATE_KEY)))
 
 
-def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT) -> Column:
+def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT, with_own: bool = False) -> Column:
     """Latest n reports with parsed values; a key repeated across kept reports of
     one date stays only in the report with the lower list position.
 
-    array<struct<report_pos, fiscal_date_ending, rank, values map<string,bigint>>>.
+    array<struct<report_pos, fiscal_date_ending, rank, values map<string,bigint>>>;
+    with ``with_own`` each element also carries ``own``, the report's values
+    before that rule, for judging the report by itself.
     """
+    def element(x, values):
+        fields = [x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
+                  x["rank"].alias("rank"), values.alias("values")]
+        if with_own:
+            fields.append(x["values"].alias("own"))
+        return F.struct(*fields)
+
     top = F.transform(latest_reports(annual, n), lambda x: F.struct(
         x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
         x["rank"].alias("rank"), metric_values(x["report"]).alias("values")))
@@ -68,11 +77,10 @@ def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT) -> Column:
         earlier = F.slice(top, 1, j)
         kept = F.map_filter(x["values"], lambda k, v: ~F.exists(earlier, lambda y: (
             y["fiscal_date_ending"] == x["fiscal_date_ending"]) & F.map_contains_key(y["values"], k)))
-        return F.struct(x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
-                        x["rank"].alias("rank"), kept.alias("values"))
+        return element(x, kept)
 
-    resolved = F.transform(top, without_earlier)
-    return F.when(F.size(F.array_distinct(dates)) == F.size(dates), top).otherwise(resolved)
+    plain = F.transform(top, lambda x: element(x, x["values"])) if with_own else top
+    return F.when(F.size(F.array_distinct(dates)) == F.size(dates), plain).otherwise(F.transform(top, without_earlier))
 
 
 def explode_kept(df: DataFrame, kept: str, carry: list[str]) -> DataFrame:

@@ -160,3 +160,37 @@ def new_companies(store_dir):
     base = max((c["id"] for c in companies), default=0)
     order = sorted(first, key=lambda t: (first[t], t))
     return [(base + i + 1, t, name.get(t, t)) for i, t in enumerate(order)]
+
+
+def expected(store_dir):
+    out = {}
+    for e in table(store_dir, "expected_metrics"):
+        out.setdefault(e["statement_type"], {})[e["metric_name"]] = e
+    return out
+
+
+def own_values(rep):
+    out = {}
+    for k, v in rep.items():
+        if k != "fiscalDateEnding" and whole(v) is not None:
+            out[k] = whole(v)
+    return out
+
+
+def judged(store_dir):
+    """[(response, report_pos, date, reasons, staged facts {metric: value})] for kept reports."""
+    exp = expected(store_dir)
+    out = []
+    for r in loadable_responses(store_dir):
+        facts = staged(r)
+        for d, pos, rep in kept_reports(decode(r["body"])):
+            own = own_values(rep)
+            reasons = {f"missing:{m}" for m, e in exp.get(r["function"], {}).items() if e["required"] and m not in own}
+            rev, gp = own.get("totalRevenue"), own.get("grossProfit")
+            if rev is not None and rev < 0:
+                reasons.add("negative_revenue")
+            if rev is not None and gp is not None and gp > rev:
+                reasons.add("gross_above_revenue")
+            mine = {k: v for (dd, k), (v, p) in facts.items() if dd == d and p == pos}
+            out.append((r, pos, d, sorted(reasons), mine))
+    return out
