@@ -88,3 +88,12 @@ def metric_means(facts: DataFrame, companies: DataFrame) -> DataFrame:
             .agg((F.sum("s") / F.sum("n")).alias("mean_value"))
             .select(*PERIOD_KEYS, "metric_name", pivot_column_name(F.col("metric_name")).alias("column_name"),
                     "mean_value"))
+
+
+def mean_inputs_from_long(long: DataFrame) -> DataFrame:
+    """The snapshot wide table from long rows (ticker, company_name, date, metric, value)."""
+    rows = long.filter(F.col("company_name").isNotNull() & F.col("fiscal_date_ending").isNotNull())
+    means = rows.groupBy(*PERIOD_KEYS).agg(*[
+        F.avg(F.when(F.col("metric_name") == name, F.col("metric_value").cast("double"))).alias(col)
+        for name, col in C.KPI_INPUTS])
+    return means.select(*PERIOD_KEYS, *[fill_zero(F.col(col)).alias(col) for col in C.WIDE_MEASURES])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _PART_SHIFT = 33
 
 
-def with_sequence(df: DataFrame, order_cols: list[str], name: str, start: Column | int = 0) -> DataFrame:
+def with_sequence(df: DataFrame, order_cols: list, name: str, start: Column | int = 0) -> DataFrame:
     """Add ``name`` = start + the row's 1-based position when ordered by ``order_cols``.
 
     Rows are range-partitioned and sorted within partitions, so partition k
