@@ -19,26 +19,37 @@ STAGED = ("payload_id", "run_id", "ticker", "statement_type", "fiscal_date_endin
           "metric_name", "metric_value", "report_pos", "requested_at")
 
 
-def effective_kept_reports(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
-    """Effective loadable statement responses with their latest n reports, values parsed.
+def effective_statements(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+    """Every effective statement response with its load verdict and latest n reports, values parsed.
 
     Parsing and the top-n cut happen per row before the request exchange, so
-    only the kept reports (not the whole body) are shuffled.
+    only the kept reports (not the whole body) are shuffled. One decode
+    serves both the facts to load and the per-request report.
     """
     decoded = Q.decode(Q.statement_rows(payloads))
-    compact = decoded.select(
-        "payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-        F.when(F.col("loadable"), R.kept_report_values(F.col("annual"), n)).alias("kept"))
-    return Q.effective(compact).filter(F.col("loadable"))
+    with_kept = R.with_kept_reports(decoded, "annual", "kept", n, when=F.col("loadable"))
+    compact = with_kept.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
+                               "loadable", "reason", "outcome", "kept")
+    return Q.effective(compact)
 
 
-def staged_facts(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+def effective_kept_reports(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+    """Effective loadable statement responses with their latest n reports."""
+    return effective_statements(payloads, n).filter(F.col("loadable"))
+
+
+def facts_of(effective_responses: DataFrame) -> DataFrame:
     """One row per (payload_id, fiscal_date_ending, metric_name) of the kept reports."""
-    eff = effective_kept_reports(payloads, n).withColumnRenamed("function", "statement_type")
+    eff = effective_responses.filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
     return R.explode_kept(eff, "kept", ["payload_id", "run_id", "ticker", "statement_type", "requested_at"]).select(
         *STAGED)
 
 
+def staged_facts(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+    """One row per (payload_id, fiscal_date_ending, metric_name) of the kept reports."""
+    return facts_of(effective_statements(payloads, n))
+
+
 def stored_fact_keys(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Keys of stored facts with the company's ticker in place of its id."""
     dim = companies.select(F.col("id").alias("company_id"), "ticker")
@@ -103,9 +114,9 @@ def fact_rows_for_store(new: DataFrame, companies: DataFrame, facts: DataFrame)
     return numbered.select("id", "company_id", "statement_type", "fiscal_date_ending", "metric_name", "metric_value")
 
 
-def request_report(payloads: DataFrame, new: DataFrame) -> DataFrame:
+def request_report(effective_responses: DataFrame, new: DataFrame) -> DataFrame:
     """Per statement request: loadable, reason, and how many new facts it added."""
-    requests = Q.classify(payloads)
+    requests = effective_responses.select(*Q.REQUEST_KEYS, "payload_id", "loadable", "reason")
     added = new.groupBy("payload_id").agg(F.count(F.lit(1)).alias("new_rows"))
     return requests.join(added, "payload_id", "left").select(
         "run_id", "ticker", F.col("function").alias("statement_type"), "loadable", "reason",

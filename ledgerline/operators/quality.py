@@ -55,9 +55,9 @@ def judged_reports(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_
     reasons, quarantined.
     """
     decoded = Q.decode(Q.statement_rows(payloads))
-    compact = decoded.select(
-        "payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-        F.when(F.col("loadable"), R.kept_report_values(F.col("annual"), n, with_own=True)).alias("kept"))
+    with_kept = R.with_kept_reports(decoded, "annual", "kept", n, with_own=True, when=F.col("loadable"))
+    compact = with_kept.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
+                               "loadable", "kept")
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
     per_report = eff.select("payload_id", "run_id", "ticker", "statement_type", "requested_at",
                             F.explode("kept").alias("r"))

@@ -36,7 +36,11 @@ def latest_reports(annual: Column, n: int = C.REPORTS_KEPT) -> Column:
 
     array<struct<report_pos, fiscal_date_ending, rank, report>>, rank from 1.
     """
-    numbered = numbered_reports(annual)
+    return latest_of_numbered(numbered_reports(annual), n)
+
+
+def latest_of_numbered(numbered: Column, n: int = C.REPORTS_KEPT) -> Column:
+    """:func:`latest_reports` over already numbered reports."""
     keys = F.transform(numbered, lambda x: F.struct(
         x["report_pos"].alias("pos"), P.parse_fiscal_date(x["report"][C.DATE_KEY]).alias("d")))
     order = F.sort_array(F.transform(F.filter(keys, lambda k: k["d"].isNotNull()), lambda k: F.struct(
@@ -53,14 +57,29 @@ def metric_values(report: Column) -> Column:
     return F.map_filter(parsed, lambda k, v: v.isNotNull() & (k != F.lit(C.DATE_KEY)))
 
 
-def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT, with_own: bool = False) -> Column:
-    """Latest n reports with parsed values; a key repeated across kept reports of
-    one date stays only in the report with the lower list position.
+def with_kept_reports(df: DataFrame, annual: str, out: str, n: int = C.REPORTS_KEPT,
+                      with_own: bool = False, when: Column | None = None) -> DataFrame:
+    """Add ``out``: the latest n reports of ``annual`` with parsed values.
 
+    A key repeated across kept reports of one date stays only in the report
+    with the lower list position.
     array<struct<report_pos, fiscal_date_ending, rank, values map<string,bigint>>>;
     with ``with_own`` each element also carries ``own``, the report's values
-    before that rule, for judging the report by itself.
+    before that rule, for judging the report by itself. ``when`` limits the
+    work to the rows that need it.
+
+    Intermediate arrays are separate columns, so each higher-order
+    expression runs once per row instead of once per reference.
     """
+    gate = when if when is not None else F.lit(True)
+    staged = df.withColumn("_numbered", F.when(gate, numbered_reports(F.col(annual))))
+    staged = staged.withColumn("_latest", latest_of_numbered(F.col("_numbered"), n))
+    staged = staged.withColumn("_top", F.transform(F.col("_latest"), lambda x: F.struct(
+        x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
+        x["rank"].alias("rank"), metric_values(x["report"]).alias("values"))))
+    top = F.col("_top")
+    dates = F.transform(top, lambda x: x["fiscal_date_ending"])
+
     def element(x, values):
         fields = [x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
                   x["rank"].alias("rank"), values.alias("values")]
@@ -68,11 +87,6 @@ def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT, with_own: bool =
             fields.append(x["values"].alias("own"))
         return F.struct(*fields)
 
-    top = F.transform(latest_reports(annual, n), lambda x: F.struct(
-        x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
-        x["rank"].alias("rank"), metric_values(x["report"]).alias("values")))
-    dates = F.transform(top, lambda x: x["fiscal_date_ending"])
-
     def without_earlier(x, j):
         earlier = F.slice(top, 1, j)
         kept = F.map_filter(x["values"], lambda k, v: ~F.exists(earlier, lambda y: (
@@ -80,7 +94,8 @@ def kept_report_values(annual: Column, n: int = C.REPORTS_KEPT, with_own: bool =
         return element(x, kept)
 
     plain = F.transform(top, lambda x: element(x, x["values"])) if with_own else top
-    return F.when(F.size(F.array_distinct(dates)) == F.size(dates), plain).otherwise(F.transform(top, without_earlier))
+    kept = F.when(F.size(F.array_distinct(dates)) == F.size(dates), plain).otherwise(F.transform(top, without_earlier))
+    return staged.withColumn(out, kept).drop("_numbered", "_latest", "_top")
 
 
 def explode_kept(df: DataFrame, kept: str, carry: list[str]) -> DataFrame:

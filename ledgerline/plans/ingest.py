@@ -157,12 +157,13 @@ def ingest(spark: SparkSession, store: S.Store, payloads: DataFrame, folder: str
            n: int = C.REPORTS_KEPT) -> IngestResult:
     """Insert-if-absent load of landed statement responses into ``store``."""
     created = register(spark, store, payloads)
-    batch = stage(spark, L.staged_facts(payloads, n), folder)
+    responses = L.effective_statements(payloads, n).checkpoint(eager=True)
+    batch = stage(spark, L.facts_of(responses), folder)
     new = L.new_facts(batch, store.facts(), store.companies()).checkpoint(eager=True)
     if not new.isEmpty():
         S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
     log.info("ingest appended %d new facts", new.count())
-    return IngestResult(L.request_report(payloads, new), new, created, store)
+    return IngestResult(L.request_report(responses, new), new, created, store)
 
 
 def ingest_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:

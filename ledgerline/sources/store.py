@@ -53,7 +53,10 @@ class Store:
         return self.table("financial_statements")
 
     def payloads(self) -> DataFrame:
-        return self.table("payloads")
+        """Landed responses, spread over all cores when the scan splits into few tasks."""
+        from ledgerline.sources.landing import spread
+
+        return spread(self.table("payloads"))
 
     def watchlist(self) -> DataFrame:
         return self.table("watchlist")
