@@ -121,3 +121,22 @@ def request_report(effective_responses: DataFrame, new: DataFrame) -> DataFrame:
     return requests.join(added, "payload_id", "left").select(
         "run_id", "ticker", F.col("function").alias("statement_type"), "loadable", "reason",
         F.when(F.col("loadable"), F.coalesce("new_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("new_rows"))
+
+
+def load_counts(effective_responses: DataFrame, new: DataFrame) -> DataFrame:
+    """New facts per ticker and statement type, zero included, with per-ticker subtotals and the run total.
+
+    A rollup over the loadable requests left-joined to the new facts; the
+    grand-total row (both keys null) is always present, 0 for an empty load.
+    """
+    loadable = (effective_responses.filter(F.col("loadable"))
+                .select("payload_id", "ticker", F.col("function").alias("statement_type")))
+    added = new.select("payload_id", "metric_name")
+    rolled = (loadable.join(added, "payload_id", "left")
+              .rollup("ticker", "statement_type")
+              .agg(F.count("metric_name").alias("new_rows"), F.grouping_id().alias("level")))
+    total = new.agg(F.count(F.lit(1)).alias("new_rows")).select(
+        F.lit(None).cast("string").alias("ticker"), F.lit(None).cast("string").alias("statement_type"),
+        F.col("new_rows"), F.lit(3).alias("level"))
+    return (rolled.filter(F.col("level") < 3).unionByName(total)
+            .select("ticker", "statement_type", F.col("level").cast("int").alias("level"), "new_rows"))

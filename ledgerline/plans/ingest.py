@@ -136,6 +136,7 @@ class IngestResult:
     new_facts: DataFrame     # appended facts by ticker (materialised)
     new_companies: DataFrame  # registered companies (materialised)
     store: S.Store
+    responses: DataFrame     # effective statement responses (materialised)
 
 
 def open_working_store(spark: SparkSession, source_dir: str, target_dir: str) -> S.Store:
@@ -163,7 +164,7 @@ def ingest(spark: SparkSession, store: S.Store, payloads: DataFrame, folder: str
     if not new.isEmpty():
         S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
     log.info("ingest appended %d new facts", new.count())
-    return IngestResult(L.request_report(responses, new), new, created, store)
+    return IngestResult(L.request_report(responses, new), new, created, store, responses)
 
 
 def ingest_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,6 +186,18 @@ def load_new_facts(spark: SparkSession, store_dir: str, out_dir: str | None = No
     return new.select(*L.FACT_KEY[:3], "metric_name", "metric_value", "payload_id")
 
 
+def load_counts(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New facts of a load per ticker and statement type, with per-ticker subtotals and the run total.
+
+    ``level`` is 0 for a (ticker, statement type) row, 1 for a ticker
+    subtotal and 3 for the run total, which is present even when nothing loads.
+    """
+    folder = out_dir or job_folder(spark, "load_counts")
+    store = open_working_store(spark, store_dir, f"{folder}/store")
+    result = ingest(spark, store, _payloads(spark, store_dir), folder)
+    return L.load_counts(result.responses, result.new_facts)
+
+
 def register_companies(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Companies created for tickers seen in landed responses; stored names never change."""
     folder = out_dir or job_folder(spark, "register_companies")

@@ -155,3 +155,19 @@ def test_restated_values(spark, store_dir):
                 rows.append((r["payload_id"], *key, stored[key], val, val - stored[key]))
     got = I.restated_values(spark, store_dir)
     assert_same_rows(got, frame(rows, got.columns), key=["payload_id", "fiscal_date_ending", "metric_name"])
+
+
+def test_load_counts(spark, store_dir, tmp_path):
+    new = B.new_facts(store_dir)
+    per_payload = {}
+    for _, pid in new.values():
+        per_payload[pid] = per_payload.get(pid, 0) + 1
+    cells, tickers = {}, {}
+    for r in B.loadable_responses(store_dir):
+        k = (r["ticker"], r["function"])
+        cells[k] = cells.get(k, 0) + per_payload.get(r["payload_id"], 0)
+        tickers[r["ticker"]] = tickers.get(r["ticker"], 0) + per_payload.get(r["payload_id"], 0)
+    rows = ([(t, s, 0, n) for (t, s), n in cells.items()] + [(t, None, 1, n) for t, n in tickers.items()]
+            + [(None, None, 3, len(new))])
+    got = I.load_counts(spark, store_dir, str(tmp_path))
+    assert_same_rows(got, frame(rows, got.columns))
