@@ -70,8 +70,16 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
 
 
 def new_facts(staged: DataFrame, facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Facts whose key is neither stored nor taken by an earlier response."""
-    return first_arrivals(staged).join(stored_fact_keys(facts, companies), list(FACT_KEY), "left_anti")
+    """Facts whose key is neither stored nor taken by an earlier response.
+
+    Only stored facts dated within the batch's date range can match, so the
+    stored side is cut to that range (a scalar from the batch) before it is
+    shuffled; the kept reports are the latest few, so most history drops out
+    at the scan.
+    """
+    earliest = staged.select(F.min("fiscal_date_ending")).scalar()
+    candidates = facts.filter(F.col("fiscal_date_ending") >= earliest)
+    return first_arrivals(staged).join(stored_fact_keys(candidates, companies), list(FACT_KEY), "left_anti")
 
 
 def overview_names(payloads: DataFrame) -> DataFrame:

@@ -29,6 +29,17 @@ def join_companies(facts: DataFrame, companies: DataFrame) -> DataFrame:
             .select("ticker", "company_name", "fiscal_date_ending", "metric_name", "metric_value"))
 
 
+def by_ticker(periods: DataFrame) -> DataFrame:
+    """Hash-partition reduced period rows by ticker.
+
+    The final per-period aggregate (clustered by ticker, name and date) and the
+    growth window (clustered by ticker) are both satisfied by this one
+    exchange, so the KPI plan shuffles the small period rows once instead of
+    twice. A company's periods are few, so a busy ticker stays small here.
+    """
+    return periods.repartition("ticker")
+
+
 def _period_dimension(companies: DataFrame, drop_null_names: bool) -> DataFrame:
     dim = companies.select(F.col("id").alias("company_id"), "ticker", F.col("name").alias("company_name"))
     return dim.filter(F.col("company_name").isNotNull()) if drop_null_names else dim
@@ -45,7 +56,7 @@ def input_means(facts: DataFrame, companies: DataFrame) -> DataFrame:
                .agg(*[agg for name, col in C.KPI_INPUTS for agg in (
                    F.sum(F.when(F.col("metric_name") == name, F.col("metric_value").cast("double"))).alias(f"{col}__sum"),
                    F.count(F.when(F.col("metric_name") == name, F.lit(1))).alias(f"{col}__n"))]))
-    joined = partial.join(_period_dimension(companies, True), "company_id", "inner")
+    joined = by_ticker(partial.join(_period_dimension(companies, True), "company_id", "inner"))
     totals = joined.groupBy(*PERIOD_KEYS).agg(
         *[F.sum(f"{col}__sum").alias(f"{col}__sum") for col in C.WIDE_MEASURES],
         *[F.sum(f"{col}__n").alias(f"{col}__n") for col in C.WIDE_MEASURES])
@@ -73,7 +84,7 @@ def max_inputs(facts: DataFrame, companies: DataFrame) -> DataFrame:
                .agg(*[F.max(F.when(F.col("metric_name") == name, F.col("metric_value"))
                             .otherwise(F.lit(0).cast("bigint"))).alias(col)
                       for name, col in C.KPI_INPUTS]))
-    joined = partial.join(_period_dimension(companies, False), "company_id", "inner")
+    joined = by_ticker(partial.join(_period_dimension(companies, False), "company_id", "inner"))
     wide = joined.groupBy(*PERIOD_KEYS).agg(*[F.max(col).alias(col) for col in C.WIDE_MEASURES])
     return wide.filter(F.col("total_revenue") > 0)
 

@@ -86,17 +86,22 @@ def ensure_tables(spark: SparkSession, root: str,
     if facts is None:
         facts = spark.createDataFrame([], schemas.FACTS)
     _conform(companies, "companies").write.mode("ignore").parquet(table_path(root, "companies"))
-    (_conform(facts, "financial_statements").write.mode("ignore")
+    (_sorted_facts(_conform(facts, "financial_statements")).write.mode("ignore")
         .partitionBy("statement_type").parquet(table_path(root, "financial_statements")))
     return Store(spark, root)
 
 
+def _sorted_facts(facts: DataFrame) -> DataFrame:
+    """Sort each written file by company and date so Parquet statistics can skip row groups."""
+    return facts.sortWithinPartitions("company_id", "fiscal_date_ending")
+
+
 def append_companies(store: Store, rows: DataFrame) -> None:
     _conform(rows, "companies").write.mode("append").parquet(table_path(store.root, "companies"))
 
 
 def append_facts(store: Store, rows: DataFrame) -> None:
-    (_conform(rows, "financial_statements").write.mode("append")
+    (_sorted_facts(_conform(rows, "financial_statements")).write.mode("append")
         .partitionBy("statement_type").parquet(table_path(store.root, "financial_statements")))
 
 
