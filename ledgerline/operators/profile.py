@@ -99,25 +99,33 @@ def net_income_mismatch(facts: DataFrame, companies: DataFrame) -> DataFrame:
 def integrity_checks(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Counts of the faults the store's missing constraints would have caught.
 
-    Each check is one aggregate; the fact-level ones share a single scan of the
-    fact table joined once to the company ids.
+    Two passes over the facts: one aggregate per company id (partial counts
+    combine map-side, so the company join sees one row per company), and the
+    fact-key count, which needs the key shuffle by nature.
     """
-    ids = companies.select(F.col("id").alias("company_id"), F.lit(True).alias("known")).distinct()
-    f = facts.join(ids, "company_id", "left")
-    fact_checks = f.agg(
-        F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("orphan_fact"),
+    per_company = facts.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("facts"),
         F.count(F.when(F.col("fiscal_date_ending").isNull(), F.lit(1))).alias("null_date"),
-        F.count(F.when((F.col("metric_name") == "totalRevenue") & (F.col("metric_value") < 0), F.lit(1))).alias("negative_revenue"),
-        F.count(F.when((F.col("metric_name") == "totalRevenue") & (F.col("metric_value") == 0), F.lit(1))).alias("zero_revenue"))
+        F.count(F.when((F.col("metric_name") == "totalRevenue") & (F.col("metric_value") < 0), F.lit(1)))
+        .alias("negative_revenue"),
+        F.count(F.when((F.col("metric_name") == "totalRevenue") & (F.col("metric_value") == 0), F.lit(1)))
+        .alias("zero_revenue"))
+    ids = companies.groupBy(F.col("id").alias("company_id")).agg(F.lit(True).alias("known"))
+    both = per_company.join(ids, "company_id", "full_outer")
+    fact_checks = both.agg(
+        F.sum(F.when(F.col("known").isNull(), F.col("facts")).otherwise(F.lit(0))).alias("orphan_fact"),
+        F.sum(F.coalesce("null_date", F.lit(0))).alias("null_date"),
+        F.sum(F.coalesce("negative_revenue", F.lit(0))).alias("negative_revenue"),
+        F.sum(F.coalesce("zero_revenue", F.lit(0))).alias("zero_revenue"))
     dup_keys = (facts.filter(F.col("fiscal_date_ending").isNotNull())
                 .groupBy("company_id", "statement_type", "fiscal_date_ending", "metric_name")
                 .agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.when(F.col("n") > 1, F.lit(1))).alias("duplicate_fact_key")))
     dup_tickers = (companies.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
                    .agg(F.count(F.when(F.col("n") > 1, F.lit(1))).alias("duplicate_ticker")))
-    null_names = companies.agg(F.count(F.when(F.col("name").isNull(), F.lit(1))).alias("null_company_name"))
-    with_facts = facts.select("company_id").distinct()
-    idle = (companies.join(with_facts, companies["id"] == with_facts["company_id"], "left_anti")
-            .agg(F.count(F.lit(1)).alias("company_without_facts")))
+    named = companies.join(per_company.select("company_id"), companies["id"] == per_company["company_id"], "left")
+    company_checks = named.agg(
+        F.count(F.when(F.col("name").isNull(), F.lit(1))).alias("null_company_name"),
+        F.count(F.when(F.col("company_id").isNull(), F.lit(1))).alias("company_without_facts"))
 
     def rows(df: DataFrame, names: list[str]) -> DataFrame:
         stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations"))
@@ -126,7 +134,7 @@ def integrity_checks(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
     parts = [rows(fact_checks, ["orphan_fact", "null_date", "negative_revenue", "zero_revenue"]),
              rows(dup_keys, ["duplicate_fact_key"]), rows(dup_tickers, ["duplicate_ticker"]),
-             rows(null_names, ["null_company_name"]), rows(idle, ["company_without_facts"])]
+             rows(company_checks, ["null_company_name", "company_without_facts"])]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

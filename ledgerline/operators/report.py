@@ -57,28 +57,25 @@ def company_view(wide: DataFrame, ticker: str | None = None) -> DataFrame:
                        F.row_number().over(order).cast("int").alias("seq"), *C.WIDE_MEASURES)
 
 
-def profile_differences(snapshot: DataFrame, warehouse: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
-    """Company periods where the two KPI profiles disagree, and on which KPIs."""
-    keys = ["ticker", "fiscal_date_ending"]
-    s = snapshot.filter(F.col("fiscal_date_ending").isNotNull()).select(
-        *keys, F.lit(True).alias("in_snapshot"), *[F.col(k).alias(f"s_{k}") for k in C.KPI_COLUMNS])
-    w = warehouse.filter(F.col("fiscal_date_ending").isNotNull()).select(
-        *keys, F.lit(True).alias("in_warehouse"), *[F.col(k).alias(f"w_{k}") for k in C.KPI_COLUMNS])
-    both = s.join(w, keys, "full_outer")
+def profile_differences(both: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Company periods where the two KPI profiles disagree, and on which KPIs.
 
+    ``both`` is :func:`kpis.both_profile_kpis` output: one row per company
+    period with each profile's KPIs and whether the profile keeps the row.
+    """
     def disagree(k: str):
         a, b = F.col(f"s_{k}"), F.col(f"w_{k}")
         scale = F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
         agree = (a.isNull() & b.isNull()) | (a.isNotNull() & b.isNotNull() & (F.abs(a - b) <= F.lit(rel_tol) * scale))
         return ~agree
 
-    in_s = F.coalesce(F.col("in_snapshot"), F.lit(False))
-    in_w = F.coalesce(F.col("in_warehouse"), F.lit(False))
+    kept = both.filter(F.col("fiscal_date_ending").isNotNull() & (F.col("in_snapshot") | F.col("in_warehouse")))
     differing = F.array_sort(F.filter(F.array(*[F.when(disagree(k), F.lit(k)) for k in C.KPI_COLUMNS]),
                                       lambda x: x.isNotNull()))
-    return (both.select(*keys, in_s.alias("in_snapshot"), in_w.alias("in_warehouse"),
-                        F.when(in_s & in_w, differing).otherwise(F.array().cast("array<string>")).alias("differing"))
-            .filter(~(F.col("in_snapshot") & F.col("in_warehouse")) | (F.size("differing") > 0)))
+    paired = F.col("in_snapshot") & F.col("in_warehouse")
+    return (kept.select("ticker", "fiscal_date_ending", "in_snapshot", "in_warehouse",
+                        F.when(paired, differing).otherwise(F.array().cast("array<string>")).alias("differing"))
+            .filter(~paired | (F.size("differing") > 0)))
 
 
 def sanity_violations(means: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def company_wide_view(spark: SparkSession, store_dir: str, ticker: str | None =
 def profile_disagreement(spark: SparkSession, store_dir: str) -> DataFrame:
     """Company periods where the snapshot and warehouse KPIs differ, with the KPIs concerned."""
     store = Store(spark, store_dir)
-    facts, companies = store.facts(), store.companies()
-    return report.profile_differences(snapshot_kpis(facts, companies), warehouse_kpis(facts, companies))
+    both = kpi_ops.both_profile_kpis(pivot.both_profiles(store.facts(), store.companies()))
+    return report.profile_differences(both)
 
 
 def sanity_checks(spark: SparkSession, store_dir: str) -> DataFrame:
