@@ -27,11 +27,17 @@ from ledgerline.sources.landing import read_landing_stream
 log = logging.getLogger(__name__)
 
 
-def arrival_facts(responses: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
-    """Facts of every loadable statement response (any attempt), first arrival per fact key."""
+def decoded_batch(responses: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+    """Statement responses of a batch, decoded once: load verdict, reason and kept reports."""
     decoded = Q.decode(Q.statement_rows(responses))
-    with_kept = R.with_kept_reports(decoded.filter(F.col("loadable")), "annual", "kept", n)
-    facts = R.explode_kept(with_kept.withColumnRenamed("function", "statement_type"), "kept",
+    with_kept = R.with_kept_reports(decoded, "annual", "kept", n, when=F.col("loadable"))
+    return with_kept.select("payload_id", "run_id", "ticker", F.col("function").alias("statement_type"),
+                            "landed_at", "loadable", "reason", "kept")
+
+
+def arrival_facts(decoded: DataFrame) -> DataFrame:
+    """Facts of every loadable statement response (any attempt), first arrival per fact key."""
+    facts = R.explode_kept(decoded.filter(F.col("loadable")), "kept",
                            ["payload_id", "run_id", "ticker", "statement_type", "landed_at"])
     order = F.struct("landed_at", "payload_id", "report_pos")
     won = facts.groupBy(*L.FACT_KEY).agg(
@@ -39,34 +45,34 @@ def arrival_facts(responses: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
     return won.select(*L.FACT_KEY, "w.metric_value", "w.payload_id", "w.report_pos", "w.run_id")
 
 
-def unloadable_counts(responses: DataFrame) -> DataFrame:
-    """Statement responses that cannot be loaded, counted by reason."""
-    decoded = Q.decode(Q.statement_rows(responses)).dropDuplicates(["payload_id"])
-    return decoded.filter(~F.col("loadable")).groupBy("reason").agg(F.count(F.lit(1)).alias("responses"))
+def unloadable_counts(decoded: DataFrame) -> DataFrame:
+    """Statement responses that cannot be loaded, counted by reason (repeats once)."""
+    return (decoded.filter(~F.col("loadable")).select("payload_id", "reason").dropDuplicates(["payload_id"])
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("responses")))
 
 
 def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id: int, out_dir: str,
                n: int = C.REPORTS_KEPT) -> None:
-    """Load one micro-batch into the store; safe to run again for the same batch."""
-    batch = batch.persist()
+    """Load one micro-batch into the store; safe to run again for the same batch.
+
+    Bodies are decoded once per batch and kept in memory for the facts and
+    the unloadable counts; an executor lost mid-batch recomputes its part
+    from the batch's landing files.
+    """
+    decoded = decoded_batch(batch, n).persist()
     try:
         created = L.new_companies(batch, store.companies()).checkpoint(eager=True)
         if not created.isEmpty():
             S.append_companies(store, created)
-        new = _new_arrivals(batch, store, n)
+        first = arrival_facts(decoded)
+        new = first.join(L.stored_fact_keys(store.facts(), store.companies()), list(L.FACT_KEY),
+                         "left_anti").checkpoint(eager=True)
         if not new.isEmpty():
             S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
-        (unloadable_counts(batch).withColumn("batch_id", F.lit(batch_id))
+        (unloadable_counts(decoded).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{out_dir}/unloadable_counts/batch={batch_id}"))
     finally:
-        batch.unpersist()
-
-
-def _new_arrivals(batch: DataFrame, store: S.Store, n: int) -> DataFrame:
-    """First arrivals of the batch whose key is not stored yet, materialised before the append."""
-    first = arrival_facts(batch, n)
-    return first.join(L.stored_fact_keys(store.facts(), store.companies()), list(L.FACT_KEY),
-                      "left_anti").checkpoint(eager=True)
+        decoded.unpersist()
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str,
