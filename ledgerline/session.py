@@ -16,13 +16,35 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster with ``total_cores`` task slots.
+
+    Shuffles start with several partitions per core and adaptive execution
+    merges them towards 128 MiB, so a large load spills little and a small
+    one runs few tasks; a skewed partition of a join is split at runtime.
+    Scans split into 256 MiB pieces: bodies are decoded in the task that
+    reads them, so splits bound the memory a task needs.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution and UTC timestamps."""
+                  conf: dict[str, str] | None = None, total_cores: int | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution and UTC timestamps.
+
+    With ``total_cores`` the shuffle and scan sizes follow :func:`cluster_conf`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = cluster_conf(total_cores) if total_cores else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
