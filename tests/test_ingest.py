@@ -1,7 +1,5 @@
-import datetime as dt
 
 import pandas as pd
-import pytest
 
 from ledgerline.plans import ingest as I
 from tests import brute as B
