@@ -86,3 +86,13 @@ def sanity_violations(means: DataFrame) -> DataFrame:
         F.when(rev.isNotNull() & (rev < 0), F.lit("negative_revenue"))), lambda x: x.isNotNull()))
     return (means.select("ticker", "company_name", "fiscal_date_ending", reasons.alias("reasons"))
             .filter(F.size("reasons") > 0))
+
+
+def ticker_choices(wide: DataFrame) -> DataFrame:
+    """The companies a dashboard offers, one row per ticker, ascending."""
+    return wide.select("ticker").distinct().orderBy("ticker")
+
+
+def in_display_order(wide: DataFrame) -> DataFrame:
+    """Rows by ticker, then period; for final output only (a global sort)."""
+    return wide.orderBy("ticker", "fiscal_date_ending")

@@ -270,3 +270,13 @@ def test_validation_flags_negative_revenue_and_gross_above_revenue(spark, tmp_pa
                    "2022-12-31": ([], 2)}
     kinds = {(r["metric_name"], r["kind"]) for r in Qy.validate_schema(spark, root).collect()}
     assert kinds == {("costOfRevenue", "missing")}
+
+
+def test_ticker_choices_and_display_order(spark, tmp_path):
+    from ledgerline.operators import report
+
+    root = golden_store(spark, tmp_path / "s")
+    wide = D.wide_metrics_mean(spark, root)
+    assert [r[0] for r in report.ticker_choices(wide).collect()] == ["DD", "ST", "TEL"]
+    keys = [(r["ticker"], r["fiscal_date_ending"]) for r in report.in_display_order(wide).collect()]
+    assert keys == sorted(keys)
