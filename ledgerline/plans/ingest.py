@@ -248,3 +248,33 @@ def unloaded_periods(spark: SparkSession, store_dir: str, n: int = C.REPORTS_KEP
               .join(dim, "company_id", "inner").select("ticker", "statement_type", "fiscal_date_ending"))
     return offered.join(stored, ["ticker", "statement_type", "fiscal_date_ending"], "left_anti")
 
+
+
+def restatement_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fact keys whose landed values vary across responses or differ from the stored value.
+
+    One row per such key with the stored value, the first and last landed
+    values (by request time, then payload id), how many distinct values and
+    responses carried it, and when it was first and last requested. The load
+    keeps only the first value; this shows how often and how far the source
+    restates.
+    """
+    store = S.Store(spark, store_dir)
+    staged = L.staged_facts(store.payloads())
+    order = F.struct("requested_at", "payload_id")
+    landed = staged.groupBy(*L.FACT_KEY).agg(
+        F.min_by("metric_value", order).alias("first_value"),
+        F.max_by("metric_value", order).alias("last_value"),
+        F.count_distinct("metric_value").alias("distinct_values"),
+        F.count_distinct("payload_id").alias("responses"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+        F.min("metric_value").alias("_low"), F.max("metric_value").alias("_high"))
+    dim = store.companies().select(F.col("id").alias("company_id"), "ticker")
+    stored = (store.facts().join(dim, "company_id", "inner")
+              .select(*L.FACT_KEY, F.col("metric_value").alias("stored_value")))
+    both = landed.join(stored, list(L.FACT_KEY), "left")
+    varies = (F.col("distinct_values") > 1) | (F.col("stored_value").isNotNull() & (
+        (F.col("_low") != F.col("stored_value")) | (F.col("_high") != F.col("stored_value"))))
+    return both.filter(varies).select(*L.FACT_KEY, "stored_value", "first_value", "last_value", "distinct_values",
+                                      "responses", "first_requested_at", "last_requested_at")

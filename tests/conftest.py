@@ -23,3 +23,9 @@ def data_root():
 def store_dir(request, data_root):
     """A store folder at a small scale and its copy with nulls, repeats and odd keys."""
     return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(params=["sf0.01", "odd", "sf0.1"])
+def store_dir_with_restatements(request, data_root):
+    """Scales including one whose landed values restate stored ones."""
+    return os.path.join(data_root, request.param)

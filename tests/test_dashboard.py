@@ -21,3 +21,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, store_dir, job, sql, key):
     assert_same_rows(job(spark, store_dir), duck(store_dir, sql), key=key)
+
+
+def test_sanity_checks_where_rules_fire(spark, data_root):
+    sf = data_root + "/sf0.1"
+    want = duck(sf, d.SANITY_CHECKS_SQL)
+    assert len(want) > 0
+    assert_same_rows(d.sanity_checks(spark, sf), want, key=KEY3)

@@ -143,7 +143,8 @@ def test_ingest_run(spark, store_dir, tmp_path):
     assert store.facts().select("id").distinct().count() == before + len(new)
 
 
-def test_restated_values(spark, store_dir):
+def test_restated_values(spark, store_dir_with_restatements):
+    store_dir = store_dir_with_restatements
     stored = B.stored_keys(store_dir)
     rows = []
     for r in B.loadable_responses(store_dir):
@@ -169,3 +170,22 @@ def test_load_counts(spark, store_dir, tmp_path):
             + [(None, None, 3, len(new))])
     got = I.load_counts(spark, store_dir, str(tmp_path))
     assert_same_rows(got, frame(rows, got.columns))
+
+
+def test_restatement_history(spark, store_dir_with_restatements):
+    store_dir = store_dir_with_restatements
+    stored = B.stored_keys(store_dir)
+    seen = {}
+    for r in sorted(B.loadable_responses(store_dir), key=lambda r: (r["requested_at"], r["payload_id"])):
+        for (d, k), (val, _) in B.staged(r).items():
+            seen.setdefault((r["ticker"], r["function"], d, k), []).append((val, r["payload_id"], r["requested_at"]))
+    rows = []
+    for key, hits in seen.items():
+        values = {v for v, _, _ in hits}
+        s = stored.get(key)
+        if len(values) > 1 or (s is not None and values != {s}):
+            rows.append((*key, s, hits[0][0], hits[-1][0], len(values), len({p for _, p, _ in hits}),
+                         min(t for _, _, t in hits), max(t for _, _, t in hits)))
+    got = I.restatement_history(spark, store_dir)
+    assert_same_rows(got, frame(rows, got.columns),
+                     key=["ticker", "statement_type", "fiscal_date_ending", "metric_name"])
