@@ -27,5 +27,5 @@ def store_dir(request, data_root):
 
 @pytest.fixture(params=["sf0.01", "odd", "sf0.1"])
 def store_dir_with_restatements(request, data_root):
-    """Scales including one whose landed values restate stored ones."""
+    """Scales including sf0.1, where restatements, renamed fields and rule breaks occur."""
     return os.path.join(data_root, request.param)

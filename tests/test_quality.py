@@ -38,7 +38,8 @@ def test_validated_ingest(spark, store_dir, tmp_path):
     assert_same_rows(got, frame(rows, got.columns), key=["payload_id", "report_pos"])
 
 
-def test_validate_schema(spark, store_dir):
+def test_validate_schema(spark, store_dir_with_restatements):
+    store_dir = store_dir_with_restatements
     exp = B.expected(store_dir)
     rows = []
     for r in B.loadable_responses(store_dir):
@@ -57,7 +58,8 @@ def test_validate_schema(spark, store_dir):
     assert_same_rows(got, frame(rows, got.columns), key=["payload_id", "report_pos", "metric_name"])
 
 
-def test_metric_name_drift(spark, store_dir):
+def test_metric_name_drift(spark, store_dir_with_restatements):
+    store_dir = store_dir_with_restatements
     exp = B.expected(store_dir)
     agg = {}
     for r in B.loadable_responses(store_dir):
