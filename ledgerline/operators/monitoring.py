@@ -89,8 +89,14 @@ def compact_landing(payloads: DataFrame) -> DataFrame:
 
 
 def monthly_active_tickers(payloads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct tickers per month with a non-empty loaded statement (HyperLogLog++)."""
+    """Approximate distinct tickers per month with a non-empty loaded statement (HyperLogLog++).
+
+    The success test is a condition inside the aggregate rather than a filter:
+    a filter on decoded fields would be pushed below the decode projection,
+    evaluating the JSON parse in the scan, once per reference.
+    """
     decoded = Q.decode(Q.statement_rows(payloads))
-    ok = decoded.filter(F.col("loadable") & (F.col("report_count") > 0))
-    return ok.groupBy(F.trunc(F.to_date("requested_at"), "month").alias("month")).agg(
-        F.approx_count_distinct("ticker", rsd).alias("active_tickers"))
+    ok = F.col("loadable") & (F.col("report_count") > 0)
+    per_month = decoded.groupBy(F.trunc(F.to_date("requested_at"), "month").alias("month")).agg(
+        F.approx_count_distinct(F.when(ok, F.col("ticker")), rsd).alias("active_tickers"))
+    return per_month.filter(F.col("active_tickers") > 0)
