@@ -44,13 +44,17 @@ def is_json_object(body: Column, decoded: Column) -> Column:
     A body the typed parse rejects is checked again as a plain object, so an
     object whose fields have unexpected types still counts as JSON.
     """
-    trimmed = F.trim(body)
-    shape = trimmed.startswith("{") & trimmed.endswith("}")
+    shape = looks_like_object(body)
     parsed = F.when(decoded[schemas.CORRUPT_COLUMN].isNull(), decoded.isNotNull()).otherwise(
         F.from_json(body, schemas.OVERVIEW_BODY).isNotNull())
     return F.coalesce(body.isNotNull() & shape & parsed, F.lit(False))
 
 
+def looks_like_object(body: Column) -> Column:
+    """First and last non-whitespace characters are braces (the parser itself ignores trailing text)."""
+    return body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+
+
 def is_throttle_notice(information: Column) -> Column:
     """The message the API sends when the call rate limit is hit."""
     return F.coalesce(information.contains(C.THROTTLE_MARKER), F.lit(False))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
+from ledgerline.functions import parsing as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
 from ledgerline.operators.sequence import with_sequence
@@ -86,8 +87,7 @@ def overview_names(payloads: DataFrame) -> DataFrame:
     """Per ticker the name from its earliest effective overview (Name even when null, else ticker)."""
     o = Q.overview_rows(payloads)
     doc = F.from_json(F.col("body"), "map<string,string>")
-    trimmed = F.trim(F.col("body"))
-    is_obj = F.coalesce(doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    is_obj = F.coalesce(doc.isNotNull() & P.looks_like_object(F.col("body")), F.lit(False))
     has_name = is_obj & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     named = o.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
                      F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"))

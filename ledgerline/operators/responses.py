@@ -134,8 +134,7 @@ def scan_overviews(payloads: DataFrame) -> DataFrame:
     """Decoded overview responses and the name a new company would get."""
     o = overview_rows(payloads)
     doc = F.from_json(F.col("body"), "map<string,string>")
-    trimmed = F.trim(F.col("body"))
-    is_json = F.coalesce(doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    is_json = F.coalesce(doc.isNotNull() & P.looks_like_object(F.col("body")), F.lit(False))
     has_name = is_json & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     out = o.select("payload_id", "ticker", is_json.alias("is_json"), has_name.alias("has_name"),
                    F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"),

@@ -280,3 +280,13 @@ def test_ticker_choices_and_display_order(spark, tmp_path):
     assert [r[0] for r in report.ticker_choices(wide).collect()] == ["DD", "ST", "TEL"]
     keys = [(r["ticker"], r["fiscal_date_ending"]) for r in report.in_display_order(wide).collect()]
     assert keys == sorted(keys)
+
+
+def test_body_shape_whitespace_and_trailing_text(spark, tmp_path):
+    # Made-up bodies: surrounding whitespace is fine, text after the object is not JSON.
+    ok = '\n  {"annualReports": [{"fiscalDateEnding": "2024-12-31", "totalRevenue": "5"}]}\r\n'
+    trailing = '{"annualReports": []} trailing'
+    root = write_store(spark, tmp_path / "s", companies=[(1, "AAA", "AAA", None)],
+                       payloads=[payload(1, "AAA", IS, ok), payload(2, "AAA", BS, trailing, minutes=1)])
+    got = {r["function"]: (r["is_json"], r["report_count"]) for r in I.scan_statement_payloads(spark, root).collect()}
+    assert got == {IS: (True, 1), BS: (False, None)}
