@@ -207,12 +207,19 @@ def register_companies(spark: SparkSession, store_dir: str, out_dir: str | None
 
 
 def kpis_after_ingest(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Snapshot KPIs, after a load, for the tickers that gained facts (all their periods)."""
+    """Snapshot KPIs, after a load, for the tickers that gained facts (all their periods).
+
+    Only the touched companies' facts are read into the pivot (a semi-join on
+    their ids), so the refresh costs in proportion to what the load changed,
+    not to the whole store.
+    """
     folder = out_dir or job_folder(spark, "kpis_after_ingest")
     store = open_working_store(spark, store_dir, f"{folder}/store")
     result = ingest(spark, store, _payloads(spark, store_dir), folder)
     touched = result.new_facts.select("ticker").distinct()
-    return snapshot_kpis(store.facts(), store.companies()).join(touched, "ticker", "left_semi")
+    companies = store.companies().join(touched, "ticker", "left_semi")
+    facts = store.facts().join(companies.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+    return snapshot_kpis(facts, companies)
 
 
 # --- comparisons of landed data with the store ------------------------------------------
