@@ -36,9 +36,14 @@ def cycle_plan(companies: DataFrame, n: int = C.DEFAULT_BATCH_SIZE) -> DataFrame
                          F.ceil(total / F.lit(n)).cast("bigint").alias("cycle_days"))
 
 
-def run_successes(payloads: DataFrame) -> DataFrame:
-    """Per (run_id, ticker): whether all three statements loaded, and the run's start time."""
-    eff = Q.effective(Q.decode(Q.statement_rows(payloads)).select(
+def run_successes(payloads: DataFrame, effective: DataFrame | None = None) -> DataFrame:
+    """Per (run_id, ticker): whether all three statements loaded, and the run's start time.
+
+    ``effective`` may supply already resolved statement responses (request
+    keys and ``loadable``), so a caller that has decoded the bodies once
+    does not decode them again.
+    """
+    eff = effective if effective is not None else Q.effective(Q.decode(Q.statement_rows(payloads)).select(
         *Q.REQUEST_KEYS, "payload_id", "attempt", "loadable"))
     per = eff.groupBy("run_id", "ticker").agg(
         F.count_distinct(F.when(F.col("loadable"), F.col("function"))).alias("loaded_types"))
@@ -62,9 +67,9 @@ def mark_synced(companies: DataFrame, payloads: DataFrame, run_id: int | None =
         "id", "ticker", "name", F.coalesce(F.col("run_time"), F.col("last_synced_at")).alias("last_synced_at"))
 
 
-def sync_cycle(companies: DataFrame, payloads: DataFrame) -> DataFrame:
+def sync_cycle(companies: DataFrame, payloads: DataFrame, effective: DataFrame | None = None) -> DataFrame:
     """After every run: per company (and new statement ticker) the latest successful run time."""
-    per_ticker = run_successes(payloads).groupBy("ticker").agg(
+    per_ticker = run_successes(payloads, effective).groupBy("ticker").agg(
         F.max(F.when(F.col("succeeded"), F.col("run_time"))).alias("synced_at"),
         F.max("succeeded").alias("any_success"))
     stored = companies.select("ticker", F.col("last_synced_at").alias("stored_at"), F.lit(True).alias("stored"))

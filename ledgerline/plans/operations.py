@@ -114,8 +114,8 @@ def daily_sync_cycle(spark: SparkSession, store_dir: str, out_dir: str | None =
     source = S.Store(spark, store_dir)
     store = open_working_store(spark, store_dir, f"{folder}/store")
     payloads = source.payloads()
-    ingest(spark, store, payloads, folder)
-    state = refresh.sync_cycle(source.companies(), payloads)
+    loaded = ingest(spark, store, payloads, folder)
+    state = refresh.sync_cycle(source.companies(), payloads, loaded.responses)
     stamped = store.companies().drop("last_synced_at").join(
         state.select("ticker", "last_synced_at"), "ticker", "left")
     S.write_companies_snapshot(stamped, f"{folder}/companies_synced.parquet")
