@@ -162,9 +162,10 @@ def ingest(spark: SparkSession, store: S.Store, payloads: DataFrame, folder: str
     responses = L.effective_statements(payloads, n).checkpoint(eager=True)
     batch = stage(spark, L.facts_of(responses), folder)
     new = L.new_facts(batch, store.facts(), store.companies()).checkpoint(eager=True)
-    if not new.isEmpty():
+    total = new.count()
+    if total:
         S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
-    log.info("ingest appended %d new facts", new.count())
+    log.info("ingest appended %d new facts", total)
     return IngestResult(L.request_report(responses, new), new, created, store, responses)
 
 
