@@ -184,7 +184,7 @@ def test_kpi_text_and_pivot_names(spark):
 
 def test_csv_round_trip_of_awkward_names(spark, tmp_path):
     # Made-up company names with a comma, quotes, non-ASCII letters, a trailing space and 'NA'.
-    names = ["Alpha, \"Quoted\" Ltd", "Ünïcødé Holdings ", "NA", None]
+    names = ["Alpha, \"Quoted\" Ltd", "Ünïcødé Holdings ", "NA", None, ""]
     companies = [(i + 1, f"T{i}", n, None) for i, n in enumerate(names)]
     facts = [(i + 1, i + 1, IS, dt.date(2024, 12, 31), "totalRevenue", 10 * (i + 1)) for i in range(len(names))]
     facts.append((9, 1, IS, None, "grossProfit", 3))
@@ -290,3 +290,20 @@ def test_body_shape_whitespace_and_trailing_text(spark, tmp_path):
                        payloads=[payload(1, "AAA", IS, ok), payload(2, "AAA", BS, trailing, minutes=1)])
     got = {r["function"]: (r["is_json"], r["report_count"]) for r in I.scan_statement_payloads(spark, root).collect()}
     assert got == {IS: (True, 1), BS: (False, None)}
+
+
+def test_store_setup_twice_keeps_partitioned_facts(spark, tmp_path):
+    from ledgerline.sources import store as S
+
+    root = str(tmp_path / "store")
+    companies = spark.createDataFrame([(1, "AAA", "Acme", None)], S.schemas.COMPANIES)
+    facts = spark.createDataFrame([(i, 1, st, dt.date(2024, 12, 31), f"m{i}", i) for i, st in
+                                   enumerate([IS, BS, CF, IS], start=1)], S.schemas.FACTS)
+    S.ensure_tables(spark, root, companies, facts)
+    again = S.ensure_tables(spark, root)
+    counts = {r["table_name"]: r["row_count"] for r in S.table_row_counts(again).collect()}
+    assert counts == {"companies": 1, "financial_statements": 4}
+    assert again.facts().filter(F.col("statement_type") == BS).count() == 1
+    fresh = S.ensure_tables(spark, str(tmp_path / "empty"))
+    assert {r["table_name"]: r["row_count"] for r in S.table_row_counts(fresh).collect()} == {
+        "companies": 0, "financial_statements": 0}
