@@ -307,3 +307,13 @@ def test_store_setup_twice_keeps_partitioned_facts(spark, tmp_path):
     fresh = S.ensure_tables(spark, str(tmp_path / "empty"))
     assert {r["table_name"]: r["row_count"] for r in S.table_row_counts(fresh).collect()} == {
         "companies": 0, "financial_statements": 0}
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from ledgerline import cli
+
+    root = golden_store(spark, tmp_path / "s")
+    cli.main(["kpis_warehouse", root, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+    with pytest.raises(SystemExit):
+        cli.find_job("no_such_job")
