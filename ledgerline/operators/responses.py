@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
+from ledgerline import schemas
 from ledgerline.functions import parsing as P
 
 REQUEST_KEYS = ("run_id", "ticker", "function")
@@ -41,9 +42,15 @@ def decode(payloads: DataFrame) -> DataFrame:
     doc = P.decode_statement_body(F.col("body"))
     with_doc = payloads.withColumn("_doc", doc)
     is_json = P.is_json_object(F.col("body"), F.col("_doc"))
-    info = F.when(is_json, F.col("_doc.Information"))
-    err = F.when(is_json, F.col("_doc").getField("Error Message"))
-    annual = F.when(is_json, F.col("_doc.annualReports"))
+    # Rows the typed parse rejects (rare) are read leniently: list elements as
+    # text, each then parsed as an object (null for a non-object element).
+    lenient = F.from_json(F.col("body"), schemas.STATEMENT_BODY_TEXT)
+    typed = F.col("_doc")[schemas.CORRUPT_COLUMN].isNull()
+    info = F.when(is_json, F.when(typed, F.col("_doc.Information")).otherwise(lenient["Information"]))
+    err = F.when(is_json, F.when(typed, F.col("_doc").getField("Error Message"))
+                 .otherwise(lenient["Error Message"]))
+    annual = F.when(is_json, F.when(typed, F.col("_doc.annualReports")).otherwise(
+        F.transform(lenient["annualReports"], lambda e: F.from_json(e, schemas.OVERVIEW_BODY))))
     out = with_doc.select(*payloads.columns, is_json.alias("is_json"), info.alias("information"),
                           err.alias("error_message"), annual.alias("annual"))
     loadable = F.col("annual").isNotNull()

@@ -84,6 +84,15 @@ STATEMENT_BODY = T.StructType([
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
+# Lenient reading of a statement body the typed parse rejects: every list
+# element and message kept as JSON text, so a list holding non-objects is
+# still recognised as a list.
+STATEMENT_BODY_TEXT = T.StructType([
+    T.StructField("annualReports", T.ArrayType(T.StringType())),
+    T.StructField("Information", T.StringType()),
+    T.StructField("Error Message", T.StringType()),
+])
+
 # Body of an overview response: a flat object kept as a map, so an absent
 # key can be told from a null one.
 OVERVIEW_BODY = T.MapType(T.StringType(), T.StringType())

@@ -317,3 +317,15 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
     with pytest.raises(SystemExit):
         cli.find_job("no_such_job")
+
+
+def test_report_list_with_non_object_elements_still_loads(spark, tmp_path):
+    # Made-up body: the list holds a number, a text and one real report.
+    body = '{"annualReports": [5, "x", {"fiscalDateEnding": "2024-12-31", "totalRevenue": "9"}], "Information": 7}'
+    root = write_store(spark, tmp_path / "s", companies=[(1, "AAA", "AAA", None)],
+                       payloads=[payload(1, "AAA", IS, body)])
+    row = I.scan_statement_payloads(spark, root).first()
+    assert (row["is_json"], row["report_count"], row["information"]) == (True, 3, "7")
+    assert facts_of(I.stage_fact_batch(spark, root, str(tmp_path / "o"))) == [("2024-12-31", "totalRevenue", 9)]
+    assert [r["reason"] for r in I.report_rejects(spark, root, str(tmp_path / "r")).collect()] == [
+        "missing_date", "missing_date"]
