@@ -77,52 +77,71 @@ def judged_facts(judged: DataFrame) -> DataFrame:
                          "quarantined", "reasons")
 
 
+def _with_expected(decoded: DataFrame, expected: DataFrame) -> DataFrame:
+    """Attach each response's expected fields (a broadcast of one row per statement type)."""
+    return decoded.join(expected_by_statement(expected), decoded["function"] == F.col("statement_type"),
+                        "left").drop("statement_type")
+
+
+def _expected_or_empty() -> Column:
+    return F.coalesce(F.col("expected"),
+                      F.array().cast("array<struct<metric_name:string,required:boolean,value_kind:string>>"))
+
+
 def schema_violations(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
-    """Missing, unexpected and non-numeric fields of each kept report."""
-    top = F.transform(R.latest_reports(F.col("annual"), n), lambda x: F.struct(
-        x["report_pos"].cast("int").alias("report_pos"), x["report"].alias("report")))
-    decoded = Q.decode(Q.statement_rows(payloads))
-    compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "loadable",
-                             F.when(F.col("loadable"), top).alias("top"))
-    eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
-    per_report = eff.select("payload_id", "ticker", "statement_type", F.explode("top").alias("r"))
-    joined = per_report.join(expected_by_statement(expected), "statement_type", "left")
-    report = F.col("r.report")
-    exp = F.coalesce(F.col("expected"), F.array().cast("array<struct<metric_name:string,required:boolean,value_kind:string>>"))
+    """Missing, unexpected and non-numeric fields of each kept report.
+
+    Reports are judged against their statement's expected fields before the
+    request exchange, so only the violations found (not the reports) are
+    shuffled.
+    """
+    decoded = _with_expected(Q.decode(Q.statement_rows(payloads)), expected)
+    exp = _expected_or_empty()
 
     def tag(names: Column, kind: str) -> Column:
         return F.transform(names, lambda m: F.struct(m.alias("metric_name"), F.lit(kind).alias("kind")))
 
-    missing = F.transform(F.filter(exp, lambda e: ~F.map_contains_key(report, e["metric_name"])),
-                          lambda e: e["metric_name"])
-    unexpected = F.filter(F.map_keys(report), lambda k: (k != F.lit(C.DATE_KEY)) & ~F.exists(
-        exp, lambda e: e["metric_name"] == k))
+    def found(report: Column) -> Column:
+        missing = F.transform(F.filter(exp, lambda e: ~F.map_contains_key(report, e["metric_name"])),
+                              lambda e: e["metric_name"])
+        unexpected = F.filter(F.map_keys(report), lambda k: (k != F.lit(C.DATE_KEY)) & ~F.exists(
+            exp, lambda e: e["metric_name"] == k))
 
-    def non_numeric_value(e):
-        v = report[e["metric_name"]]
-        return (e["value_kind"].isin("amount", "count") & F.map_contains_key(report, e["metric_name"])
-                & v.isNotNull() & (v != F.lit("None")) & P.parse_whole_number(v).isNull())
+        def non_numeric_value(e):
+            v = report[e["metric_name"]]
+            return (e["value_kind"].isin("amount", "count") & F.map_contains_key(report, e["metric_name"])
+                    & v.isNotNull() & (v != F.lit("None")) & P.parse_whole_number(v).isNull())
 
-    non_numeric = F.transform(F.filter(exp, non_numeric_value), lambda e: e["metric_name"])
-    found = F.concat(tag(missing, "missing"), tag(unexpected, "unexpected"), tag(non_numeric, "non_numeric"))
-    return joined.select("payload_id", F.col("r.report_pos").alias("report_pos"), "ticker", "statement_type",
-                         F.explode(found).alias("v")).select(
+        non_numeric = F.transform(F.filter(exp, non_numeric_value), lambda e: e["metric_name"])
+        return F.concat(tag(missing, "missing"), tag(unexpected, "unexpected"), tag(non_numeric, "non_numeric"))
+
+    judged = F.transform(R.latest_reports(F.col("annual"), n), lambda x: F.struct(
+        x["report_pos"].cast("int").alias("report_pos"), found(x["report"]).alias("found")))
+    compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "loadable",
+                             F.when(F.col("loadable"), judged).alias("judged"))
+    eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
+    per_report = eff.select("payload_id", "ticker", "statement_type", F.explode("judged").alias("r"))
+    return per_report.select("payload_id", F.col("r.report_pos").alias("report_pos"), "ticker", "statement_type",
+                             F.explode("r.found").alias("v")).select(
         "payload_id", "report_pos", "ticker", "statement_type", "v.metric_name", "v.kind")
 
 
 def name_drift(payloads: DataFrame, expected: DataFrame) -> DataFrame:
-    """Report keys the expected schema does not know, per statement type."""
-    keys = F.transform(R.numbered_reports(F.col("annual")), lambda x: F.map_keys(x["report"]))
-    decoded = Q.decode(Q.statement_rows(payloads))
+    """Report keys the expected schema does not know, per statement type.
+
+    Unknown keys are picked out of each report against the broadcast expected
+    fields before the request exchange; only they are shuffled.
+    """
+    decoded = _with_expected(Q.decode(Q.statement_rows(payloads)), expected)
+    exp = _expected_or_empty()
+    unknown = F.transform(R.numbered_reports(F.col("annual")), lambda x: F.filter(
+        F.map_keys(x["report"]), lambda k: (k != F.lit(C.DATE_KEY)) & ~F.exists(exp, lambda e: e["metric_name"] == k)))
     compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-                             F.when(F.col("loadable"), keys).alias("keys"))
+                             F.when(F.col("loadable"), unknown).alias("unknown"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
-    per_key = (eff.select("payload_id", "ticker", "statement_type", "requested_at", F.explode("keys").alias("k"))
-               .select("payload_id", "ticker", "statement_type", "requested_at", F.explode("k").alias("metric_name"))
-               .filter(F.col("metric_name") != C.DATE_KEY))
-    known = bounded_broadcast(expected.select("statement_type", "metric_name").distinct(), EXPECTED_BROADCAST_ROWS)
-    unknown = per_key.join(known, ["statement_type", "metric_name"], "left_anti")
-    return unknown.groupBy("statement_type", "metric_name").agg(
+    per_key = (eff.select("ticker", "statement_type", "requested_at", F.explode("unknown").alias("k"))
+               .select("ticker", "statement_type", "requested_at", F.explode("k").alias("metric_name")))
+    return per_key.groupBy("statement_type", "metric_name").agg(
         F.count(F.lit(1)).alias("report_count"), F.count_distinct("ticker").alias("ticker_count"),
         F.min("requested_at").alias("first_seen"))
 
