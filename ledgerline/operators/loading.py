@@ -13,7 +13,7 @@ from ledgerline import constants as C
 from ledgerline.functions import parsing as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
-from ledgerline.operators.sequence import with_sequence
+from ledgerline.operators.sequence import number_rows, with_sequence
 
 FACT_KEY = ("ticker", "statement_type", "fiscal_date_ending", "metric_name")
 STAGED = ("payload_id", "run_id", "ticker", "statement_type", "fiscal_date_ending",
@@ -114,12 +114,17 @@ def new_companies(payloads: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def fact_rows_for_store(new: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:
-    """New facts shaped as store rows: company id by ticker, fact ids after the largest stored id."""
-    dim = companies.groupBy("ticker").agg(F.min("id").alias("company_id"))
+    """New facts shaped as store rows: fact ids after the largest stored id, company id by ticker.
+
+    ``new`` must be materialised: ids are numbered in its own partition order
+    (no sort), before the company join, so a retried task numbers the same
+    rows the same way.
+    """
     base = F.coalesce(facts.select(F.max("id")).scalar(), F.lit(0))
-    keyed = new.join(dim, "ticker", "inner")
-    numbered = with_sequence(keyed, ["company_id", "statement_type", "fiscal_date_ending", "metric_name"], "id", base)
-    return numbered.select("id", "company_id", "statement_type", "fiscal_date_ending", "metric_name", "metric_value")
+    numbered = number_rows(new, "id", base)
+    dim = companies.groupBy("ticker").agg(F.min("id").alias("company_id"))
+    keyed = numbered.join(dim, "ticker", "inner")
+    return keyed.select("id", "company_id", "statement_type", "fiscal_date_ending", "metric_name", "metric_value")
 
 
 def request_report(effective_responses: DataFrame, new: DataFrame) -> DataFrame:

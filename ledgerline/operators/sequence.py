@@ -30,3 +30,24 @@ def with_sequence(df: DataFrame, order_cols: list, name: str, start: Column | in
     return (located.join(F.broadcast(offsets), "_part", "inner")
             .withColumn(name, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def number_rows(df: DataFrame, name: str, start: Column | int = 0) -> DataFrame:
+    """Add ``name`` = start + a dense 1-based number, in the frame's own partition order.
+
+    No sort and no shuffle of the rows: each row's partition index and
+    position come from monotonically_increasing_id, and per-partition counts
+    (one row per partition) give the offsets. The numbering is stable only
+    when the input's partitions are, so call it on a materialised
+    (checkpointed or written) frame.
+    """
+    located = df.withColumn("_mid", F.monotonically_increasing_id()).select(
+        "*", F.shiftright("_mid", _PART_SHIFT).alias("_part"),
+        (F.col("_mid").bitwiseAND(F.lit((1 << _PART_SHIFT) - 1)) + 1).alias("_local"))
+    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (located.join(F.broadcast(offsets), "_part", "inner")
+            .withColumn(name, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_mid", "_part", "_local", "_offset"))
