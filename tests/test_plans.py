@@ -67,3 +67,16 @@ def test_fact_key_stays_unique_after_loads(spark, data_root, tmp_path):
     keys = ["company_id", "statement_type", "fiscal_date_ending", "metric_name"]
     assert facts.groupBy(*keys).count().filter("count > 1").count() == 0
     assert facts.select("id").distinct().count() == facts.count()
+
+
+@pytest.mark.parametrize("job", [operations.run_summary, operations.late_arrivals, operations.payload_outcomes_daily,
+                                 operations.watchlist_status, dashboard.kpis_snapshot],
+                         ids=lambda j: j.__name__)
+def test_results_ignore_session_time_zone(spark, data_root, job):
+    sf = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = job(spark, sf).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(job(spark, sf), elsewhere)
