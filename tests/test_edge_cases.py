@@ -329,3 +329,34 @@ def test_report_list_with_non_object_elements_still_loads(spark, tmp_path):
     assert facts_of(I.stage_fact_batch(spark, root, str(tmp_path / "o"))) == [("2024-12-31", "totalRevenue", 9)]
     assert [r["reason"] for r in I.report_rejects(spark, root, str(tmp_path / "r")).collect()] == [
         "missing_date", "missing_date"]
+
+
+def test_kpi_report_in_the_warehouse_profile(spark, tmp_path):
+    root = golden_store(spark, tmp_path / "s")
+    rows = {(r["ticker"], r["kpi"], r["period"]): r["text"]
+            for r in D.kpi_report(spark, root, profile="warehouse").collect()}
+    assert rows[("DD", "net_margin_pct", "2023-12-31")] == "4.09%"
+    assert rows[("ST", "net_margin_pct", "2023-12-31")] == "0.00%"
+    assert rows[("DD", "revenue_yoy_growth_pct", "2022-12-31")] == "N/A"
+    assert rows[("TEL", "current_ratio", "2025-09-30")] == "1.56"
+    with pytest.raises(ValueError):
+        D.kpi_report(spark, root, profile="other")
+
+
+def test_mark_synced_for_a_chosen_run(spark, tmp_path):
+    ok = {"annualReports": []}
+    rows = [payload(1, "AAA", st, ok, run=1, minutes=i) for i, st in enumerate([IS, BS, CF])]
+    rows += [payload(4, "BBB", IS, ok, run=1, minutes=3), payload(5, "BBB", BS, THROTTLE_BODY, run=1, minutes=4)]
+    rows += [payload(6 + i, "BBB", st, ok, run=2, minutes=60 + i) for i, st in enumerate([IS, BS, CF])]
+    old = dt.datetime(2023, 1, 1)
+    root = write_store(spark, tmp_path / "s", payloads=rows,
+                       companies=[(1, "AAA", "A", old), (2, "BBB", "B", old), (3, "CCC", "C", None)])
+    first = {r["ticker"]: r["last_synced_at"] for r in O.mark_synced(spark, root, out_dir=str(tmp_path / "a")).collect()}
+    assert first == {"AAA": dt.datetime(2024, 6, 3, 9, 0), "BBB": old, "CCC": None}
+    second = {r["ticker"]: r["last_synced_at"]
+              for r in O.mark_synced(spark, root, run_id=2, out_dir=str(tmp_path / "b")).collect()}
+    assert second == {"AAA": old, "BBB": dt.datetime(2024, 6, 3, 10, 0), "CCC": None}
+
+
+# Made-up rate-limit notice used by the sync tests.
+THROTTLE_BODY = {"Information": "Thank you. Our standard API call frequency is 5 calls per minute."}
