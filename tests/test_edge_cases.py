@@ -360,3 +360,15 @@ def test_mark_synced_for_a_chosen_run(spark, tmp_path):
 
 # Made-up rate-limit notice used by the sync tests.
 THROTTLE_BODY = {"Information": "Thank you. Our standard API call frequency is 5 calls per minute."}
+
+
+def test_kpi_matrix_pivots_to_period_columns(spark, tmp_path):
+    from ledgerline.operators import report
+
+    root = golden_store(spark, tmp_path / "s")
+    long = D.kpi_report(spark, root).filter(F.col("ticker") == "DD")
+    periods = ["2022-12-31", "2023-12-31", "2024-12-31"]
+    wide = report.kpi_matrix_wide(long, periods).orderBy("kpi_order").collect()
+    assert [r["kpi"] for r in wide] == ["gross_margin_pct", "operating_margin_pct", "net_margin_pct",
+                                       "current_ratio", "revenue_yoy_growth_pct"]
+    assert wide[2]["2023-12-31"] == "3.80%" and wide[3]["2022-12-31"] == "3.02" and wide[4]["2022-12-31"] == "N/A"
