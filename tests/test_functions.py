@@ -62,3 +62,24 @@ def test_fiscal_date_parsing(spark, texts):
     got = {r["i"]: r["d"] for r in df.select("i", parse_fiscal_date(F.col("t")).alias("d")).collect()}
     assert all(got[i] == python_date(t) for i, t in enumerate(texts)), [
         (t, got[i], python_date(t)) for i, t in enumerate(texts) if got[i] != python_date(t)][:5]
+
+
+kpi_values = st.one_of(
+    st.floats(min_value=-1e12, max_value=1e12, allow_nan=False, allow_infinity=False),
+    st.integers(min_value=-10 ** 6, max_value=10 ** 6).map(lambda n: n / 1000 + 0.0005),
+    st.integers(min_value=-10 ** 6, max_value=10 ** 6).map(lambda n: n / 8),
+    st.sampled_from([0.125, 2.675, -0.001, -0.0, 0.0, 1234.5, 0.005, 0.015, -0.005, 1e-9]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(kpi_values, min_size=300, max_size=300))
+def test_kpi_text_matches_python_formatting(spark, values):
+    from ledgerline.functions.formatting import kpi_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r["i"]: (r["p"], r["r"]) for r in df.select(
+        "i", kpi_text(F.lit("net_margin_pct"), F.col("v")).alias("p"),
+        kpi_text(F.lit("current_ratio"), F.col("v")).alias("r")).collect()}
+    bad = [(v, got[i]) for i, v in enumerate(values) if got[i] != (f"{v:.2f}%", f"{v:.2f}")]
+    assert not bad, bad[:5]
