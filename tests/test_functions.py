@@ -83,3 +83,48 @@ def test_kpi_text_matches_python_formatting(spark, values):
         kpi_text(F.lit("current_ratio"), F.col("v")).alias("r")).collect()}
     bad = [(v, got[i]) for i, v in enumerate(values) if got[i] != (f"{v:.2f}%", f"{v:.2f}")]
     assert not bad, bad[:5]
+
+
+def report_text(pairs):
+    """A JSON object written by hand, so a key may repeat."""
+    import json
+
+    return "{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in pairs) + "}"
+
+
+date_values = st.sampled_from(["2021-12-31", "2022-12-31", "2023-12-31", "2024-12-31", "2024-6-30", "2023",
+                               "2022-02-30", "null"])
+metric_values = st.sampled_from(["1", " 20 ", "-3", "None", "--", "1.5", "4e2", None, "+7", "99999999999999999999"])
+report = st.tuples(
+    st.one_of(st.none(), date_values),
+    st.lists(st.tuples(st.sampled_from(["totalRevenue", "netIncome", "grossProfit", "ebit"]), metric_values),
+             max_size=6))
+
+
+def body_of(reports):
+    parts = []
+    for date, pairs in reports:
+        items = ([] if date is None else [("fiscalDateEnding", None if date == "null" else date)]) + list(pairs)
+        parts.append(report_text(items))
+    return '{"annualReports": [' + ", ".join(parts) + "]}"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(report, max_size=6), min_size=40, max_size=40))
+def test_kept_report_facts_match_the_row_rules(spark, bodies):
+    from ledgerline.operators import reports as R
+    from ledgerline.operators import responses as Q
+    from tests import brute as B
+
+    texts = [body_of(b) for b in bodies]
+    df = spark.createDataFrame([(i, "INCOME_STATEMENT", t) for i, t in enumerate(texts)],
+                               "payload_id long, function string, body string")
+    kept = R.with_kept_reports(Q.decode(df), "annual", "kept", when=F.col("loadable"))
+    facts = R.explode_kept(kept, "kept", ["payload_id"]).collect()
+    got = {}
+    for r in facts:
+        got.setdefault(r["payload_id"], {})[(r["fiscal_date_ending"], r["metric_name"])] = (
+            r["metric_value"], r["report_pos"])
+    for i, t in enumerate(texts):
+        want = B.staged({"body": t})
+        assert got.get(i, {}) == want, (t, got.get(i), want)
