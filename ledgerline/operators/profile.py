@@ -54,9 +54,16 @@ def period_gaps(facts: DataFrame) -> DataFrame:
 
 
 def company_coverage(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per company: facts, periods, statements and date range held by the store."""
-    per = facts.groupBy("company_id").agg(
-        F.count(F.lit(1)).alias("fact_count"),
+    """Per company: facts, periods, statements and date range held by the store.
+
+    Facts are first counted per (company, statement, period), a combining
+    aggregate that shrinks the table by its metrics per period; the distinct
+    counts then run over those few rows instead of expanding every fact.
+    """
+    cells = facts.groupBy("company_id", "statement_type", "fiscal_date_ending").agg(
+        F.count(F.lit(1)).alias("facts"))
+    per = cells.groupBy("company_id").agg(
+        F.sum("facts").alias("fact_count"),
         F.count_distinct("fiscal_date_ending").alias("period_count"),
         F.count_distinct("statement_type").alias("statement_count"),
         F.min("fiscal_date_ending").alias("first_date"),

@@ -39,9 +39,9 @@ def status(watchlist: DataFrame, companies: DataFrame, facts: DataFrame, payload
     dim = companies.groupBy("ticker").agg(F.min_by(F.struct(F.col("id").alias("company_id"), "last_synced_at"),
                                                    F.col("id")).alias("c")).select("ticker", "c.company_id",
                                                                                    "c.last_synced_at")
-    history = (facts.filter(F.col("fiscal_date_ending").isNotNull())
-               .groupBy("company_id").agg(F.count_distinct("fiscal_date_ending").alias("stored_periods"),
-                                          F.max("fiscal_date_ending").alias("last_stored_date")))
+    periods = facts.filter(F.col("fiscal_date_ending").isNotNull()).select("company_id", "fiscal_date_ending").distinct()
+    history = periods.groupBy("company_id").agg(F.count(F.lit(1)).alias("stored_periods"),
+                                                F.max("fiscal_date_ending").alias("last_stored_date"))
     fetched = payloads.groupBy("ticker").agg(F.count_distinct("run_id").alias("fetched_runs"))
     out = (distinct_tickers(watchlist).join(dim, "ticker", "left")
            .join(history, "company_id", "left").join(fetched, "ticker", "left"))
