@@ -14,26 +14,36 @@ def lateness_micros() -> Column:
 
 
 def run_summary(payloads: DataFrame) -> DataFrame:
-    """Per run: time span, calls, throttled calls, tickers, requests, loaded requests, late rows."""
+    """Per run: time span, calls, throttled calls, tickers, requests, loaded requests, late rows.
+
+    Combining aggregates at falling grain (response, request, run) replace
+    distinct counts over every landed row, which would expand each row once
+    per distinct measure before the shuffle.
+    """
     decoded = Q.decode(payloads)
     calls = decoded.select(
         "run_id", "payload_id", "ticker", "function", "requested_at",
-        Q.throttled_flag().alias("throttled"),
-        (lateness_micros() > F.lit(C.LATE_AFTER_SECONDS * 1_000_000)).alias("late"))
-    per_run = calls.groupBy("run_id").agg(
-        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"),
-        F.count_distinct("payload_id").alias("calls"),
-        F.count_distinct(F.when(F.col("throttled"), F.col("payload_id"))).alias("throttled_calls"),
+        Q.throttled_flag().cast("int").alias("throttled"),
+        (lateness_micros() > F.lit(C.LATE_AFTER_SECONDS * 1_000_000)).cast("int").alias("late"))
+    responses = calls.groupBy("run_id", "ticker", "function", "payload_id").agg(
+        F.max("throttled").alias("throttled"), F.max("late").alias("late"), F.min("requested_at").alias("at"))
+    requests = responses.groupBy("run_id", "ticker", "function").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("throttled").alias("throttled"), F.sum("late").alias("late"),
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    per_run = requests.groupBy("run_id").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+        F.sum("calls").alias("calls"), F.sum("throttled").alias("throttled_calls"),
         F.count_distinct("ticker").alias("tickers"),
-        F.count_distinct(F.when(F.col("function") != C.OVERVIEW, F.col("ticker")),
-                         F.when(F.col("function") != C.OVERVIEW, F.col("function"))).alias("requests"),
-        F.count_distinct(F.when(F.col("late"), F.col("payload_id"))).alias("late_rows"))
+        F.count(F.when(F.col("function") != C.OVERVIEW, F.lit(1))).alias("requests"),
+        F.sum("late").alias("late_rows"))
     loaded = (Q.effective(decoded.filter(F.col("function") != C.OVERVIEW)
                           .select(*Q.REQUEST_KEYS, "payload_id", "attempt", "loadable"))
               .groupBy("run_id").agg(F.count(F.when(F.col("loadable"), F.lit(1))).alias("loaded_requests")))
     return per_run.join(loaded, "run_id", "left").select(
-        "run_id", "started_at", "ended_at", "calls", "throttled_calls", "tickers", "requests",
-        F.coalesce("loaded_requests", F.lit(0)).cast("bigint").alias("loaded_requests"), "late_rows")
+        "run_id", "started_at", "ended_at", F.col("calls").cast("bigint").alias("calls"),
+        F.col("throttled_calls").cast("bigint").alias("throttled_calls"), "tickers", "requests",
+        F.coalesce("loaded_requests", F.lit(0)).cast("bigint").alias("loaded_requests"),
+        F.col("late_rows").cast("bigint").alias("late_rows"))
 
 
 def retry_effectiveness(payloads: DataFrame) -> DataFrame:
