@@ -71,6 +71,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each byte range, eight bytes at a time; equal contents agree."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[: len(data)] = data
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    left = end - start
+    hashes = left.astype(np.uint64)
+    rest, at, own = np.arange(len(start)), start, hashes
+    while len(rest):
+        own = (own ^ (eight[at] & _FIRST[np.minimum(left, 8)])) * np.uint64(_BASE)
+        own ^= own >> np.uint64(29)
+        hashes[rest] = own
+        more = left > 8
+        rest, at, left, own = rest[more], at[more] + 8, left[more] - 8, own[more]
+    return mix(hashes)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find and hash every word; ``lower`` folds A to Z only."""
     data, offsets = text_bytes(texts)
@@ -82,23 +99,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     tail[offsets[1:]] = True
     start = np.flatnonzero(ink & head[:n])
     end = np.flatnonzero(ink & tail[1:]) + 1
-    padded = np.zeros(n + 8, np.uint8)
-    padded[:n] = data
-    if lower:
-        padded[:n] += (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
-    eight = np.ndarray(n + 1, "<u8", padded, strides=(1,))
-    left = end - start
-    hashes = left.astype(np.uint64)
-    rest, at, own = np.arange(len(start)), start, hashes
-    while len(rest):
-        own = (own ^ (eight[at] & _FIRST[np.minimum(left, 8)])) * np.uint64(_BASE)
-        own ^= own >> np.uint64(29)
-        hashes[rest] = own
-        more = left > 8
-        rest, at, left, own = rest[more], at[more] + 8, left[more] - 8, own[more]
+    folded = data + (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32) if lower else data
+    hashes = hash_ranges(folded, start, end)
     first = np.searchsorted(start, offsets)
     first[-1] = len(start)
-    return Words(mix(hashes), np.repeat(np.arange(len(offsets) - 1), np.diff(first)), start, end, first, data)
+    return Words(hashes, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), start, end, first, data)
 
 
 def runs(words: Words, k: int, base: int = 0xD6E8FEB86659FD93) -> tuple[np.ndarray, np.ndarray]:
