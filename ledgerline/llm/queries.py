@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import jaccard_join, quality_model, sharding, source_mix, substring_dedup
+from ledgerline.llm import (
+    embedding_links,
+    jaccard_join,
+    page_text,
+    piece_sampling,
+    quality_model,
+    sharding,
+    source_mix,
+    substring_dedup,
+    weighted_fingerprint,
+)
 from ledgerline.llm.shared import read_table
 
 
@@ -53,3 +63,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of 4-word shingles reach a Jaccard similarity of 0.85."""
     return jaccard_join.similar_components(read_table(spark, folder, "documents"), k=4, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of one label at a cosine of 0.93, with their components."""
+    return embedding_links.link_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """One sampled segmentation of every document into vocabulary pieces."""
+    out = piece_sampling.sample_pieces(read_table(spark, folder, "documents"))
+    return out.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted fingerprints of every document and of a copy whose last quarter was replaced."""
+    out = weighted_fingerprint.edited_copies(read_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+                      "fingerprint", "edited_fingerprint", "near_edited", "near_next")
