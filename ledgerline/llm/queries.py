@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    context_mixing,
     embedding_links,
     jaccard_join,
     page_text,
@@ -86,3 +87,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     out = weighted_fingerprint.edited_copies(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                       "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned outside the held-out fifth."""
+    out = context_mixing.score_texts(read_table(spark, folder, "documents"), ~held_out(1))
+    return out.withColumnRenamed("training", "held_out").withColumn("held_out", ~F.col("held_out"))
