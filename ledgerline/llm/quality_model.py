@@ -108,14 +108,17 @@ class QualityModel:
 
 
 def train(ids: np.ndarray, values: np.ndarray, first: np.ndarray, labels: np.ndarray, rank: int = 8,
-          epochs: int = 6, rate: float = 0.1, decay: float = 1e-5, seed: int = 7) -> QualityModel:
-    """Fit by stochastic gradient steps on the logistic loss, step sizes adapting per feature."""
+          visits: int = 40_000, rate: float = 0.1, decay: float = 1e-5, seed: int = 7) -> QualityModel:
+    """Fit by stochastic gradient steps on the logistic loss, step sizes adapting per feature.
+
+    Rows are visited about ``visits`` times in all, so small samples are gone through more often.
+    """
     random = np.random.default_rng(seed)
     weights, vectors = np.zeros(FEATURES), random.normal(0, 0.05, (FEATURES, rank))
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
     model = QualityModel(float(np.log(share / (1 - share))), weights, vectors)
     seen_w, seen_v = np.full(FEATURES, 1e-2), np.full((FEATURES, rank), 1e-2)
-    for _ in range(epochs):
+    for _ in range(-(-visits // max(1, len(labels)))):
         order = random.permutation(len(labels))
         for at in range(0, len(order), 64):
             rows = order[at : at + 64]

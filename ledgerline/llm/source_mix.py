@@ -72,7 +72,7 @@ def budget_end(parts: DataFrame, bucket: F.Column, buckets: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (1, 2, 3), most: float = 3, buckets: int = BUCKETS,
-                passes: int = 3) -> DataFrame:
+                passes: int = 3, columns: list[str] | None = None) -> DataFrame:
     """How many times the mix takes each document.
 
     A source takes all its documents as often as its target allows in full;
@@ -81,13 +81,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     documents that fit into it.
 
     Returns one row per row of ``docs``: the key, ``source``, ``size`` (words),
-    ``source_size``, ``target`` and ``copies``. Null texts have size 0; null is
-    a source of its own; a null key hashes like any other value, and rows that
-    repeat a key are taken or left together. Other columns are ignored.
+    ``source_size``, ``target``, ``copies`` and, in a struct ``document``, the
+    ``columns`` asked for. Null texts have size 0; null is a source of its own;
+    a null key hashes like any other value, and rows that repeat a key are
+    taken or left together. Other columns are ignored.
     """
-    rows = keep(docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
-        F.xxhash64(F.col(key).cast("string")).alias("hash")))
+    light = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
+                        F.xxhash64(F.col(key).cast("string")).alias("hash"))
+    rows = keep(light)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     targets = keep(source_targets(rows, list(weights), most).withColumn("whole", whole))
     side = small_side(targets)
@@ -96,20 +97,32 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         right = right.select(F.col("source").alias("_source"), *[F.col(a).alias(b) for a, b in names.items()])
         return left.join(side(right), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
+    def decide(out: DataFrame, turn: int, budgets: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+        coarse, fine = hashes(turn)
+        out = beside(beside(beside(out, budgets, {"budget": "budget"}), first, {"bucket": "b1"}), second, {"bucket": "b2"})
+        taken = fits & ((coarse < F.col("b1")) | ((coarse == F.col("b1")) & (fine < F.col("b2"))))
+        return out.withColumn("more", F.col("more") | F.coalesce(taken, F.lit(False))).drop("b1", "b2", "budget")
+
+    hashes = lambda turn: [F.pmod(F.xxhash64("hash", F.lit(2 * turn + i)), F.lit(buckets)) for i in (0, 1)]
+    fits = ~F.col("more") & (F.col("size") <= F.col("budget"))
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    out = beside(rows, targets, {c: c for c in ("source_size", "target", "whole")}).withColumn("more", F.lit(False))
+    out, turns = rows.withColumn("more", F.lit(False)), []
     for turn in range(passes):
-        coarse = F.pmod(F.xxhash64("hash", F.lit(2 * turn)), F.lit(buckets))
-        fine = F.pmod(F.xxhash64("hash", F.lit(2 * turn + 1)), F.lit(buckets))
-        out = beside(out, budgets, {"budget": "budget"})
-        fits = ~F.col("more") & (F.col("size") <= F.col("budget"))
-        first = keep(budget_end(out.where(fits), coarse, buckets))
-        inside = beside(out.where(fits).drop("budget"), first, {"bucket": "b1", "budget": "budget"}).where(coarse == F.col("b1"))
+        coarse, fine = hashes(turn)
+        open_rows = beside(out, budgets, {"budget": "budget"}).where(fits)
+        first = keep(budget_end(open_rows, coarse, buckets))
+        inside = beside(open_rows.drop("budget"), first, {"bucket": "b1", "budget": "budget"}).where(coarse == F.col("b1"))
         second = keep(budget_end(inside, fine, buckets))
-        out = beside(beside(out, first, {"bucket": "b1"}), second, {"bucket": "b2"})
-        taken = fits & ((coarse < F.col("b1")) | ((coarse == F.col("b1")) & (fine < F.col("b2"))))
-        out = out.withColumn("more", F.col("more") | F.coalesce(taken, F.lit(False))).drop("b1", "b2", "budget")
+        turns.append((turn, budgets, first, second))
+        out = decide(out, *turns[-1])
         left = beside(first, second, {"budget": "rest"})
         budgets = left.select("source", F.coalesce("rest", "budget").alias("budget"))
-    return out.select(F.col("key").alias(key), "source", "size", "source_size", "target",
-                      (F.col("whole") + F.col("more").cast("int")).cast("int").alias("copies"))
+    if columns is not None:
+        # The per-source thresholds decide each document where it is read; texts are never shuffled.
+        out = docs.select(F.struct(*columns).alias("document"), F.col(key).alias("key"), F.col(source).alias("source"),
+                          word_count(text).alias("size"), F.xxhash64(F.col(key).cast("string")).alias("hash")).withColumn("more", F.lit(False))
+        for turn in turns:
+            out = decide(out, *turn)
+    return beside(out, targets, {c: c for c in ("source_size", "target", "whole")}).select(
+        F.col("key").alias(key), "source", "size", "source_size", "target",
+        (F.col("whole") + F.col("more").cast("int")).cast("int").alias("copies"), *(["document"] if columns is not None else []))

@@ -187,7 +187,7 @@ def covered_words(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def _remove(text: str, length: int, sketch, buckets: int, names: list[str]):
+def _remove(text: str, length: int, sketch, buckets: int, names: list[str], spacing: bool):
     def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, _ = _block_windows([docs], text, length, sketch.value)
         bucket = _bucket(hashes, buckets)
@@ -208,9 +208,15 @@ def _remove(text: str, length: int, sketch, buckets: int, names: list[str]):
             raw = words.data.tobytes()
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
                 left = np.flatnonzero(~gone[a:b]) + a
-                kept.append(b" ".join([raw[i:j] for i, j in zip(words.start[left].tolist(), words.end[left].tolist())]))
                 n_words.append(b - a)
                 n_removed.append(b - a - len(left))
+                if spacing:
+                    # Runs of words between removed passages, with the white space inside them.
+                    run = np.flatnonzero(np.diff(left, prepend=-2) > 1)
+                    first, last = left[run], left[np.append(run[1:], len(left)) - 1] if len(left) else left
+                    kept.append(b"\n".join([raw[i:j] for i, j in zip(words.start[first].tolist(), words.end[last].tolist())]))
+                else:
+                    kept.append(b" ".join([raw[i:j] for i, j in zip(words.start[left].tolist(), words.end[left].tolist())]))
         out = docs.select(names)
         for name, column in (("kept_text", pa.array(kept, pa.binary()).cast(pa.string())),
                              ("n_words", pa.array(n_words, pa.int64())), ("n_removed", pa.array(n_removed, pa.int64()))):
@@ -220,18 +226,19 @@ def _remove(text: str, length: int, sketch, buckets: int, names: list[str]):
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 35,
-                             columns: list[str] | None = None) -> DataFrame:
+                             columns: list[str] | None = None, spacing: bool = False) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts anywhere else.
 
     Returns one row per row of ``docs``: the key and any further ``columns``
-    asked for, ``kept_text`` (the words left, joined by one space),
+    asked for, ``kept_text`` (the words left, joined by one space; with
+    ``spacing`` their own white space, and a line break where a passage was),
     ``n_words`` and ``n_removed``. Windows are judged on the texts given, all
     copies of a repeat go, and texts shorter than a window are kept. A null
     text counts as empty. Repeated rows repeat their windows. Columns not
     asked for are ignored, so their names cannot clash.
     """
     spark = docs.sparkSession
-    names = [key, *(columns or [])]
+    names = list(dict.fromkeys([key, *(columns or [])]))
     rows, n_words, n_bytes = merged_sketch(docs, text, length)
     sketch = spark.sparkContext.broadcast(rows)
     blocks, buckets = block_count(n_bytes), max(16, n_words // BUCKET_WORDS)
@@ -242,9 +249,5 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     answers = asked.groupBy("bucket").applyInArrow(_answer, "bucket long, block long, repeated binary")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.select(*names).schema)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _remove(text, length, sketch, buckets, names), f"{fields}, kept_text string, n_words long, n_removed long")
+        _remove(text, length, sketch, buckets, names, spacing), f"{fields}, kept_text string, n_words long, n_removed long")
 
-
-def kept_hash(text: str) -> F.Column:
-    """SHA-256 of a text's UTF-8 bytes in lower-case hex."""
-    return F.sha2(F.col(text).cast("binary"), 256)
