@@ -172,6 +172,10 @@ def _possible(i: int, others: np.ndarray, n: np.ndarray, sketch: np.ndarray, per
                   & (np.minimum(n[others], n[i]) * 100 >= np.maximum(n[others], n[i]) * percent)]
 
 
+def _ordered(a: np.int64, b: np.int64) -> tuple[int, int]:
+    return (int(a), int(b)) if a < b else (int(b), int(a))
+
+
 def _propose(percent: int, trees: bool):
     """Pairs to compare: trees that join what may be linked, or all that may link two components."""
     def propose(table: pa.Table) -> pa.Table:
@@ -186,11 +190,11 @@ def _propose(percent: int, trees: bool):
                     near = _possible(i, waiting, n, sketch, percent)
                     waiting = np.setdiff1d(waiting, near, assume_unique=True)
                     queue += near.tolist()
-                    found.update((int(classes[i]), int(classes[j])) for j in near)
+                    found.update(_ordered(classes[i], classes[j]) for j in near)
             else:
                 for i in range(len(classes)):
                     later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-                    found.update((int(classes[i]), int(classes[j])) for j in _possible(i, later, n, sketch, percent))
+                    found.update(_ordered(classes[i], classes[j]) for j in _possible(i, later, n, sketch, percent))
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return propose
@@ -253,15 +257,25 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    links = keep(linked(trees))
+    def across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """Pairs whose ends still lie in different components."""
+        for end in ("a", "b"):
+            pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+        return pairs.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+
+    # Trees of many groups overlap: one pair per class comes first, and only what that leaves apart follows.
+    ends = trees.unionByName(trees.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    one_each = keep(ends.groupBy("a").agg(F.min("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = keep(linked(one_each))
+    labels = component_labels(links)
+    links = keep(links.unionByName(linked(across(trees, labels).join(one_each, ["a", "b"], "left_anti"))))
     labels = component_labels(links)
-    if links.count() < trees.count():
+    if not across(trees, labels).isEmpty():
         labelled = members.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
             "component", F.coalesce("component", "class"))
         split = labelled.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("group")
-        more = keep(linked(proposed(labelled.join(split, "group", "left_semi"), False).join(trees, ["a", "b"], "left_anti")))
-        if not more.isEmpty():
-            labels = component_labels(links.unionByName(more))
+        more = proposed(labelled.join(split, "group", "left_semi"), False).join(trees, ["a", "b"], "left_anti")
+        labels = component_labels(links.unionByName(linked(more)))
     placed = rows.select(key, "n_shingles", "class").join(labels.withColumnRenamed("node", "class"), "class", "left")
     placed = keep(placed.withColumn("component", F.coalesce("component", "class")))
     names = placed.where("component is not null").groupBy("component").agg(F.min(key).alias("component_id"))
