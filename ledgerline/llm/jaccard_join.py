@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -248,8 +249,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # At most one value per mark reaches the driver, whatever the number of pairs.
     ends = trees.select(F.explode(F.array("a", "b")).alias("class")).select(F.pmod("class", F.lit(len(marks))).cast("int").alias("m"))
     marks[ends.distinct().toPandas()["m"].to_numpy(np.int64)] = 1
-    sets = keep(docs.select(text).mapInArrow(_needed_sets(text, k, spark.sparkContext.broadcast(marks.tobytes())),
-                                             "class long, shingles array<long>").dropDuplicates(["class"]))
+    # Held partitioned by class, so that comparisons move pairs to the sets and not the sets again.
+    sets = docs.select(text).mapInArrow(_needed_sets(text, k, spark.sparkContext.broadcast(marks.tobytes())),
+                                        "class long, shingles array<long>").dropDuplicates(["class"]).persist(StorageLevel.DISK_ONLY)
 
     def linked(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a").join(
@@ -276,6 +278,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         split = labelled.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("group")
         more = proposed(labelled.join(split, "group", "left_semi"), False).join(trees, ["a", "b"], "left_anti")
         labels = component_labels(links.unionByName(linked(more)))
+    sets.unpersist()
     placed = rows.select(key, "n_shingles", "class").join(labels.withColumnRenamed("node", "class"), "class", "left")
     placed = keep(placed.withColumn("component", F.coalesce("component", "class")))
     names = placed.where("component is not null").groupBy("component").agg(F.min(key).alias("component_id"))
