@@ -133,6 +133,10 @@ def url_place(url: str | None) -> tuple[str, str]:
     return host, re.sub(r"(/|/index)?(\.html?|\.php)?/*$", "", parts.path)
 
 
+#: The article as a whole; what stands around it is enough to find the template.
+INSIDE = re.compile(r"<article\b.*</article\s*>", re.S | re.I)
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the lines outside the article, by host and path."""
     for batch in batches:
@@ -141,7 +145,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             host, path = url_place(url)
             hosts.append(host)
             paths.append(path)
-            lines.append([blake2b(t.encode("utf-8", "replace"), digest_size=8).digest() for t, r in blocks(page or "") if r < MAIN])
+            lines.append([blake2b(t.encode("utf-8", "replace"), digest_size=8).digest() for t, r in blocks(INSIDE.sub("<p>", page or "")) if r < MAIN])
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(hosts), pa.array(paths), pa.array(lines, pa.list_(pa.binary())),
                                           pa.nulls(len(hosts), pa.int32())], names=["page", "host", "path", "lines", "part"])
 
