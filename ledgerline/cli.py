@@ -32,9 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="where to write the result")
     parser.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
     parser.add_argument("--cores", type=int, default=None, help="cluster task slots, for shuffle sizing")
+    parser.add_argument("--into", help="store to load into (ingest_run); it may be STORE itself")
     args = parser.parse_args(argv)
     spark = build_session(f"ledgerline-{args.job}", total_cores=args.cores)
-    result = find_job(args.job)(spark, args.store)
+    options = {"into": args.into} if args.into else {}
+    result = find_job(args.job)(spark, args.store, **options)
     if args.csv:
         write_csv(result, args.output)
     else:

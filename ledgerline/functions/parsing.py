@@ -14,6 +14,8 @@ from ledgerline import schemas
 
 # Whole-number text: optional sign, ASCII digits, optional surrounding whitespace.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# A key's closing quote and an unquoted number after it.
+NUMBER_VALUE = r'(?<!\\)"\s*:\s*-?[0-9][0-9.eE+-]*'
 # A period end written exactly as yyyy-MM-dd.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -44,15 +46,26 @@ def is_json_object(body: Column, decoded: Column) -> Column:
     A body the typed parse rejects is checked again as a plain object, so an
     object whose fields have unexpected types still counts as JSON.
     """
-    shape = looks_like_object(body)
+    shape = holds_one_object(body)
     parsed = F.when(decoded[schemas.CORRUPT_COLUMN].isNull(), decoded.isNotNull()).otherwise(
         F.from_json(body, schemas.OVERVIEW_BODY).isNotNull())
     return F.coalesce(body.isNotNull() & shape & parsed, F.lit(False))
 
 
-def looks_like_object(body: Column) -> Column:
-    """First and last non-whitespace characters are braces (the parser itself ignores trailing text)."""
-    return body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+def holds_one_object(body: Column) -> Column:
+    """The text is exactly one JSON object.
+
+    The parser ignores what follows the first value and takes single quotes;
+    read as the only element of a list, with those off, such text fails.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<Information:string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def text_values_only(body: Column) -> Column:
+    """The body with JSON numbers replaced by null: only text counts as a reported value."""
+    return F.when(body.rlike(NUMBER_VALUE), F.regexp_replace(body, NUMBER_VALUE, '":null')).otherwise(body)
 
 
 def is_throttle_notice(information: Column) -> Column:
@@ -74,9 +87,3 @@ def dedupe_report_keys(report: Column) -> Column:
         entries, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])))
     rebuilt = F.map_from_entries(F.transform(last_only, lambda e: F.struct(e["key"], e["value"])))
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), report).otherwise(rebuilt)
-
-
-def company_name_from_overview(overview: Column, ticker: Column) -> Column:
-    """The Name of an overview if the key exists, even when null; otherwise the ticker."""
-    return F.when(F.coalesce(F.map_contains_key(overview, "Name"), F.lit(False)),
-                  overview["Name"]).otherwise(ticker)

@@ -71,23 +71,28 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
 
 
 def new_facts(staged: DataFrame, facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Facts whose key is neither stored nor taken by an earlier response.
+    """Facts whose key is neither stored nor taken by an earlier response."""
+    return unstored(first_arrivals(staged), facts, companies)
+
+
+def unstored(arrived: DataFrame, facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Facts whose key the store lacks.
 
     Only stored facts dated within the batch's date range can match, so the
     stored side is cut to that range (a scalar from the batch) before it is
     shuffled; the kept reports are the latest few, so most history drops out
     at the scan.
     """
-    earliest = staged.select(F.min("fiscal_date_ending")).scalar()
+    earliest = arrived.select(F.min("fiscal_date_ending")).scalar()
     candidates = facts.filter(F.col("fiscal_date_ending") >= earliest)
-    return first_arrivals(staged).join(stored_fact_keys(candidates, companies), list(FACT_KEY), "left_anti")
+    return arrived.join(stored_fact_keys(candidates, companies), list(FACT_KEY), "left_anti")
 
 
 def overview_names(payloads: DataFrame) -> DataFrame:
     """Per ticker the name from its earliest effective overview (Name even when null, else ticker)."""
     o = Q.overview_rows(payloads)
     doc = F.from_json(F.col("body"), "map<string,string>")
-    is_obj = F.coalesce(doc.isNotNull() & P.looks_like_object(F.col("body")), F.lit(False))
+    is_obj = F.coalesce(doc.isNotNull() & P.holds_one_object(F.col("body")), F.lit(False))
     has_name = is_obj & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     named = o.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
                      F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"))

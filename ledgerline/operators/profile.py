@@ -120,10 +120,10 @@ def integrity_checks(facts: DataFrame, companies: DataFrame) -> DataFrame:
     ids = companies.groupBy(F.col("id").alias("company_id")).agg(F.lit(True).alias("known"))
     both = per_company.join(ids, "company_id", "full_outer")
     fact_checks = both.agg(
-        F.sum(F.when(F.col("known").isNull(), F.col("facts")).otherwise(F.lit(0))).alias("orphan_fact"),
-        F.sum(F.coalesce("null_date", F.lit(0))).alias("null_date"),
-        F.sum(F.coalesce("negative_revenue", F.lit(0))).alias("negative_revenue"),
-        F.sum(F.coalesce("zero_revenue", F.lit(0))).alias("zero_revenue"))
+        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("facts")).otherwise(F.lit(0))), F.lit(0)).alias("orphan_fact"),
+        F.coalesce(F.sum(F.coalesce("null_date", F.lit(0))), F.lit(0)).alias("null_date"),
+        F.coalesce(F.sum(F.coalesce("negative_revenue", F.lit(0))), F.lit(0)).alias("negative_revenue"),
+        F.coalesce(F.sum(F.coalesce("zero_revenue", F.lit(0))), F.lit(0)).alias("zero_revenue"))
     dup_keys = (facts.filter(F.col("fiscal_date_ending").isNotNull())
                 .groupBy("company_id", "statement_type", "fiscal_date_ending", "metric_name")
                 .agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.when(F.col("n") > 1, F.lit(1))).alias("duplicate_fact_key")))

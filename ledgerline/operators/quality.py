@@ -1,8 +1,8 @@
 """The validation layer: report checks, quarantine, schema drift and store audits.
 
 Expected fields come from a small, fixed table (one row per statement field).
-It is grouped to one row per statement type and broadcast after its size is
-checked, so every report is judged inside its own row.
+It is grouped to one row per statement type, which the adaptive planner
+broadcasts by its measured size, so every report is judged inside its own row.
 """
 
 from __future__ import annotations
@@ -15,23 +15,13 @@ from ledgerline.functions import parsing as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
 
-# Largest expected-field table that is broadcast; beyond it the join shuffles.
-EXPECTED_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def expected_by_statement(expected: DataFrame) -> DataFrame:
     """One row per statement type: its expected fields, and the required ones."""
     fields = expected.dropDuplicates(["metric_name", "statement_type"])
     grouped = fields.groupBy("statement_type").agg(
         F.collect_list(F.struct("metric_name", "required", "value_kind")).alias("expected"),
         F.array_sort(F.collect_list(F.when(F.col("required"), F.col("metric_name")))).alias("required_names"))
-    return bounded_broadcast(grouped, EXPECTED_BROADCAST_ROWS)
+    return grouped
 
 
 def report_reasons(own: Column, required_names: Column) -> Column:
@@ -78,7 +68,7 @@ def judged_facts(judged: DataFrame) -> DataFrame:
 
 
 def _with_expected(decoded: DataFrame, expected: DataFrame) -> DataFrame:
-    """Attach each response's expected fields (a broadcast of one row per statement type)."""
+    """Attach each response's expected fields (one row per statement type)."""
     return decoded.join(expected_by_statement(expected), decoded["function"] == F.col("statement_type"),
                         "left").drop("statement_type")
 

@@ -40,20 +40,25 @@ def company_labels(wide: DataFrame) -> DataFrame:
                              F.concat(F.col("company_name"), F.lit(" ("), F.col("ticker"), F.lit(")")).alias("label"))
 
 
-def company_view(wide: DataFrame, ticker: str | None = None) -> DataFrame:
-    """Wide rows of one company in date order, numbered from 1.
+def facts_of_company(companies: DataFrame, facts: DataFrame, ticker: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One company's dimension rows and facts, cut out before anything is aggregated.
 
-    Without a ticker the alphabetically smallest one is shown; it is found by
-    an aggregate joined back on the ticker, so no value goes through the
-    Spark driver.
+    Without a ticker it is the alphabetically smallest one with a name and a
+    dated fact.
     """
     if ticker is None:
-        chosen = wide.agg(F.min("ticker").alias("ticker"))
-        rows = wide.join(chosen, "ticker", "inner")
+        dated = facts.filter(F.col("fiscal_date_ending").isNotNull()).select("company_id")
+        shown = companies.filter(F.col("name").isNotNull()).join(dated, F.col("id") == F.col("company_id"), "left_semi")
+        chosen = companies.join(shown.agg(F.min("ticker").alias("ticker")), "ticker").select(*companies.columns)
     else:
-        rows = wide.filter(F.col("ticker") == F.lit(ticker))
+        chosen = companies.filter(F.col("ticker") == F.lit(ticker))
+    return chosen, facts.join(chosen.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+
+
+def company_view(wide: DataFrame) -> DataFrame:
+    """Wide rows in date order, numbered from 1 per company."""
     order = Window.partitionBy("ticker").orderBy("fiscal_date_ending", "company_name")
-    return rows.select("ticker", "company_name", "fiscal_date_ending",
+    return wide.select("ticker", "company_name", "fiscal_date_ending",
                        F.row_number().over(order).cast("int").alias("seq"), *C.WIDE_MEASURES)
 
 

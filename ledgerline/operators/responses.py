@@ -39,18 +39,22 @@ def decode(payloads: DataFrame) -> DataFrame:
     annualReports list, null unless the body is a JSON object holding one),
     loadable, reason, outcome, report_count.
     """
-    doc = P.decode_statement_body(F.col("body"))
-    with_doc = payloads.withColumn("_doc", doc)
+    with_doc = payloads.withColumn("_doc", P.decode_statement_body(F.col("body")))
     is_json = P.is_json_object(F.col("body"), F.col("_doc"))
     # Rows the typed parse rejects (rare) are read leniently: list elements as
     # text, each then parsed as an object (null for a non-object element).
     lenient = F.from_json(F.col("body"), schemas.STATEMENT_BODY_TEXT)
+    # Bodies with JSON numbers (rare as well) are parsed again without them.
+    text_only = P.text_values_only(F.col("body"))
+    reports = F.when(F.col("body").rlike(P.NUMBER_VALUE), P.decode_statement_body(text_only)["annualReports"]).otherwise(
+        F.col("_doc.annualReports"))
+    lenient_reports = F.from_json(text_only, schemas.STATEMENT_BODY_TEXT)["annualReports"]
     typed = F.col("_doc")[schemas.CORRUPT_COLUMN].isNull()
     info = F.when(is_json, F.when(typed, F.col("_doc.Information")).otherwise(lenient["Information"]))
     err = F.when(is_json, F.when(typed, F.col("_doc").getField("Error Message"))
                  .otherwise(lenient["Error Message"]))
-    annual = F.when(is_json, F.when(typed, F.col("_doc.annualReports")).otherwise(
-        F.transform(lenient["annualReports"], lambda e: F.from_json(e, schemas.OVERVIEW_BODY))))
+    annual = F.when(is_json, F.when(typed, reports).otherwise(
+        F.transform(lenient_reports, lambda e: F.from_json(e, schemas.OVERVIEW_BODY))))
     out = with_doc.select(*payloads.columns, is_json.alias("is_json"), info.alias("information"),
                           err.alias("error_message"), annual.alias("annual"))
     loadable = F.col("annual").isNotNull()
@@ -141,7 +145,7 @@ def scan_overviews(payloads: DataFrame) -> DataFrame:
     """Decoded overview responses and the name a new company would get."""
     o = overview_rows(payloads)
     doc = F.from_json(F.col("body"), "map<string,string>")
-    is_json = F.coalesce(doc.isNotNull() & P.looks_like_object(F.col("body")), F.lit(False))
+    is_json = F.coalesce(doc.isNotNull() & P.holds_one_object(F.col("body")), F.lit(False))
     has_name = is_json & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     out = o.select("payload_id", "ticker", is_json.alias("is_json"), has_name.alias("has_name"),
                    F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"),

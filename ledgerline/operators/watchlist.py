@@ -39,6 +39,10 @@ def status(watchlist: DataFrame, companies: DataFrame, facts: DataFrame, payload
     dim = companies.groupBy("ticker").agg(F.min_by(F.struct(F.col("id").alias("company_id"), "last_synced_at"),
                                                    F.col("id")).alias("c")).select("ticker", "c.company_id",
                                                                                    "c.last_synced_at")
+    # History and fetches are cut to the listed companies before they are aggregated.
+    listed = distinct_tickers(watchlist).select("ticker")
+    facts = facts.join(dim.join(listed, "ticker", "left_semi").select("company_id"), "company_id", "left_semi")
+    payloads = payloads.join(listed, "ticker", "left_semi")
     periods = facts.filter(F.col("fiscal_date_ending").isNotNull()).select("company_id", "fiscal_date_ending").distinct()
     history = periods.groupBy("company_id").agg(F.count(F.lit(1)).alias("stored_periods"),
                                                 F.max("fiscal_date_ending").alias("last_stored_date"))

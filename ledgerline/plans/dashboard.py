@@ -83,7 +83,8 @@ def company_labels(spark: SparkSession, store_dir: str) -> DataFrame:
 def company_wide_view(spark: SparkSession, store_dir: str, ticker: str | None = None) -> DataFrame:
     """One company's wide rows in date order (default: the smallest ticker)."""
     store = Store(spark, store_dir)
-    return report.company_view(pivot.mean_inputs(store.facts(), store.companies()), ticker)
+    companies, facts = report.facts_of_company(store.companies(), store.facts(), ticker)
+    return report.company_view(pivot.mean_inputs(facts, companies))
 
 
 def profile_disagreement(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -131,34 +132,6 @@ SELECT ticker, company_name, fiscal_date_ending,
 FROM g
 """
 
-WIDE_METRICS_MAX_SQL = """
-SELECT c.ticker, c.name AS company_name, f.fiscal_date_ending,
-  max(CASE WHEN metric_name = 'totalRevenue' THEN metric_value ELSE 0 END) AS total_revenue,
-  max(CASE WHEN metric_name = 'grossProfit' THEN metric_value ELSE 0 END) AS gross_profit,
-  max(CASE WHEN metric_name = 'operatingIncome' THEN metric_value ELSE 0 END) AS operating_income,
-  max(CASE WHEN metric_name = 'netIncome' THEN metric_value ELSE 0 END) AS net_income,
-  max(CASE WHEN metric_name = 'totalCurrentAssets' THEN metric_value ELSE 0 END) AS total_current_assets,
-  max(CASE WHEN metric_name = 'totalCurrentLiabilities' THEN metric_value ELSE 0 END) AS total_current_liabilities
-FROM financial_statements f JOIN companies c ON f.company_id = c.id
-WHERE f.metric_name IN ('totalRevenue', 'grossProfit', 'operatingIncome', 'netIncome',
-                        'totalCurrentAssets', 'totalCurrentLiabilities')
-GROUP BY c.ticker, c.name, f.fiscal_date_ending
-HAVING max(CASE WHEN metric_name = 'totalRevenue' THEN metric_value ELSE 0 END) > 0
-"""
-
-WAREHOUSE_KPIS_SQL = f"""
-WITH w AS ({WIDE_METRICS_MAX_SQL})
-SELECT ticker, company_name, fiscal_date_ending,
-  gross_profit::DOUBLE / total_revenue * 100 AS gross_margin_pct,
-  operating_income::DOUBLE / total_revenue * 100 AS operating_margin_pct,
-  net_income::DOUBLE / total_revenue * 100 AS net_margin_pct,
-  total_current_assets::DOUBLE / (CASE WHEN total_current_liabilities = 0 THEN 1e-9
-                                       ELSE total_current_liabilities::DOUBLE END) AS current_ratio,
-  (total_revenue::DOUBLE / lag(total_revenue) OVER (PARTITION BY ticker
-       ORDER BY fiscal_date_ending NULLS LAST, company_name NULLS LAST) - 1) * 100 AS revenue_yoy_growth_pct
-FROM w
-"""
-
 METRIC_MEANS_LONG_SQL = f"""
 SELECT ticker, company_name, fiscal_date_ending, metric_name,
        replace(replace(metric_name, ' ', '_'), '-', '_') AS column_name,

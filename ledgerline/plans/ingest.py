@@ -140,10 +140,29 @@ class IngestResult:
     responses: DataFrame     # effective statement responses (materialised)
 
 
-def open_working_store(spark: SparkSession, source_dir: str, target_dir: str) -> S.Store:
-    """A writable store at ``target_dir``; when absent it starts with the source store's rows."""
-    source = S.Store(spark, source_dir)
-    return S.ensure_tables(spark, target_dir, source.companies(), source.facts())
+def open_working_store(spark: SparkSession, source_dir: str, target_dir: str, into: str | None = None) -> S.Store:
+    """The store a load writes to.
+
+    With ``into`` that store itself, created if absent. Otherwise new rows go
+    to ``target_dir`` and the source store is read in place beside them; its
+    files are neither copied nor changed.
+    """
+    if into:
+        return S.ensure_tables(spark, into)
+    S.ensure_tables(spark, target_dir)
+    return S.Store(spark, target_dir, base=source_dir)
+
+
+def store_new_facts(store: S.Store, new: DataFrame) -> int:
+    """Append new facts; fails before writing if any of them has no company to belong to."""
+    total = new.count()
+    if total:
+        rows = L.fact_rows_for_store(new, store.companies(), store.facts()).checkpoint(eager=True)
+        ready = rows.count()
+        if ready != total:
+            raise RuntimeError(f"{total} new facts but {ready} rows to store: company registration is incomplete")
+        S.append_facts(store, rows)
+    return total
 
 
 def register(spark: SparkSession, store: S.Store, payloads: DataFrame) -> DataFrame:
@@ -162,21 +181,20 @@ def ingest(spark: SparkSession, store: S.Store, payloads: DataFrame, folder: str
     responses = L.effective_statements(payloads, n).checkpoint(eager=True)
     batch = stage(spark, L.facts_of(responses), folder)
     new = L.new_facts(batch, store.facts(), store.companies()).checkpoint(eager=True)
-    total = new.count()
-    if total:
-        S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
+    total = store_new_facts(store, new)
     log.info("ingest appended %d new facts", total)
     return IngestResult(L.request_report(responses, new), new, created, store, responses)
 
 
-def ingest_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_run(spark: SparkSession, store_dir: str, out_dir: str | None = None, into: str | None = None) -> DataFrame:
     """Load every landed statement response; report per request whether it loaded and what it added.
 
-    ``store_dir`` holds the landed responses and the current store; the load
-    writes to a working store under ``out_dir`` that starts as a copy of it.
+    ``store_dir`` holds the landed responses. ``into`` names the store to load
+    into, which may be ``store_dir`` itself; without it the new rows are
+    written under ``out_dir`` and the current store stays as it is.
     """
     folder = out_dir or job_folder(spark, "ingest_run")
-    store = open_working_store(spark, store_dir, f"{folder}/store")
+    store = open_working_store(spark, store_dir, f"{folder}/store", into)
     return ingest(spark, store, _payloads(spark, store_dir), folder).report
 
 

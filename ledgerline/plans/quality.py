@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline import constants as C
 from ledgerline.operators import loading as L
 from ledgerline.operators import quality as V
-from ledgerline.plans.ingest import open_working_store, register
+from ledgerline.plans.ingest import open_working_store, register, store_new_facts
 from ledgerline.session import checkpoint_root, job_folder
 from ledgerline.sources import store as S
 
@@ -57,8 +57,7 @@ def validated_ingest(spark: SparkSession, store_dir: str, out_dir: str | None =
     quarantine(facts, folder)
     clean = facts.filter(~F.col("quarantined")).select(*L.STAGED)
     new = L.new_facts(clean, store.facts(), store.companies()).checkpoint(eager=True)
-    if not new.isEmpty():
-        S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
+    store_new_facts(store, new)
     raise_bad_data_alert(judged)
     added = new.groupBy("payload_id", "report_pos").agg(F.count(F.lit(1)).alias("new_rows"))
     return judged.join(added, ["payload_id", "report_pos"], "left").select(

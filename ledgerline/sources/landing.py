@@ -7,24 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import schemas
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed responses with the declared schema (batch)."""
-    return spread(spark.read.schema(schemas.PAYLOADS).parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Decoding bodies is the CPU-heavy step. A landing area of many files
-    already splits into enough tasks and is left alone; a few large row
-    groups would otherwise leave most cores idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed responses as a stream of new Parquet files, declared schema, never inferred."""
     reader = spark.readStream.schema(schemas.PAYLOADS)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.sources.landing import spread
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,24 +37,34 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
 
 
 class Store:
-    """Typed access to the tables of one store folder."""
+    """Typed access to the tables of one store folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, another store's companies and facts are read in place as
+    well; whatever is appended goes to this folder only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, missing_ok)
 
     def companies(self) -> DataFrame:
-        return self.table("companies")
+        return self._with_base("companies")
 
     def facts(self) -> DataFrame:
-        return self.table("financial_statements")
+        return self._with_base("financial_statements")
+
+    def _with_base(self, name: str) -> DataFrame:
+        own = self.table(name)
+        return read_table(self.spark, self.base, name).unionByName(own) if self.base else own
 
-    def payloads(self) -> DataFrame:
-        """Landed responses, spread over all cores when the scan splits into few tasks."""
-        return spread(self.table("payloads"))
+    def payloads(self, partitions: int | None = None) -> DataFrame:
+        """Landed responses; ``partitions`` spreads a landing area of few row groups over more tasks."""
+        landed = self.table("payloads")
+        return landed.repartition(partitions) if partitions else landed
 
     def watchlist(self) -> DataFrame:
         return self.table("watchlist")
@@ -91,8 +100,12 @@ def ensure_tables(spark: SparkSession, root: str,
 
 
 def _sorted_facts(facts: DataFrame) -> DataFrame:
-    """Sort each written file by company and date so Parquet statistics can skip row groups."""
-    return facts.sortWithinPartitions("company_id", "fiscal_date_ending")
+    """Sort each written file by company and date so Parquet statistics can skip row groups.
+
+    The statement type comes first because the partitioned write needs that
+    order and would otherwise sort again by it alone.
+    """
+    return facts.sortWithinPartitions("statement_type", "company_id", "fiscal_date_ending")
 
 
 def append_companies(store: Store, rows: DataFrame) -> None:
@@ -100,8 +113,14 @@ def append_companies(store: Store, rows: DataFrame) -> None:
 
 
 def append_facts(store: Store, rows: DataFrame) -> None:
-    (_sorted_facts(_conform(rows, "financial_statements")).write.mode("append")
-        .partitionBy("statement_type").parquet(table_path(store.root, "financial_statements")))
+    """Append facts in the table's own layout: files beside statement-type folders would not be read."""
+    path = table_path(store.root, "financial_statements")
+    writer = _sorted_facts(_conform(rows, "financial_statements")).write.mode("append")
+    try:
+        partitioned = store.spark.read.parquet(path).columns[-1] == "statement_type"
+    except AnalysisException:  # no file yet
+        partitioned = True
+    (writer.partitionBy("statement_type") if partitioned else writer).parquet(path)
 
 
 def write_companies_snapshot(companies: DataFrame, path: str) -> None:

@@ -21,6 +21,7 @@ from ledgerline import constants as C
 from ledgerline.operators import loading as L
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
+from ledgerline.plans.ingest import store_new_facts
 from ledgerline.sources import store as S
 from ledgerline.sources.landing import read_landing_stream
 
@@ -45,10 +46,10 @@ def arrival_facts(decoded: DataFrame) -> DataFrame:
     return won.select(*L.FACT_KEY, "w.metric_value", "w.payload_id", "w.report_pos", "w.run_id")
 
 
-def unloadable_counts(decoded: DataFrame) -> DataFrame:
-    """Statement responses that cannot be loaded, counted by reason (repeats once)."""
-    return (decoded.filter(~F.col("loadable")).select("payload_id", "reason").dropDuplicates(["payload_id"])
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("responses")))
+def unloadable_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Statement responses that could not be loaded, by reason; one delivered again in a later batch counts once."""
+    found = spark.read.schema("payload_id bigint, reason string").parquet(f"{out_dir}/unloadable_responses")
+    return found.dropDuplicates(["payload_id"]).groupBy("reason").agg(F.count(F.lit(1)).alias("responses"))
 
 
 def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id: int, out_dir: str,
@@ -56,7 +57,7 @@ def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id:
     """Load one micro-batch into the store; safe to run again for the same batch.
 
     Bodies are decoded once per batch and kept in memory for the facts and
-    the unloadable counts; an executor lost mid-batch recomputes its part
+    the list of unloadable responses; an executor lost mid-batch recomputes its part
     from the batch's landing files.
     """
     decoded = decoded_batch(batch, n).persist()
@@ -65,25 +66,24 @@ def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id:
         if not created.isEmpty():
             S.append_companies(store, created)
         first = arrival_facts(decoded)
-        new = first.join(L.stored_fact_keys(store.facts(), store.companies()), list(L.FACT_KEY),
-                         "left_anti").checkpoint(eager=True)
-        if not new.isEmpty():
-            S.append_facts(store, L.fact_rows_for_store(new, store.companies(), store.facts()))
-        (unloadable_counts(decoded).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out_dir}/unloadable_counts/batch={batch_id}"))
+        store_new_facts(store, L.unstored(first, store.facts(), store.companies()).checkpoint(eager=True))
+        (decoded.filter(~F.col("loadable")).select("payload_id", "reason").dropDuplicates(["payload_id"])
+         .write.mode("overwrite").parquet(f"{out_dir}/unloadable_responses/batch={batch_id}"))
     finally:
         decoded.unpersist()
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str,
                         out_dir: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, n: int = C.REPORTS_KEPT) -> StreamingQuery:
+                        available_now: bool = True, n: int = C.REPORTS_KEPT, base: str | None = None) -> StreamingQuery:
     """Start loading landed response files as they arrive.
 
     ``checkpoint_dir`` records progress; starting again with the same folder
-    resumes after the last completed batch.
+    resumes after the last completed batch. With ``base``, facts and companies
+    of that store count as stored but are read in place.
     """
-    store = S.ensure_tables(spark, store_root)
+    S.ensure_tables(spark, store_root)
+    store = S.Store(spark, store_root, base)
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(spark, store, df, batch_id, out_dir, n))
     writer = writer.option("checkpointLocation", checkpoint_dir)

@@ -11,6 +11,7 @@ import json
 import os
 import re
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 STATEMENTS = ("INCOME_STATEMENT", "BALANCE_SHEET", "CASH_FLOW")
@@ -194,3 +195,37 @@ def judged(store_dir):
             mine = {k: v for (dd, k), (v, p) in facts.items() if dd == d and p == pos}
             out.append((r, pos, d, sorted(reasons), mine))
     return out
+
+
+KPI_INPUTS = {"totalRevenue": "total_revenue", "grossProfit": "gross_profit", "operatingIncome": "operating_income",
+              "netIncome": "net_income", "totalCurrentAssets": "total_current_assets",
+              "totalCurrentLiabilities": "total_current_liabilities"}
+
+
+def warehouse_tables(store_dir):
+    """Wide maxima and KPIs of the warehouse profile, period by period in plain Python."""
+    companies = pq.read_table(f"{store_dir}/companies.parquet").to_pylist()
+    names = {c["id"]: (c["ticker"], c["name"]) for c in companies}
+    facts = pq.read_table(f"{store_dir}/financial_statements.parquet").to_pylist()
+    rows = [(f["company_id"], f["fiscal_date_ending"], f["metric_name"], f["metric_value"]) for f in facts]
+    periods = {}
+    for company, date, metric, value in rows:
+        if company in names and metric in KPI_INPUTS:
+            periods.setdefault((*names[company], date), []).append((metric, value))
+    wide = []
+    for key, found in periods.items():
+        # Every other input's row counts as a zero for this one.
+        best = [max(v if m == name else 0 for m, v in found) for name in KPI_INPUTS]
+        if best[0] > 0:
+            wide.append((*key, *best))
+    wide.sort(key=lambda r: (r[0], r[2] is None, r[2] or dt.date.min, r[1] is None, r[1] or ""))
+    kpis = []
+    for before, (ticker, name, date, revenue, gross, operating, net, assets, debts) in zip([None, *wide], wide):
+        growth = (revenue / before[3] - 1) * 100 if before and before[0] == ticker else None
+        kpis.append((ticker, name, date, gross / revenue * 100, operating / revenue * 100, net / revenue * 100,
+                     assets / (debts or 1e-9), growth))
+    key = ["ticker", "company_name", "fiscal_date_ending"]
+    return (pd.DataFrame(wide, columns=[*key, *KPI_INPUTS.values()]),
+            pd.DataFrame(kpis, columns=[*key, "gross_margin_pct", "operating_margin_pct", "net_margin_pct", "current_ratio",
+                                        "revenue_yoy_growth_pct"]))
+

@@ -111,7 +111,7 @@ def test_insert_if_absent_never_updates(spark, tmp_path):
     new = I.load_new_facts(spark, root, out)
     assert facts_of(new) == [("2024-12-31", "totalRevenue", 130)]
     assert I.load_new_facts(spark, root, out).count() == 0
-    store = I.S.Store(spark, f"{out}/store")
+    store = I.S.Store(spark, f"{out}/store", base=root)
     assert facts_of(store.facts()) == [("2023-12-31", "totalRevenue", 100), ("2024-12-31", "totalRevenue", 130)]
     restated = I.restated_values(spark, root).collect()
     assert [(r["stored_value"], r["landed_value"], r["difference"]) for r in restated] == [(100, 999, 899)]

@@ -137,7 +137,7 @@ def test_ingest_run(spark, store_dir, tmp_path):
                      per_payload.get(r["payload_id"], 0) if loadable else 0))
     got = I.ingest_run(spark, store_dir, str(tmp_path))
     assert_same_rows(got, frame(rows, got.columns), key=["run_id", "ticker", "statement_type"])
-    store = I.S.Store(spark, f"{tmp_path}/store")
+    store = I.S.Store(spark, f"{tmp_path}/store", base=store_dir)
     before = spark.read.parquet(f"{store_dir}/financial_statements.parquet").count()
     assert store.facts().count() == before + len(new)
     assert store.facts().select("id").distinct().count() == before + len(new)

@@ -8,6 +8,7 @@ import pandas as pd
 from ledgerline.plans import dashboard as D
 from ledgerline.plans import ingest as I
 from tests import brute as B
+from tests.brute import warehouse_tables
 from tests.compare import assert_same_rows, duck
 
 KPI_ORDER = ["gross_margin_pct", "operating_margin_pct", "net_margin_pct", "current_ratio", "revenue_yoy_growth_pct"]
@@ -40,7 +41,7 @@ def test_kpi_report_formats_like_python(spark, store_dir):
 
 
 PROFILE_DISAGREEMENT_SQL = f"""
-WITH s AS ({D.SNAPSHOT_KPIS_SQL}), w AS ({D.WAREHOUSE_KPIS_SQL}),
+WITH s AS ({D.SNAPSHOT_KPIS_SQL}), w AS (SELECT * FROM 'WAREHOUSE'),
 j AS (SELECT coalesce(s.ticker, w.ticker) AS ticker, coalesce(s.fiscal_date_ending, w.fiscal_date_ending) AS d,
              s.ticker IS NOT NULL AS in_s, w.ticker IS NOT NULL AS in_w,
              s.gross_margin_pct AS s1, w.gross_margin_pct AS w1, s.operating_margin_pct AS s2, w.operating_margin_pct AS w2,
@@ -61,8 +62,9 @@ FROM j
 """
 
 
-def test_profile_disagreement(spark, store_dir):
-    want = duck(store_dir, PROFILE_DISAGREEMENT_SQL)
+def test_profile_disagreement(spark, store_dir, tmp_path):
+    warehouse_tables(store_dir)[1].to_parquet(tmp_path / "w.parquet")
+    want = duck(store_dir, PROFILE_DISAGREEMENT_SQL.replace("WAREHOUSE", str(tmp_path / "w.parquet")))
     want = want[(~(want["in_snapshot"] & want["in_warehouse"])) | (want["differing"].map(len) > 0)]
     assert_same_rows(D.profile_disagreement(spark, store_dir), want.reset_index(drop=True),
                      key=["ticker", "fiscal_date_ending"])

@@ -28,3 +28,15 @@ def test_in_place_numbering_is_dense(spark):
 def test_empty_input_numbers_nothing(spark):
     empty = spark.createDataFrame([], "k long")
     assert with_sequence(empty, ["k"], "s").count() == 0
+
+
+def test_wide_rows_keep_their_numbers(spark):
+    # Rows with a long text column shuffle into other partitions than their keys alone would.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.range(0, 20_000).select("id", F.repeat(F.md5(F.col("id").cast("string")), 8).alias("text"))
+        got = with_sequence(df, ["id"], "s").select("id", "s").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, got)) == [(i, i + 1) for i in range(20_000)]

@@ -8,6 +8,7 @@ from ledgerline import schemas
 from ledgerline.plans import dashboard as D
 from ledgerline.plans import ingest as I
 from ledgerline.plans import operations as O
+from tests.brute import warehouse_tables
 from tests.compare import assert_same_rows, duck
 
 
@@ -50,4 +51,4 @@ def test_hot_company_kpis_match_reference_sql(spark, data_root, tmp_path):
     root, _ = skewed_store(spark, data_root, tmp_path / "s")
     key = ["ticker", "company_name", "fiscal_date_ending"]
     assert_same_rows(D.kpis_snapshot(spark, root), duck(root, D.SNAPSHOT_KPIS_SQL), key=key)
-    assert_same_rows(D.kpis_warehouse(spark, root), duck(root, D.WAREHOUSE_KPIS_SQL))
+    assert_same_rows(D.kpis_warehouse(spark, root), warehouse_tables(root)[1])

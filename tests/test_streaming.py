@@ -67,6 +67,14 @@ def test_stream_load_is_first_arrival_whatever_the_batches(spark, tmp_path, per_
     assert store.companies().filter("ticker = 'NEW'").count() == 1
 
 
+def test_unloadable_response_delivered_again_counts_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [[payload(1, "AAA", IS, THROTTLE)], [payload(1, "AAA", IS, THROTTLE)]])
+    stream_ingest.start_ingest_stream(spark, landing, str(tmp_path / "store"), str(tmp_path / "ck"), str(tmp_path),
+                                      max_files_per_trigger=1).awaitTermination()
+    assert [r["responses"] for r in stream_ingest.unloadable_counts(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_stream_load_restarts_without_loss_or_duplicates(spark, tmp_path):
     landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
     store = stored_store(spark, str(tmp_path / "store"))
@@ -80,8 +88,7 @@ def test_stream_load_restarts_without_loss_or_duplicates(spark, tmp_path):
     stream_ingest.start_ingest_stream(spark, landing, store.root, ck, str(tmp_path)).awaitTermination()
     assert facts(stream_ingest.appended_facts(store, 1)) == EXPECTED
     reasons = {r["reason"]: r["responses"] for r in
-               spark.read.parquet(str(tmp_path / "unloadable_counts")).groupBy("reason").sum("responses")
-               .withColumnRenamed("sum(responses)", "responses").collect()}
+               stream_ingest.unloadable_counts(spark, str(tmp_path)).collect()}
     assert reasons == {THROTTLE["Information"]: 1, "No data": 1}
 
 
