@@ -34,7 +34,8 @@ PARTS = 3
 #: Groups beyond the k // 2 + 1 needed, so that a pair agrees in a group that is not empty.
 SPARE = 1
 BUCKET_BYTES = 16 << 20
-SKETCH_BITS = 1024
+#: Fewest cells of a parity sketch.
+SKETCH_BITS = 512
 
 
 @lru_cache
@@ -91,11 +92,23 @@ def class_hash(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """One bit per cell: is the number of shingles in it odd? Sketches differ in no more bits than the sets."""
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """One bit per cell: is the number of shingles in it odd? Sketches differ in no more bits than the sets.
+
+    The number of cells is a power of two of at least twice the set's size, so
+    that large sets are told apart as well as small ones.
+    """
+    cells = max(SKETCH_BITS, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with fewer cells: halves laid over each other."""
+    while len(sketch) > size:
+        sketch = sketch[: len(sketch) // 2] ^ sketch[len(sketch) // 2 :]
+    return sketch
+
+
 def _describe(key: str, text: str, k: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,10 +173,12 @@ def _groups(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     group = table.column("group").to_numpy()
     order = np.lexsort((table.column("class").to_numpy(), group))
     columns = [table.column(c).to_numpy()[order] for c in ("class", "n", "component")]
-    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(order), -1)[order]
+    packed = table.column("sketch").to_pylist()
+    sketch = [np.frombuffer(packed[i], np.uint64) for i in order]
     cuts = np.flatnonzero(np.diff(group[order])) + 1
     for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)]):
-        yield columns[0][a:b], columns[1][a:b], sketch[a:b], columns[2][a:b]
+        size = min(map(len, sketch[a:b]))
+        yield columns[0][a:b], columns[1][a:b], np.stack([folded(s, size) for s in sketch[a:b]]), columns[2][a:b]
 
 
 def _possible(i: int, others: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:

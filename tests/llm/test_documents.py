@@ -106,6 +106,18 @@ def test_signatures_lose_no_pair():
                 assert set(found[owner == 0].tolist()) & set(found[owner == 1].tolist())
 
 
+def test_sketches_never_overstate_a_difference():
+    import numpy as np
+    rnd = np.random.default_rng(6)
+    for n in (3, 300, 3000):
+        a = np.unique(rnd.integers(0, 1 << 63, n, dtype=np.uint64))
+        b = np.concatenate([a[n // 5:], rnd.integers(0, 1 << 63, n // 3, dtype=np.uint64)])
+        x, y = (np.frombuffer(jaccard_join.parity_sketch(s), np.uint64) for s in (a, b))
+        size = min(len(x), len(y))
+        differ = int(np.bitwise_count(jaccard_join.folded(x, size) ^ jaccard_join.folded(y, size)).sum())
+        assert 0.6 * len(np.setxor1d(a, b)) <= differ <= len(np.setxor1d(a, b))
+
+
 def test_pieces_decode_to_the_text_and_do_not_depend_on_partitions(docs, empty):
     got = piece_sampling.sample_pieces(docs).collect()
     assert len(got) == len(ROWS) and all(r.lossless for r in got)
