@@ -253,10 +253,11 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .groupBy("bucket").applyInArrow(_shared_signatures, "members array<long>")
         .withColumn("group", F.xxhash64("members")).dropDuplicates(["group"])
     )
-    members = keep(groups.select("group", F.explode("members").alias("class")).join(classes, "class"))
+    members = keep(groups.select("group", F.explode("members").alias("class")))
 
     def proposed(of: DataFrame, trees: bool) -> DataFrame:
-        dealt = of.withColumn("part", F.pmod("group", F.lit(4 * buckets)))
+        # Sketches, the heavy part, join last and only for the groups in question.
+        dealt = of.join(classes, "class").withColumn("part", F.pmod("group", F.lit(4 * buckets)))
         return dealt.groupBy("part").applyInArrow(_propose(percent, trees), "a long, b long").distinct()
 
     trees = keep(proposed(members.withColumn("component", F.lit(0).cast("long")), True))
