@@ -86,43 +86,44 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     a null key hashes like any other value, and rows that repeat a key are
     taken or left together. Other columns are ignored.
     """
-    light = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
-                        F.xxhash64(F.col(key).cast("string")).alias("hash"))
-    rows = keep(light)
+    measured = [word_count(text).alias("size"), F.xxhash64(F.col(key).cast("string")).alias("hash")]
+    rows = keep(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), *measured))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    targets = keep(source_targets(rows, list(weights), most).withColumn("whole", whole))
-    side = small_side(targets)
+    # One row per source holds all that decides its documents: targets, and budget and threshold of every pass.
+    rules = keep(source_targets(rows, list(weights), most).withColumn("whole", whole)
+                 .withColumn("budget0", F.col("target") - F.col("whole") * F.col("source_size")))
+    side = small_side(rules)
 
-    def beside(left: DataFrame, right: DataFrame, names: dict[str, str]) -> DataFrame:
-        right = right.select(F.col("source").alias("_source"), *[F.col(a).alias(b) for a, b in names.items()])
+    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.withColumnRenamed("source", "_source")
         return left.join(side(right), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
-    def decide(out: DataFrame, turn: int, budgets: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-        coarse, fine = hashes(turn)
-        out = beside(beside(beside(out, budgets, {"budget": "budget"}), first, {"bucket": "b1"}), second, {"bucket": "b2"})
-        taken = fits & ((coarse < F.col("b1")) | ((coarse == F.col("b1")) & (fine < F.col("b2"))))
-        return out.withColumn("more", F.col("more") | F.coalesce(taken, F.lit(False))).drop("b1", "b2", "budget")
-
-    hashes = lambda turn: [F.pmod(F.xxhash64("hash", F.lit(2 * turn + i)), F.lit(buckets)) for i in (0, 1)]
-    fits = ~F.col("more") & (F.col("size") <= F.col("budget"))
-    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    out, turns = rows.withColumn("more", F.lit(False)), []
+    def hashes(turn: int) -> list[F.Column]:
+        return [F.pmod(F.xxhash64("hash", F.lit(2 * turn + i)), F.lit(buckets)) for i in (0, 1)]
+
+    def taken(turns: int) -> F.Column:
+        """Does one of the first passes take the document once more?"""
+        found = F.lit(False)
+        for turn in range(turns):
+            coarse, fine = hashes(turn)
+            end = F.col(f"coarse{turn}")
+            below = (coarse < end) | ((coarse == end) & (fine < F.col(f"fine{turn}")))
+            found = found | F.coalesce((F.col("size") <= F.col(f"budget{turn}")) & below, F.lit(False))
+        return found
+
     for turn in range(passes):
         coarse, fine = hashes(turn)
-        open_rows = beside(out, budgets, {"budget": "budget"}).where(fits)
-        first = keep(budget_end(open_rows, coarse, buckets))
-        inside = beside(open_rows.drop("budget"), first, {"bucket": "b1", "budget": "budget"}).where(coarse == F.col("b1"))
-        second = keep(budget_end(inside, fine, buckets))
-        turns.append((turn, budgets, first, second))
-        out = decide(out, *turns[-1])
-        left = beside(first, second, {"budget": "rest"})
-        budgets = left.select("source", F.coalesce("rest", "budget").alias("budget"))
+        fits = (F.col("size") <= F.col(f"budget{turn}")) & ~taken(turn)
+        first = budget_end(beside(rows, rules).where(fits).withColumn("budget", F.col(f"budget{turn}")), coarse, buckets)
+        rules = keep(beside(rules, first.select("source", F.col("bucket").alias(f"coarse{turn}"), F.col("budget").alias("rest"))))
+        inside = beside(rows, rules).where(fits & (coarse == F.col(f"coarse{turn}"))).withColumn("budget", F.col("rest"))
+        second = budget_end(inside, fine, buckets)
+        rules = keep(beside(rules, second.select("source", F.col("bucket").alias(f"fine{turn}"), "budget"))
+                     .withColumn(f"budget{turn + 1}", F.coalesce("budget", "rest")).drop("budget", "rest"))
+    out, document = rows, []
     if columns is not None:
-        # The per-source thresholds decide each document where it is read; texts are never shuffled.
-        out = docs.select(F.struct(*columns).alias("document"), F.col(key).alias("key"), F.col(source).alias("source"),
-                          word_count(text).alias("size"), F.xxhash64(F.col(key).cast("string")).alias("hash")).withColumn("more", F.lit(False))
-        for turn in turns:
-            out = decide(out, *turn)
-    return beside(out, targets, {c: c for c in ("source_size", "target", "whole")}).select(
+        # The rules decide each document where it is read; texts are never shuffled.
+        out, document = docs.select(F.struct(*columns).alias("document"), F.col(key).alias("key"), F.col(source).alias("source"), *measured), ["document"]
+    return beside(out, rules).select(
         F.col("key").alias(key), "source", "size", "source_size", "target",
-        (F.col("whole") + F.col("more").cast("int")).cast("int").alias("copies"), *(["document"] if columns is not None else []))
+        (F.col("whole") + taken(passes).cast("int")).cast("int").alias("copies"), *document)
