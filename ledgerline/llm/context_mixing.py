@@ -8,10 +8,16 @@ texts. Four predictors estimate each decision: three from tables of the
 training texts, hashed by no, one and two preceding leaves, and one from the
 text so far. Their log odds are mixed with weights gated by the depth of the
 decision; after every few words the weights follow the errors made, so the
-mix adapts to each text. The score is the log probability of the whole text.
+mix adapts to each text.
 
-Word counts cover all training texts. They are summed in hash buckets, which
-blocks of documents ask for the counts of their distinct words.
+Two more predictors know every word: how often the training texts go on with
+it after the preceding word, and after the preceding two. The more often they
+hold those words, the more of the probability these predictors decide. The
+score is the log probability of the whole text.
+
+Counts of words and of runs of two and three cover all training texts. They
+are summed in hash buckets, which blocks of documents ask for the counts of
+what they hold.
 """
 
 from __future__ import annotations
@@ -36,6 +42,10 @@ CLASSES = LEAVES - 1 - COMMON
 STRIDE = 16
 RATE = 0.02
 BUCKET_BYTES = 4 << 20
+#: Occurrences of the preceding word, and of the preceding two, at which what followed them decides half.
+HALF = (200, 8)
+_END = np.uint64(0x5851F42D4C957F2D)
+_RUN_BITS = 48
 _NODES = (1 << np.arange(DEPTH)).astype(np.int64)
 _SHIFT = DEPTH - np.arange(DEPTH)
 
@@ -94,6 +104,56 @@ def _ask(text: str, buckets: int):
     return ask
 
 
+def word_runs(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the two and the three tokens that end at every token; a text begins after two end marks."""
+    n = len(words.first) - 1
+    own = np.full(len(words.hash) + n, _END, np.uint64)
+    own[np.arange(len(words.hash)) + words.text] = words.hash
+    two = np.roll(own, 2)
+    two[words.first[:-1] + np.arange(n)] = _END
+    pair = W.mix(own + np.roll(own, 1) * np.uint64(0x9E3779B97F4A7C15))
+    return tuple(run >> np.uint64(64 - _RUN_BITS) for run in (pair, W.mix(pair + two * np.uint64(0xD6E8FEB86659FD93))))
+
+
+def _distinct_runs(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of a block in order, with their counts in its training texts."""
+    found = []
+    for part in W.slices(table, text):
+        words = W.split_words(part.column(text), lower=True)
+        training = np.repeat(part.column("training").to_numpy(), np.diff(words.first) + 1).astype(np.uint64)
+        found += [run << np.uint64(1) | training for run in word_runs(words)]
+    found = np.sort(np.concatenate(found))
+    first = np.flatnonzero(np.diff(found >> np.uint64(1), prepend=np.uint64(1 << 63)))
+    return found[first] >> np.uint64(1), np.add.reduceat(found & np.uint64(1), first).astype(np.uint32)
+
+
+def _ask_runs(text: str, buckets: int):
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        runs, counts = _distinct_runs(table, text)
+        cuts = np.searchsorted(runs, np.arange(buckets + 1, dtype=np.uint64) * np.uint64(-(-(1 << _RUN_BITS) // buckets)))
+        spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        packed = runs[:, None].view(np.uint8)[:, : _RUN_BITS // 8]
+        return pa.table({
+            "bucket": pa.array([i for i, _, _ in spans], pa.int64()), "block": pa.array([key[0].as_py()] * len(spans), pa.int64()),
+            "runs": pa.array([packed[a:b].tobytes() for _, a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())})
+    return ask
+
+
+def _answer_runs(key: tuple, table: pa.Table) -> pa.Table:
+    """Total counts of the runs that each block asked for."""
+    counts = [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]
+    wide = np.zeros((sum(map(len, counts)), 8), np.uint8)
+    wide[:, : _RUN_BITS // 8] = np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint8).reshape(len(wide), -1)
+    runs = wide.view(np.uint64).ravel()
+    order = np.argsort(runs, kind="stable")
+    first = np.flatnonzero(np.diff(runs[order], prepend=np.uint64(1 << 63)))
+    total = np.empty(len(runs), np.uint32)
+    total[order] = np.repeat(np.add.reduceat(np.concatenate(counts)[order], first), np.diff(first, append=len(runs)))
+    back = np.split(total, np.cumsum([len(c) for c in counts])[:-1])
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "runs": pa.array([b.tobytes() for b in back], pa.binary())})
+
+
 ANSWER = "block long, bucket long, counts binary, word long, class int, count long, distinct long"
 
 
@@ -161,8 +221,27 @@ def _train(text: str, common: np.ndarray):
     return train
 
 
-def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray]) -> np.ndarray:
-    """Log probability (natural) of each text's leaves under the adaptive mix."""
+def followers(count: np.ndarray, pair: np.ndarray, triple: np.ndarray, start: np.ndarray, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """How often each token's context occurs in the training texts, and the share of it that the token follows.
+
+    What a token follows is itself counted: a word by its own count, two words
+    by that of their pair. ``texts`` training texts have a beginning.
+    """
+    out = []
+    for before, run in ((count, pair), (pair, triple)):
+        seen = np.roll(before, 1).astype(np.float64)
+        seen[start] = texts
+        out.append((seen, np.minimum(run / np.maximum(seen, 1), 1)))
+    return out
+
+
+def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], within: np.ndarray | float = 0,
+               follow: list[tuple[np.ndarray, np.ndarray]] = ()) -> np.ndarray:
+    """Log probability (natural) of each text under the adaptive mix.
+
+    ``within`` is the log probability of each word within its leaf, ``follow``
+    what :func:`followers` returns; without them texts are sequences of leaves.
+    """
     order_in_text = np.arange(len(leaf)) - np.searchsorted(text, text)
     step = order_in_text // STRIDE
     order = np.argsort(step, kind="stable")
@@ -173,7 +252,7 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
         inputs[:, :, i] = table[context[:, None] * LEAVES + node]
     weights = np.full((n, DEPTH, len(odds) + 1), 0.3, np.float32)
     counts = np.full((n * LEAVES, 2), 0.4, np.float32)
-    result = np.zeros(n)
+    result = np.zeros(len(leaf))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         rows = order[a:b]
         owner, x, hit = text[rows], inputs[rows], bit[rows]
@@ -182,10 +261,13 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
         z = np.clip((weights[owner] * x).sum(2), -12, 12)
         p = 1 / (1 + np.exp(-z))
         first = np.flatnonzero(np.diff(owner, prepend=-1))
-        result[owner[first]] += np.add.reduceat(np.log(np.where(hit == 1, p, 1 - p)).sum(1, dtype=np.float64), first)
+        result[rows] = np.log(np.where(hit == 1, p, 1 - p)).sum(1, dtype=np.float64)
         weights[owner[first]] += RATE * np.add.reduceat((hit - p)[:, :, None] * x, first, axis=0)
         np.add.at(counts, (cell, hit), np.float32(1))
-    return result
+    chance = np.exp(result + within)
+    for (seen, share), half in zip(follow, HALF):
+        chance += seen / (seen + half) * (share - chance)
+    return np.bincount(text, weights=np.log(chance), minlength=n)
 
 
 def _score(key: str, text: str, buckets: int, model):
@@ -195,8 +277,14 @@ def _score(key: str, text: str, buckets: int, model):
         order, bucket = _bucket_order(hashes, buckets)
         total = np.zeros(len(hashes), np.int64)
         at = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-        for b, counts in zip(answers.column("bucket").to_pylist(), answers.column("counts").to_pylist()):
-            total[order[at[b] : at[b + 1]]] = np.frombuffer(counts, np.int64)
+        found = {}
+        for b, counts, run_counts in zip(*(answers.column(c).to_pylist() for c in ("bucket", "counts", "runs"))):
+            if counts is None:
+                found[b] = run_counts
+            else:
+                total[order[at[b] : at[b + 1]]] = np.frombuffer(counts, np.int64)
+        runs, _ = _distinct_runs(docs, text)
+        run_total = np.frombuffer(b"".join(found[b] for b in sorted(found)), np.uint32)
         out = []
         for part in W.slices(docs, text):
             words = W.split_words(part.column(text), lower=True)
@@ -205,12 +293,14 @@ def _score(key: str, text: str, buckets: int, model):
             count = np.full(len(leaf), m.ends)
             count[is_word] = total[np.searchsorted(hashes, words.hash)]
             base = np.log10((count + 0.5) / (m.total + 0.5 * (m.distinct + 1)))
-            within = np.where(leaf > COMMON, np.log10((count + 0.5) / (m.leaf_count[leaf] + 0.5 * (m.leaf_words[leaf] + 1))), 0)
+            within = np.where(leaf > COMMON, np.log((count + 0.5) / (m.leaf_count[leaf] + 0.5 * (m.leaf_words[leaf] + 1))), 0)
             size = np.diff(words.first) + 1
+            pair, triple = (run_total[np.searchsorted(runs, run)] for run in word_runs(words))
+            follow = followers(count, pair, triple, words.first[:-1] + np.arange(n), m.ends)
             add = lambda v: np.bincount(owner, weights=v, minlength=n)
             out.append(pa.table({
                 key: part.column(key), "training": part.column("training"), "n_tokens": size, "n_known": add(count > 0).astype(np.int64),
-                "base_score": add(base), "score": mix_scores(leaf, owner, n, m.odds) / np.log(10) + add(within),
+                "base_score": add(base), "score": mix_scores(leaf, owner, n, m.odds, within, follow) / np.log(10),
                 "n_bytes": pc.fill_null(pc.binary_length(part.column(text)), 0).cast(pa.int64())}))
         return pa.concat_tables(out)
     return score
@@ -225,7 +315,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     counts alone), ``score`` (log10 probability under the mix) and
     ``bits_per_byte`` (null for an empty text). Null texts are empty; a null
     ``training`` means no; repeated rows count as often as they occur. Without
-    training texts every word is unknown. Other columns are ignored.
+    training texts every word is unknown. A training text is known to the model
+    and scores far higher than a new one. Other columns are ignored.
     """
     spark = docs.sparkSession
     size = text_size(docs, text)
@@ -252,7 +343,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     odds = np.split(np.log(seen[:, 1] / seen[:, 0]).astype(np.float32), np.cumsum(SIZES)[:-1] * LEAVES)
     model = spark.sparkContext.broadcast(Model(words, leaf_count, leaf_words, total, distinct, ends, odds))
     kind = dict(docs.dtypes)[key]
-    scored = dealt.groupBy("block").cogroup(answers.where("block is not null").select("block", "bucket", "counts").groupBy("block")).applyInArrow(
+    runs = dealt.groupBy("block").applyInArrow(_ask_runs(text, buckets), "bucket long, block long, runs binary, counts binary").groupBy(
+        "bucket").applyInArrow(_answer_runs, "block long, bucket long, runs binary")
+    answers = answers.where("block is not null").select("block", "bucket", "counts").unionByName(runs, allowMissingColumns=True)
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(key, text, buckets, model),
         f"`{key}` {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long")
     return scored.select(key, "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",

@@ -177,6 +177,30 @@ def test_scores_rest_on_exact_counts(docs, empty):
     assert all(r.score < 0 for r in got) and context_mixing.score_texts(empty, training).count() == 0
 
 
+def test_phrases_of_the_training_texts_raise_the_score(spark):
+    # Made-up words with one ending, so that only the words themselves tell phrases apart.
+    rnd = random.Random(8)
+    names = [f"w{i:04}ing" for i in range(3000)]
+    training = [rnd.sample(names, 60) for _ in range(200)]
+    known = training[7][10:40]
+    rows = [*enumerate(" ".join(t) for t in training), (1000, " ".join(known)), (1001, " ".join(known[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert got[1000] > got[1001] + 30
+
+
+def test_word_chances_add_up_to_one():
+    import numpy as np
+    # Three known words after contexts seen 10 and 4 times; the leaf of each is certain.
+    share = np.array([0.5, 0.3, 0.2]), np.array([0.25, 0, 0.75])
+    follow = [(np.full(3, seen), s) for seen, s in zip((10.0, 4.0), share)]
+    odds = [np.zeros(s * context_mixing.LEAVES, np.float32) for s in context_mixing.SIZES]
+    leaf = np.zeros(3, np.int64)
+    one = context_mixing.mix_scores(leaf[:1], leaf[:1], 1, odds)[0]
+    got = context_mixing.mix_scores(leaf, np.arange(3), 3, odds, np.log([0.6, 0.3, 0.1]) - one, follow)
+    assert np.exp(got).sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_leaf_probabilities_add_up_to_one():
     import numpy as np
     odds = [np.random.default_rng(1).normal(size=s * context_mixing.LEAVES).astype(np.float32) for s in context_mixing.SIZES]
