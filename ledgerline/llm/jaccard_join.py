@@ -13,6 +13,10 @@ are first compared by compact parity sketches, which never overstate how much
 two sets differ and so rule out pairs without losing links. What passes is
 joined into trees, and only the pairs of the trees are compared exactly. Where
 that refutes a pair, the remaining pairs between different components follow.
+
+No task holds a large group. Its members are dealt into blocks, which two
+members shared by all blocks tie together; then blocks are compared with each
+other as far as their members still lie in different components.
 """
 
 from __future__ import annotations
@@ -34,6 +38,10 @@ PARTS = 3
 #: Groups beyond the k // 2 + 1 needed, so that a pair agrees in a group that is not empty.
 SPARE = 1
 BUCKET_BYTES = 16 << 20
+#: Bytes of packed signatures that one task takes; what shares a bucket beyond that is grouped row by row.
+SIGNATURE_BYTES = 64 << 20
+#: Members of a signature group that are compared in one task; a larger group is dealt into blocks of about this size.
+GROUP_MEMBERS = 4096
 #: Fewest cells of a parity sketch.
 SKETCH_BITS = 512
 
@@ -145,15 +153,27 @@ def _sign(text: str, k: int, percent: int, buckets: int):
     return sign
 
 
-def _shared_signatures(table: pa.Table) -> pa.Table:
-    """Groups of at least two classes that share a signature, each set of members once."""
-    hashes, classes = [], []
+def _unpacked(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and their classes."""
+    hashes, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for s, c, n in zip(*(table.column(x).to_pylist() for x in ("signatures", "classes", "counts"))):
         wide = np.zeros((len(s) // 6, 8), np.uint8)
         wide[:, :6] = np.frombuffer(s, np.uint8).reshape(-1, 6)
         hashes.append(wide.view(np.uint64).ravel())
         classes.append(np.repeat(np.frombuffer(c, np.int64), np.frombuffer(n, np.int32)))
-    hashes, classes = np.concatenate(hashes), np.concatenate(classes)
+    return np.concatenate(hashes), np.concatenate(classes)
+
+
+def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            hashes, classes = _unpacked(batch.slice(i, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(classes)], names=["signature", "class"])
+
+
+def _shared_signatures(table: pa.Table) -> pa.Table:
+    """Groups of at least two classes that share a signature, each set of members once."""
+    hashes, classes = _unpacked(table)
     order = np.argsort(hashes, kind="stable")
     again = hashes[order][1:] == hashes[order][:-1]
     order = order[np.append(again, False) | np.insert(again, 0, False)]
@@ -216,6 +236,54 @@ def _propose(percent: int, trees: bool):
     return propose
 
 
+def _members(signed: DataFrame) -> DataFrame:
+    """Classes that share a signature: ``group, class``, each set of members once."""
+    sizes = signed.groupBy("bucket").agg(F.sum(F.octet_length("signatures")).alias("bytes"))
+    large = [r.bucket for r in sizes.where(F.col("bytes") > SIGNATURE_BYTES).select("bucket").collect()]
+    packed = (
+        signed.where(~F.col("bucket").isin(large)).groupBy("bucket").applyInArrow(_shared_signatures, "members array<long>")
+        .withColumn("group", F.xxhash64("members")).dropDuplicates(["group"]).select("group", F.explode("members").alias("class"))
+    )
+    if not large:
+        return packed
+    rows = keep(signed.where(F.col("bucket").isin(large)).mapInArrow(_signature_rows, "signature long, class long").distinct())
+    # Equal sets of members agree in number and in both sums.
+    sums = rows.groupBy("signature").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y"))
+    once = sums.where("n > 1").groupBy("n", "x", "y").agg(F.min("signature").alias("signature")).select("signature")
+    return packed.unionByName(rows.join(once, "signature").select(F.xxhash64("signature", F.lit("row")).alias("group"), "class"))
+
+
+def _blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Members with large groups dealt into blocks, each a group of its own that also holds two members common to all."""
+    own = F.xxhash64("group", "block").alias("group")
+    dealt = members.join(large, "group").select("group", "class", F.pmod(F.xxhash64("class"), "blocks").alias("block"))
+    common = large.select("group", "low", "high", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).select(
+        "group", F.explode(F.array("low", "high")).alias("class"), "block")
+    return members.join(large, "group", "left_anti").select("group", "class").unionByName(
+        dealt.unionByName(common).select(own, "class").distinct())
+
+
+def _block_pairs(labelled: DataFrame) -> DataFrame:
+    """Groups of two blocks each that cover all pairs of members in different components of a large group.
+
+    A large component fills blocks of its own, which need no comparison with each other; small ones share blocks.
+    """
+    sizes = labelled.groupBy("group", "component").agg(F.count("*").alias("n"))
+    is_small = F.col("n") < GROUP_MEMBERS
+    shared = sizes.groupBy("group").agg(F.ceil(F.sum(F.when(is_small, F.col("n")).otherwise(0)) / GROUP_MEMBERS).alias("shared"))
+    # A block is told by the component that fills it, or by none, and by a number.
+    block = F.struct(F.when(~is_small, F.col("component")).alias("only"),
+                     F.when(is_small, F.pmod(F.xxhash64("component"), "shared")).otherwise(
+                         F.pmod(F.xxhash64("class"), F.ceil(F.col("n") / GROUP_MEMBERS))).alias("number"))
+    dealt = keep(labelled.join(sizes, ["group", "component"]).join(shared, "group").select(
+        "group", "class", "component", block.alias("x")).withColumn("block", F.xxhash64("group", "x")))
+    blocks = dealt.select("group", "block", "x.only").distinct()
+    pairs = blocks.join(blocks.select("group", F.col("block").alias("other"), F.col("only").alias("other_only")), "group").where(
+        "block <= other and (only is null or other_only is null or only != other_only)")
+    sides = pairs.select(F.xxhash64("block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return dealt.join(sides, "block").select(F.col("pair").alias("group"), "class", "component")
+
+
 def _needed_sets(text: str, k: int, wanted):
     """Shingle sets of texts whose class may be wanted."""
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,19 +316,18 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     types = dict(docs.dtypes)
     rows = keep(docs.mapInArrow(_describe(key, text, k), f"`{key}` {types[key]}, n_shingles long, class long, sketch binary"))
     classes = rows.where("class is not null").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    groups = (
-        docs.select(text).mapInArrow(_sign(text, k, percent, buckets), "bucket long, signatures binary, classes binary, counts binary")
-        .groupBy("bucket").applyInArrow(_shared_signatures, "members array<long>")
-        .withColumn("group", F.xxhash64("members")).dropDuplicates(["group"])
-    )
-    members = keep(groups.select("group", F.explode("members").alias("class")))
+    members = keep(_members(keep(docs.select(text).mapInArrow(
+        _sign(text, k, percent, buckets), "bucket long, signatures binary, classes binary, counts binary"))))
+    large = keep(members.groupBy("group").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+                 .where(F.col("n") > GROUP_MEMBERS).withColumn("blocks", F.ceil(F.col("n") / GROUP_MEMBERS)))
+    any_large = not large.isEmpty()
 
     def proposed(of: DataFrame, trees: bool) -> DataFrame:
         # Sketches, the heavy part, join last and only for the groups in question.
         dealt = of.join(classes, "class").withColumn("part", F.pmod("group", F.lit(4 * buckets)))
         return dealt.groupBy("part").applyInArrow(_propose(percent, trees), "a long, b long").distinct()
 
-    trees = keep(proposed(members.withColumn("component", F.lit(0).cast("long")), True))
+    trees = keep(proposed((_blocks(members, large) if any_large else members).withColumn("component", F.lit(0).cast("long")), True))
     marks = np.zeros(1 << 20, np.uint8)
     # At most one value per mark reaches the driver, whatever the number of pairs.
     ends = trees.select(F.explode(F.array("a", "b")).alias("class")).select(F.pmod("class", F.lit(len(marks))).cast("int").alias("m"))
@@ -288,11 +355,17 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     labels = component_labels(links)
     links = keep(links.unionByName(linked(across(trees, labels).join(one_each, ["a", "b"], "left_anti"))))
     labels = component_labels(links)
-    if not across(trees, labels).isEmpty():
-        labelled = members.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    refuted = not across(trees, labels).isEmpty()
+    if refuted or any_large:
+        unsettled = members if refuted else members.join(large, "group", "left_semi")
+        labelled = unsettled.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
             "component", F.coalesce("component", "class"))
         split = labelled.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("group")
-        more = proposed(labelled.join(split, "group", "left_semi"), False).join(trees, ["a", "b"], "left_anti")
+        apart = labelled.join(split, "group", "left_semi")
+        if any_large:
+            apart = keep(apart)
+            apart = apart.join(large, "group", "left_anti").unionByName(_block_pairs(apart.join(large, "group", "left_semi")))
+        more = proposed(apart, False).join(trees, ["a", "b"], "left_anti")
         labels = component_labels(links.unionByName(linked(more)))
     sets.unpersist()
     placed = rows.select(key, "n_shingles", "class").join(labels.withColumnRenamed("node", "class"), "class", "left")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
@@ -42,6 +43,16 @@ def made_up_rows():
 ROWS = made_up_rows()
 
 
+class Largest(AccumulatorParam):
+    """The largest value that any task has added."""
+
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame(ROWS, SCHEMA).repartition(3).cache()
@@ -91,6 +102,41 @@ def test_components_match_all_pairs(docs, empty, k, percent):
     assert jaccard_join.similar_components(empty).count() == 0
 
 
+def test_no_task_compares_a_whole_family_of_near_copies(spark, monkeypatch):
+    # Small limits, so that the groups of a small made-up family count as large.
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 8)
+    monkeypatch.setattr(jaccard_join, "SIGNATURE_BYTES", 2000)
+    most = spark.sparkContext.accumulator(0, Largest())
+    groups = jaccard_join._groups
+
+    def watched(table):
+        for group in groups(table):
+            most.add(len(group[0]))
+            yield group
+
+    monkeypatch.setattr(jaccard_join, "_groups", watched)
+    rnd = random.Random(4)
+    base = [f"v{i}" for i in range(120)]
+    family = []
+    for i in range(150):
+        # From near copies to texts that share much with the family but are linked to few of it or none.
+        words = list(base)
+        for _ in range(rnd.choice([1, 1, 1, 2, 4, 6])):
+            words[rnd.randrange(len(words))] = f"new{rnd.randrange(10**6)}"
+        family.append((i, " ".join(words)))
+    texts = spark.createDataFrame(family, "doc_id long, text string").repartition(5)
+    sets = {i: {tuple(w[j:j + 5]) for j in range(len(w) - 4)} for i, t in family for w in [t.split(" ")]}
+    label = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = {k: low if v == high else v for k, v in label.items()}
+    got = jaccard_join.similar_components(texts).collect()
+    assert {r.doc_id: r.component_id for r in got} == label and 1 < len(set(label.values())) < 100
+    assert 8 < most.value < 50
+
+
 def test_signatures_lose_no_pair():
     import numpy as np
     rnd = np.random.default_rng(3)
