@@ -7,8 +7,8 @@ within a class, words share the probability by their counts in the training
 texts. Four predictors estimate each decision: three from tables of the
 training texts, hashed by no, one and two preceding leaves, and one from the
 text so far. Their log odds are mixed with weights gated by the depth of the
-decision; after every few words the weights follow the errors made, so the
-mix adapts to each text.
+decision. A text starts with the weights that the training texts arrived at;
+from its first word on they follow the errors made, so the mix adapts to it.
 
 Two more predictors know every word: how often the training texts go on with
 it after the preceding word, and after the preceding two. The more often they
@@ -38,9 +38,12 @@ DEPTH = 6
 LEAVES = 1 << DEPTH
 COMMON = 39
 CLASSES = LEAVES - 1 - COMMON
-#: Tokens after which weights and counts of a text are brought up to date.
+#: Weights and counts of a text are brought up to date after each of its first tokens, later after every few.
+EACH = 64
 STRIDE = 16
 RATE = 0.02
+#: Weight of every predictor before anything is learned.
+FIRST_WEIGHT = 0.3
 BUCKET_BYTES = 4 << 20
 #: Occurrences of the preceding word, and of the preceding two, at which what followed them decides half.
 HALF = (200, 8)
@@ -60,6 +63,7 @@ class Model(NamedTuple):
     distinct: int
     ends: int
     odds: list[np.ndarray]
+    weights: np.ndarray
 
 
 def word_class(words: W.Words) -> np.ndarray:
@@ -235,22 +239,18 @@ def followers(count: np.ndarray, pair: np.ndarray, triple: np.ndarray, start: np
     return out
 
 
-def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], within: np.ndarray | float = 0,
-               follow: list[tuple[np.ndarray, np.ndarray]] = ()) -> np.ndarray:
-    """Log probability (natural) of each text under the adaptive mix.
-
-    ``within`` is the log probability of each word within its leaf, ``follow``
-    what :func:`followers` returns; without them texts are sequences of leaves.
-    """
+def mix_leaves(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], start: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability (natural) of every leaf under the adaptive mix, and the weights each text ends with."""
     order_in_text = np.arange(len(leaf)) - np.searchsorted(text, text)
-    step = order_in_text // STRIDE
+    step = np.where(order_in_text < EACH, order_in_text, EACH + (order_in_text - EACH) // STRIDE)
     order = np.argsort(step, kind="stable")
     cuts = np.searchsorted(step[order], np.arange(step.max() + 2)) if len(leaf) else np.zeros(1, np.int64)
     node, bit = _NODES + (leaf[:, None] >> _SHIFT), (leaf[:, None] >> (_SHIFT - 1)) & 1
     inputs = np.empty((len(leaf), DEPTH, len(odds) + 1), np.float32)
     for i, (table, context) in enumerate(zip(odds, contexts(leaf, text))):
         inputs[:, :, i] = table[context[:, None] * LEAVES + node]
-    weights = np.full((n, DEPTH, len(odds) + 1), 0.3, np.float32)
+    weights = np.empty((n, DEPTH, len(odds) + 1), np.float32)
+    weights[:] = start
     counts = np.full((n * LEAVES, 2), 0.4, np.float32)
     result = np.zeros(len(leaf))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
@@ -264,6 +264,35 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
         result[rows] = np.log(np.where(hit == 1, p, 1 - p)).sum(1, dtype=np.float64)
         weights[owner[first]] += RATE * np.add.reduceat((hit - p)[:, :, None] * x, first, axis=0)
         np.add.at(counts, (cell, hit), np.float32(1))
+    return result, weights
+
+
+def _learn_weights(text: str, model):
+    """Sums over one partition of training texts of the weights they end with, each text counted by its length."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, odds = model.value
+        total, tokens = np.zeros((DEPTH, len(odds) + 1)), 0
+        for batch in batches:
+            for part in W.slices(batch, text):
+                words = W.split_words(part.column(text), lower=True)
+                leaf, owner, _ = leaves(words, common)
+                size = np.diff(words.first) + 1
+                total += np.tensordot(size, mix_leaves(leaf, owner, len(size), odds, FIRST_WEIGHT)[1].astype(np.float64), 1)
+                tokens += int(size.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel()), pa.array([tokens] * total.size, pa.int64())],
+                                         names=["cell", "total", "tokens"])
+    return learn
+
+
+def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], within: np.ndarray | float = 0,
+               follow: list[tuple[np.ndarray, np.ndarray]] = (), start: np.ndarray | float = FIRST_WEIGHT) -> np.ndarray:
+    """Log probability (natural) of each text under the adaptive mix.
+
+    ``within`` is the log probability of each word within its leaf, ``follow``
+    what :func:`followers` returns; without them texts are sequences of leaves.
+    ``start`` holds the weights that every text begins with.
+    """
+    result, _ = mix_leaves(leaf, text, n, odds, start)
     chance = np.exp(result + within)
     for (seen, share), half in zip(follow, HALF):
         chance += seen / (seen + half) * (share - chance)
@@ -300,7 +329,7 @@ def _score(key: str, text: str, buckets: int, model):
             add = lambda v: np.bincount(owner, weights=v, minlength=n)
             out.append(pa.table({
                 key: part.column(key), "training": part.column("training"), "n_tokens": size, "n_known": add(count > 0).astype(np.int64),
-                "base_score": add(base), "score": mix_scores(leaf, owner, n, m.odds, within, follow) / np.log(10),
+                "base_score": add(base), "score": mix_scores(leaf, owner, n, m.odds, within, follow, m.weights) / np.log(10),
                 "n_bytes": pc.fill_null(pc.binary_length(part.column(text)), 0).cast(pa.int64())}))
         return pa.concat_tables(out)
     return score
@@ -341,7 +370,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     found = decisions.groupBy("cell").agg(F.sum("no"), F.sum("yes")).toPandas().to_numpy(np.int64)
     seen[found[:, 0]] += found[:, 1:]
     odds = np.split(np.log(seen[:, 1] / seen[:, 0]).astype(np.float32), np.cumsum(SIZES)[:-1] * LEAVES)
-    model = spark.sparkContext.broadcast(Model(words, leaf_count, leaf_words, total, distinct, ends, odds))
+    weights = np.full((DEPTH, len(odds) + 1), FIRST_WEIGHT)
+    learned = dealt.where("training").select(text).mapInArrow(
+        _learn_weights(text, spark.sparkContext.broadcast((words, odds))), "cell long, total double, tokens long")
+    for cell, of_all, tokens in learned.groupBy("cell").agg(F.sum("total"), F.sum("tokens")).collect():
+        if tokens:
+            weights.flat[cell] = of_all / tokens
+    model = spark.sparkContext.broadcast(Model(words, leaf_count, leaf_words, total, distinct, ends, odds, weights))
     kind = dict(docs.dtypes)[key]
     runs = dealt.groupBy("block").applyInArrow(_ask_runs(text, buckets), "bucket long, block long, runs binary, counts binary").groupBy(
         "bucket").applyInArrow(_answer_runs, "block long, bucket long, runs binary")

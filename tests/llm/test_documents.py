@@ -235,6 +235,15 @@ def test_phrases_of_the_training_texts_raise_the_score(spark):
     assert got[1000] > got[1001] + 30
 
 
+def test_the_mix_adapts_within_the_first_words():
+    import numpy as np
+    odds = [np.zeros(s * context_mixing.LEAVES, np.float32) for s in context_mixing.SIZES]
+    leaf = np.full(12, 9)
+    score = lambda n: context_mixing.mix_scores(leaf[:n], np.zeros(n, np.int64), 1, odds)[0]
+    # The twelfth repeat of a leaf is expected more than the first.
+    assert score(12) - score(11) > score(1) + 0.5
+
+
 def test_word_chances_add_up_to_one():
     import numpy as np
     # Three known words after contexts seen 10 and 4 times; the leaf of each is certain.
