@@ -10,19 +10,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
-from ledgerline import schemas
 
 # Whole-number text: optional sign, ASCII digits, optional surrounding whitespace.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-# A key's closing quote and an unquoted number after it.
-NUMBER_VALUE = r'(?<!\\)"\s*:\s*-?[0-9][0-9.eE+-]*'
+# Characters that a cast to a number ignores around the digits.
+TRIMMED_BY_CAST = "".join(map(chr, [*range(0x21), 0x7f]))
+# A colon before an unquoted number: cheap to search for, and rare, as the API sends text.
+NUMBER_HINT = r":\s*+[-0-9]"
+# An object key, then the unquoted number that is its value.
+NUMBER_VALUE = r'([{,]\s*+"(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+# Stands before the text of a value that came as a JSON number.
+NUMBER_MARK = "\ue000"
 # A period end written exactly as yyyy-MM-dd.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_whole_number(text: Column) -> Column:
-    """Integer text to bigint; anything else (decimals, exponents, '--', 'None', overflow) is null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    """Integer text to bigint; anything else (decimals, exponents, '--', 'None', overflow) is null.
+
+    The cast alone is right unless control characters surround the digits,
+    which it trims; only such text meets the slower pattern.
+    """
+    return F.when((F.btrim(text, F.lit(TRIMMED_BY_CAST)) == text) | text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def parse_fiscal_date(text: Column) -> Column:
@@ -30,42 +39,33 @@ def parse_fiscal_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def decode_statement_body(body: Column) -> Column:
-    """Parse a statement body once into annualReports, Information, Error Message.
+def read_object(text: Column, schema: str) -> Column:
+    """The JSON object that ``text`` consists of, as a list of one; anything else has another size or is null.
 
-    Unused fields are pruned from the parser by the optimizer, so a query that
-    only needs the message texts never materialises the report maps.
+    The parser ignores what follows the first value and takes single quotes.
+    Read as the only element of a list, with those off, such text fails.
     """
-    return F.from_json(body, schemas.STATEMENT_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN})
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
 
 
-def is_json_object(body: Column, decoded: Column) -> Column:
-    """The body is non-null text holding one JSON object.
-
-    A body the typed parse rejects is checked again as a plain object, so an
-    object whose fields have unexpected types still counts as JSON.
-    """
-    shape = holds_one_object(body)
-    parsed = F.when(decoded[schemas.CORRUPT_COLUMN].isNull(), decoded.isNotNull()).otherwise(
-        F.from_json(body, schemas.OVERVIEW_BODY).isNotNull())
-    return F.coalesce(body.isNotNull() & shape & parsed, F.lit(False))
+def only_element(listed: Column) -> Column:
+    """The object read by :func:`read_object`, null unless it is the only one."""
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
-def holds_one_object(body: Column) -> Column:
-    """The text is exactly one JSON object.
+def with_numbers_marked(text: Column) -> Column:
+    """JSON text whose number values are rewritten as marked text.
 
-    The parser ignores what follows the first value and takes single quotes;
-    read as the only element of a list, with those off, such text fails.
+    Only text counts as a reported value, yet a map of text values cannot tell
+    ``"5"`` from ``5``. The mark keeps a number from being taken for a value
+    while its digits stay readable through :func:`unmarked`.
     """
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<Information:string>>",
-                         {"allowSingleQuotes": "false"})
-    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+    return F.when(text.rlike(NUMBER_HINT), F.regexp_replace(text, NUMBER_VALUE, r'$1"\\ue000$2"')).otherwise(text)
 
 
-def text_values_only(body: Column) -> Column:
-    """The body with JSON numbers replaced by null: only text counts as a reported value."""
-    return F.when(body.rlike(NUMBER_VALUE), F.regexp_replace(body, NUMBER_VALUE, '":null')).otherwise(body)
+def unmarked(value: Column) -> Column:
+    """A report value as it was sent, without the mark of a number."""
+    return F.ltrim(value, F.lit(NUMBER_MARK))
 
 
 def is_throttle_notice(information: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
+from ledgerline import schemas
 from ledgerline.functions import parsing as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
@@ -27,7 +28,7 @@ def effective_statements(payloads: DataFrame, n: int = C.REPORTS_KEPT) -> DataFr
     only the kept reports (not the whole body) are shuffled. One decode
     serves both the facts to load and the per-request report.
     """
-    decoded = Q.decode(Q.statement_rows(payloads))
+    decoded = Q.decode(Q.statement_rows(payloads), for_values=True)
     with_kept = R.with_kept_reports(decoded, "annual", "kept", n, when=F.col("loadable"))
     compact = with_kept.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
                                "loadable", "reason", "outcome", "kept")
@@ -58,13 +59,15 @@ def stored_fact_keys(facts: DataFrame, companies: DataFrame) -> DataFrame:
             .join(dim, "company_id", "inner").select(*FACT_KEY))
 
 
-def first_arrivals(staged: DataFrame) -> DataFrame:
+def first_arrivals(staged: DataFrame, *before: str) -> DataFrame:
     """Per fact key the value of the first response by requested_at, then payload_id.
 
+    Columns named in ``before`` rank ahead of the request time.
+
     A min_by aggregate: partial results combine map-side, so a key repeated
     by many responses of a hot ticker shrinks before the shuffle.
     """
-    order = F.struct("requested_at", "payload_id", "report_pos")
+    order = F.struct(*before, "requested_at", "payload_id", "report_pos")
     won = staged.groupBy(*FACT_KEY).agg(
         F.min_by(F.struct("metric_value", "payload_id", "report_pos", "run_id"), order).alias("w"))
     return won.select(*FACT_KEY, "w.metric_value", "w.payload_id", "w.report_pos", "w.run_id")
@@ -90,10 +93,10 @@ def unstored(arrived: DataFrame, facts: DataFrame, companies: DataFrame) -> Data
 
 def overview_names(payloads: DataFrame) -> DataFrame:
     """Per ticker the name from its earliest effective overview (Name even when null, else ticker)."""
-    o = Q.overview_rows(payloads)
-    doc = F.from_json(F.col("body"), "map<string,string>")
-    is_obj = F.coalesce(doc.isNotNull() & P.holds_one_object(F.col("body")), F.lit(False))
-    has_name = is_obj & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
+    o = Q.overview_rows(payloads).withColumn(
+        "_doc", P.only_element(P.read_object(F.col("body"), schemas.FLAT_OBJECT)))
+    doc = F.col("_doc")
+    has_name = F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     named = o.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
                      F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"))
     eff = Q.effective(named)
@@ -103,18 +106,23 @@ def overview_names(payloads: DataFrame) -> DataFrame:
 
 
 def new_companies(payloads: DataFrame, companies: DataFrame) -> DataFrame:
-    """Get-or-create: rows to append for tickers seen in responses but not registered.
-
-    Ids continue after the largest stored id, in order of each new ticker's
-    earliest request, then ticker. Stored companies are never renamed.
-    """
-    seen = payloads.groupBy("ticker").agg(F.min("requested_at").alias("first_requested_at"))
+    """Rows to append for tickers seen in responses but not registered, named from their overviews."""
+    seen = payloads.groupBy("ticker").agg(F.min("requested_at").alias("first_seen_at"))
     unseen = seen.join(companies.select("ticker"), "ticker", "left_anti")
     named = unseen.join(overview_names(payloads), "ticker", "left").select(
-        "ticker", "first_requested_at",
+        "ticker", "first_seen_at",
         F.when(F.col("has_overview"), F.col("name")).otherwise(F.col("ticker")).alias("name"))
+    return company_rows(named, companies)
+
+
+def company_rows(unseen: DataFrame, companies: DataFrame) -> DataFrame:
+    """Company rows for unregistered tickers (ticker, first_seen_at, name).
+
+    Ids continue after the largest stored id, in order of first sight, then
+    ticker. Stored companies are never renamed.
+    """
     base = F.coalesce(companies.select(F.max("id")).scalar(), F.lit(0))
-    numbered = with_sequence(named, ["first_requested_at", "ticker"], "id", base)
+    numbered = with_sequence(unseen, ["first_seen_at", "ticker"], "id", base)
     return numbered.select("id", "ticker", "name", F.lit(None).cast("timestamp_ntz").alias("last_synced_at"))
 
 

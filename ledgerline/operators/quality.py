@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
+from ledgerline import schemas
 from ledgerline.functions import parsing as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
 
+
 def expected_by_statement(expected: DataFrame) -> DataFrame:
-    """One row per statement type: its expected fields, and the required ones."""
+    """One row per statement type: names of its expected fields, of the required ones and of those holding numbers."""
     fields = expected.dropDuplicates(["metric_name", "statement_type"])
-    grouped = fields.groupBy("statement_type").agg(
-        F.collect_list(F.struct("metric_name", "required", "value_kind")).alias("expected"),
-        F.array_sort(F.collect_list(F.when(F.col("required"), F.col("metric_name")))).alias("required_names"))
-    return grouped
+    name = F.col("metric_name")
+    return fields.groupBy("statement_type").agg(
+        F.collect_list(name).alias("expected_names"),
+        F.collect_list(F.when(F.col("required"), name)).alias("required_names"),
+        F.collect_list(F.when(F.col("value_kind").isin("amount", "count"), name)).alias("number_names"))
 
 
 def report_reasons(own: Column, required_names: Column) -> Column:
@@ -37,45 +40,76 @@ def report_reasons(own: Column, required_names: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(missing, rules)))
 
 
-def judged_reports(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
+def judged_reports(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_KEPT, whole: bool = False) -> DataFrame:
     """Each kept report of each effective loadable response with its quarantine reasons.
 
     Columns: payload_id, run_id, ticker, statement_type, requested_at,
-    report_pos, fiscal_date_ending, values (after the earlier-report rule),
-    reasons, quarantined.
+    report_pos, fiscal_date_ending, values, reasons, report, quarantined.
+    ``values`` leaves out what an earlier report of the same date supplies.
+    With ``whole`` it holds all of the report's own values, so that the caller
+    can let the earlier *clean* report win, and a quarantined report keeps its
+    text as received in ``report`` (null otherwise).
+
+    Reports are judged before the request exchange, so only quarantined ones
+    carry their text through it.
     """
-    decoded = Q.decode(Q.statement_rows(payloads))
-    with_kept = R.with_kept_reports(decoded, "annual", "kept", n, with_own=True, when=F.col("loadable"))
-    compact = with_kept.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at",
-                               "loadable", "kept")
+    decoded = _with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected)
+    kept = R.with_kept_reports(decoded, "annual", "kept", n, with_own=True, when=F.col("loadable"))
+    judged = kept.withColumn("judged", F.transform("kept", lambda r: F.struct(
+        r["report_pos"].cast("int").alias("report_pos"), r["fiscal_date_ending"].alias("fiscal_date_ending"),
+        r["own" if whole else "values"].alias("values"),
+        report_reasons(r["own"], F.col("required_names")).alias("reasons"))))
+    texts = F.lit(None).cast("array<string>")
+    if whole:
+        received = F.get(P.read_object(F.col("body"), schemas.STATEMENT_BODY_TEXT), F.lit(0))["annualReports"]
+        texts = F.when(F.exists("judged", lambda r: F.size(r["reasons"]) > 0), received)
+    compact = judged.withColumn("texts", texts).select(
+        "payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
+        F.transform("judged", lambda r: r.withField("report", F.when(
+            F.size(r["reasons"]) > 0, F.get(F.col("texts"), r["report_pos"])))).alias("judged"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
-    per_report = eff.select("payload_id", "run_id", "ticker", "statement_type", "requested_at",
-                            F.explode("kept").alias("r"))
-    joined = per_report.join(expected_by_statement(expected), "statement_type", "left")
-    reasons = report_reasons(F.col("r.own"), F.col("required_names"))
-    return joined.select(
-        "payload_id", "run_id", "ticker", "statement_type", "requested_at",
-        F.col("r.report_pos").cast("int").alias("report_pos"), F.col("r.fiscal_date_ending").alias("fiscal_date_ending"),
-        F.col("r.values").alias("values"), reasons.alias("reasons")).withColumn(
+    return eff.select("payload_id", "run_id", "ticker", "statement_type", "requested_at", F.inline("judged")).withColumn(
         "quarantined", F.size("reasons") > 0)
 
 
 def judged_facts(judged: DataFrame) -> DataFrame:
-    """One row per staged fact with its supplying report's verdict."""
+    """One row per fact with its supplying report's verdict."""
     return judged.select("payload_id", "run_id", "ticker", "statement_type", "requested_at", "report_pos",
                          "fiscal_date_ending", F.explode("values").alias("metric_name", "metric_value"),
                          "quarantined", "reasons")
 
 
+def judged_records(records: DataFrame, expected: DataFrame) -> DataFrame:
+    """Quarantined reports judged anew, one row per record.
+
+    Adds ``fiscal_date_ending`` (null for a report that is not a JSON object
+    or has no valid date), ``values`` and ``reasons``: 'unreadable' alone for
+    such a report, else as for a landed one. Earlier reasons are replaced.
+    """
+    read = records.drop("reasons").withColumn(
+        "_doc", P.only_element(P.read_object(P.with_numbers_marked(F.col("report")), schemas.FLAT_OBJECT)))
+    parsed = read.withColumn("_fields", P.dedupe_report_keys(F.col("_doc"))).withColumn(
+        "fiscal_date_ending", P.parse_fiscal_date(F.col("_fields")[C.DATE_KEY])).withColumn(
+        "values", R.metric_values(F.col("_fields")))
+    known = parsed.join(expected_by_statement(expected), "statement_type", "left")
+    reasons = F.when(F.col("fiscal_date_ending").isNull(), F.array(F.lit("unreadable"))).otherwise(
+        report_reasons(F.col("values"), F.col("required_names")))
+    return known.select(*records.drop("reasons").columns, "fiscal_date_ending", "values", reasons.alias("reasons"))
+
+
 def _with_expected(decoded: DataFrame, expected: DataFrame) -> DataFrame:
-    """Attach each response's expected fields (one row per statement type)."""
+    """Attach each response's expected field names (one row per statement type)."""
     return decoded.join(expected_by_statement(expected), decoded["function"] == F.col("statement_type"),
                         "left").drop("statement_type")
 
 
-def _expected_or_empty() -> Column:
-    return F.coalesce(F.col("expected"),
-                      F.array().cast("array<struct<metric_name:string,required:boolean,value_kind:string>>"))
+def _names(column: str) -> Column:
+    return F.coalesce(F.col(column), F.array().cast("array<string>"))
+
+
+def unexpected_keys(report: Column) -> Column:
+    """Keys of a report that its statement's expected fields don't include."""
+    return F.array_except(F.map_keys(report), F.concat(_names("expected_names"), F.array(F.lit(C.DATE_KEY))))
 
 
 def schema_violations(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
@@ -85,30 +119,20 @@ def schema_violations(payloads: DataFrame, expected: DataFrame, n: int = C.REPOR
     request exchange, so only the violations found (not the reports) are
     shuffled.
     """
-    decoded = _with_expected(Q.decode(Q.statement_rows(payloads)), expected)
-    exp = _expected_or_empty()
+    decoded = R.with_numbered(_with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected))
 
     def tag(names: Column, kind: str) -> Column:
         return F.transform(names, lambda m: F.struct(m.alias("metric_name"), F.lit(kind).alias("kind")))
 
     def found(report: Column) -> Column:
-        missing = F.transform(F.filter(exp, lambda e: ~F.map_contains_key(report, e["metric_name"])),
-                              lambda e: e["metric_name"])
-        unexpected = F.filter(F.map_keys(report), lambda k: (k != F.lit(C.DATE_KEY)) & ~F.exists(
-            exp, lambda e: e["metric_name"] == k))
-
-        def non_numeric_value(e):
-            v = report[e["metric_name"]]
-            return (e["value_kind"].isin("amount", "count") & F.map_contains_key(report, e["metric_name"])
-                    & v.isNotNull() & (v != F.lit("None")) & P.parse_whole_number(v).isNull())
-
-        non_numeric = F.transform(F.filter(exp, non_numeric_value), lambda e: e["metric_name"])
-        return F.concat(tag(missing, "missing"), tag(unexpected, "unexpected"), tag(non_numeric, "non_numeric"))
+        non_numeric = F.filter(_names("number_names"), lambda m: report[m].isNotNull() & (
+            report[m] != F.lit("None")) & P.parse_whole_number(report[m]).isNull())
+        return F.concat(tag(F.array_except(_names("expected_names"), F.map_keys(report)), "missing"),
+                        tag(unexpected_keys(report), "unexpected"), tag(non_numeric, "non_numeric"))
 
-    judged = F.transform(R.latest_reports(F.col("annual"), n), lambda x: F.struct(
+    judged = F.transform(R.latest_of_numbered(F.col("numbered"), n), lambda x: F.struct(
         x["report_pos"].cast("int").alias("report_pos"), found(x["report"]).alias("found")))
-    compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "loadable",
-                             F.when(F.col("loadable"), judged).alias("judged"))
+    compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "loadable", judged.alias("judged"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
     per_report = eff.select("payload_id", "ticker", "statement_type", F.explode("judged").alias("r"))
     return per_report.select("payload_id", F.col("r.report_pos").alias("report_pos"), "ticker", "statement_type",
@@ -123,11 +147,8 @@ def name_drift(payloads: DataFrame, expected: DataFrame) -> DataFrame:
     fields before the request exchange; only they are shuffled.
     """
     decoded = _with_expected(Q.decode(Q.statement_rows(payloads)), expected)
-    exp = _expected_or_empty()
-    unknown = F.transform(R.numbered_reports(F.col("annual")), lambda x: F.filter(
-        F.map_keys(x["report"]), lambda k: (k != F.lit(C.DATE_KEY)) & ~F.exists(exp, lambda e: e["metric_name"] == k)))
     compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-                             F.when(F.col("loadable"), unknown).alias("unknown"))
+                             F.transform("annual", unexpected_keys).alias("unknown"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
     per_key = (eff.select("ticker", "statement_type", "requested_at", F.explode("unknown").alias("k"))
                .select("ticker", "statement_type", "requested_at", F.explode("k").alias("metric_name")))

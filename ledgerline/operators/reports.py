@@ -21,9 +21,13 @@ def numbered_reports(annual: Column) -> Column:
         i.alias("report_pos"), P.dedupe_report_keys(r).alias("report")))
 
 
-def dated_reports(annual: Column) -> Column:
+def with_numbered(decoded: DataFrame) -> DataFrame:
+    """Add ``numbered``: the numbered reports of each loadable response, worked out once per row."""
+    return decoded.withColumn("numbered", F.when(F.col("loadable"), numbered_reports(F.col("annual"))))
+
+
+def dated_reports(numbered: Column) -> Column:
     """Numbered reports whose period end is a valid yyyy-MM-dd date, with that date."""
-    numbered = numbered_reports(annual)
     with_date = F.transform(numbered, lambda x: F.struct(
         x["report_pos"].alias("report_pos"),
         P.parse_fiscal_date(x["report"][C.DATE_KEY]).alias("fiscal_date_ending"),
@@ -31,24 +35,24 @@ def dated_reports(annual: Column) -> Column:
     return F.filter(with_date, lambda x: x["fiscal_date_ending"].isNotNull())
 
 
-def latest_reports(annual: Column, n: int = C.REPORTS_KEPT) -> Column:
-    """The n latest dated reports, ties by list position; each keeps its slot whatever its values.
+def latest_dates(numbered: Column, n: int = C.REPORTS_KEPT) -> Column:
+    """Where the n latest dated reports stand, ties by list position; each keeps its slot whatever its values.
 
-    array<struct<report_pos, fiscal_date_ending, rank, report>>, rank from 1.
+    array<struct<report_pos, fiscal_date_ending, rank>>, rank from 1.
     """
-    return latest_of_numbered(numbered_reports(annual), n)
-
-
-def latest_of_numbered(numbered: Column, n: int = C.REPORTS_KEPT) -> Column:
-    """:func:`latest_reports` over already numbered reports."""
     keys = F.transform(numbered, lambda x: F.struct(
         x["report_pos"].alias("pos"), P.parse_fiscal_date(x["report"][C.DATE_KEY]).alias("d")))
     order = F.sort_array(F.transform(F.filter(keys, lambda k: k["d"].isNotNull()), lambda k: F.struct(
         (-F.unix_date(k["d"])).alias("k"), k["pos"].alias("pos"), k["d"].alias("d"))))
-    top = F.slice(order, 1, n)
-    return F.transform(top, lambda x, i: F.struct(
-        x["pos"].alias("report_pos"), x["d"].alias("fiscal_date_ending"), (i + 1).alias("rank"),
-        F.element_at(numbered, x["pos"] + 1)["report"].alias("report")))
+    return F.transform(F.slice(order, 1, n), lambda x, i: F.struct(
+        x["pos"].alias("report_pos"), x["d"].alias("fiscal_date_ending"), (i + 1).alias("rank")))
+
+
+def latest_of_numbered(numbered: Column, n: int = C.REPORTS_KEPT) -> Column:
+    """:func:`latest_dates` with the reports; ``numbered`` should be a plain column, as it is read per report."""
+    return F.transform(latest_dates(numbered, n), lambda x: F.struct(
+        x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
+        x["rank"].alias("rank"), F.element_at(numbered, x["report_pos"] + 1)["report"].alias("report")))
 
 
 def metric_values(report: Column) -> Column:
@@ -123,7 +127,8 @@ def reject_list(body: Column, is_json: Column, loadable: Column, annual: Column)
         text = x["report"][C.DATE_KEY]
         reason = (F.when(~has_key, F.lit("missing_date")).when(text.isNull(), F.lit("null_date"))
                   .when(P.parse_fiscal_date(text).isNull(), F.lit("invalid_date")))
-        return F.struct(x["report_pos"].cast("int").alias("report_pos"), reason.alias("reason"), text.alias("date_text"))
+        return F.struct(x["report_pos"].cast("int").alias("report_pos"), reason.alias("reason"),
+                        P.unmarked(text).alias("date_text"))
 
     bad_reports = F.filter(F.transform(numbered_reports(annual), judged), lambda r: r["reason"].isNotNull())
     return (F.when(body.isNotNull() & ~is_json, not_json)

@@ -32,31 +32,31 @@ def overview_rows(payloads: DataFrame) -> DataFrame:
     return payloads.filter(F.col("function") == C.OVERVIEW)
 
 
-def decode(payloads: DataFrame) -> DataFrame:
+def decode(payloads: DataFrame, for_values: bool = False) -> DataFrame:
     """Add the decoded statement document and the flags every later step uses.
 
+    Steps that use the reports' values need ``for_values``, which keeps JSON
+    numbers apart from text; searching the bodies for numbers costs more than
+    parsing them, so other steps leave it out.
+
     Columns added: is_json, information, error_message, annual (the
     annualReports list, null unless the body is a JSON object holding one),
     loadable, reason, outcome, report_count.
     """
-    with_doc = payloads.withColumn("_doc", P.decode_statement_body(F.col("body")))
-    is_json = P.is_json_object(F.col("body"), F.col("_doc"))
-    # Rows the typed parse rejects (rare) are read leniently: list elements as
-    # text, each then parsed as an object (null for a non-object element).
-    lenient = F.from_json(F.col("body"), schemas.STATEMENT_BODY_TEXT)
-    # Bodies with JSON numbers (rare as well) are parsed again without them.
-    text_only = P.text_values_only(F.col("body"))
-    reports = F.when(F.col("body").rlike(P.NUMBER_VALUE), P.decode_statement_body(text_only)["annualReports"]).otherwise(
-        F.col("_doc.annualReports"))
-    lenient_reports = F.from_json(text_only, schemas.STATEMENT_BODY_TEXT)["annualReports"]
-    typed = F.col("_doc")[schemas.CORRUPT_COLUMN].isNull()
-    info = F.when(is_json, F.when(typed, F.col("_doc.Information")).otherwise(lenient["Information"]))
-    err = F.when(is_json, F.when(typed, F.col("_doc").getField("Error Message"))
-                 .otherwise(lenient["Error Message"]))
-    annual = F.when(is_json, F.when(typed, reports).otherwise(
-        F.transform(lenient_reports, lambda e: F.from_json(e, schemas.OVERVIEW_BODY))))
-    out = with_doc.select(*payloads.columns, is_json.alias("is_json"), info.alias("information"),
-                          err.alias("error_message"), annual.alias("annual"))
+    body = F.col("body")
+    if for_values:
+        body = F.when(body.contains("annualReports"), P.with_numbers_marked(body)).otherwise(body)
+    listed = payloads.withColumn("_list", P.read_object(body, schemas.STATEMENT_BODY))
+    with_doc = listed.withColumn("_doc", P.only_element(F.col("_list")))
+    doc = F.col("_doc")
+    # A report list that the typed parse rejects holds something else than
+    # objects: read again as text, each element becomes a report or null.
+    texts = F.get(P.read_object(body, schemas.STATEMENT_BODY_TEXT), F.lit(0))["annualReports"]
+    reports = F.transform(texts, lambda e: F.from_json(e, schemas.FLAT_OBJECT))
+    annual = F.when(doc.isNotNull(), F.coalesce(doc["annualReports"], reports))
+    out = with_doc.select(*payloads.columns, doc.isNotNull().alias("is_json"),
+                          P.unmarked(doc["Information"]).alias("information"),
+                          P.unmarked(doc.getField("Error Message")).alias("error_message"), annual.alias("annual"))
     loadable = F.col("annual").isNotNull()
     reason = (F.when(loadable, F.lit(None).cast("string"))
               .when(F.col("information").isNotNull(), F.col("information"))
@@ -144,8 +144,9 @@ def scan_statements(payloads: DataFrame) -> DataFrame:
 def scan_overviews(payloads: DataFrame) -> DataFrame:
     """Decoded overview responses and the name a new company would get."""
     o = overview_rows(payloads)
-    doc = F.from_json(F.col("body"), "map<string,string>")
-    is_json = F.coalesce(doc.isNotNull() & P.holds_one_object(F.col("body")), F.lit(False))
+    o = o.withColumn("_doc", P.only_element(P.read_object(F.col("body"), schemas.FLAT_OBJECT)))
+    doc = F.col("_doc")
+    is_json = doc.isNotNull()
     has_name = is_json & F.coalesce(F.map_contains_key(doc, "Name"), F.lit(False))
     out = o.select("payload_id", "ticker", is_json.alias("is_json"), has_name.alias("has_name"),
                    F.when(has_name, doc["Name"]).otherwise(F.col("ticker")).alias("name"),

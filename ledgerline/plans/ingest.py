@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
+from ledgerline.functions import parsing as P
 from ledgerline.operators import loading as L
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
@@ -51,18 +52,18 @@ def classify_payloads(spark: SparkSession, store_dir: str) -> DataFrame:
     return Q.classify(_payloads(spark, store_dir))
 
 
-def _effective_compact(payloads: DataFrame, **derived) -> DataFrame:
+def _effective_compact(payloads: DataFrame, for_values: bool = False, **derived) -> DataFrame:
     """Decode statement responses, derive compact per-row columns, keep the effective loadable ones."""
-    decoded = Q.decode(Q.statement_rows(payloads))
+    decoded = R.with_numbered(Q.decode(Q.statement_rows(payloads), for_values))
     compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-                             *[F.when(F.col("loadable"), col).alias(name) for name, col in derived.items()])
+                             *[col.alias(name) for name, col in derived.items()])
     return Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
 
 
 def explode_reports(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per annual report of each effective loadable response, with position and raw date."""
-    per_report = F.transform(R.numbered_reports(F.col("annual")), lambda x: F.struct(
-        x["report_pos"].cast("int").alias("report_pos"), x["report"][C.DATE_KEY].alias("date_text"),
+    per_report = F.transform(F.col("numbered"), lambda x: F.struct(
+        x["report_pos"].cast("int").alias("report_pos"), P.unmarked(x["report"][C.DATE_KEY]).alias("date_text"),
         F.size(F.map_keys(x["report"])).cast("int").alias("key_count")))
     eff = _effective_compact(_payloads(spark, store_dir), reports=per_report)
     return eff.select("payload_id", "ticker", "statement_type", F.explode("reports").alias("r")).select(
@@ -71,7 +72,7 @@ def explode_reports(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def latest_reports(spark: SparkSession, store_dir: str, n: int = C.REPORTS_KEPT) -> DataFrame:
     """The n latest validly dated reports of each effective loadable response, ranked from 1."""
-    top = F.transform(R.latest_reports(F.col("annual"), n), lambda x: F.struct(
+    top = F.transform(R.latest_dates(F.col("numbered"), n), lambda x: F.struct(
         x["report_pos"].cast("int").alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
         x["rank"].cast("int").alias("rank")))
     eff = _effective_compact(_payloads(spark, store_dir), top=top)
@@ -81,10 +82,10 @@ def latest_reports(spark: SparkSession, store_dir: str, n: int = C.REPORTS_KEPT)
 
 def report_metric_values(spark: SparkSession, store_dir: str) -> DataFrame:
     """Whole-number metric values of every dated report (no top-n cut), as the loader parses them."""
-    dated = F.transform(R.dated_reports(F.col("annual")), lambda x: F.struct(
+    dated = F.transform(R.dated_reports(F.col("numbered")), lambda x: F.struct(
         x["report_pos"].cast("int").alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
         R.metric_values(x["report"]).alias("values")))
-    eff = _effective_compact(_payloads(spark, store_dir), dated=dated)
+    eff = _effective_compact(_payloads(spark, store_dir), for_values=True, dated=dated)
     per_report = eff.select("payload_id", F.explode("dated").alias("r"))
     return per_report.select("payload_id", "r.report_pos", "r.fiscal_date_ending",
                              F.explode("r.values").alias("metric_name", "metric_value"))
@@ -168,7 +169,11 @@ def store_new_facts(store: S.Store, new: DataFrame) -> int:
 def register(spark: SparkSession, store: S.Store, payloads: DataFrame) -> DataFrame:
     """Append companies for unseen tickers; returns the registered rows."""
     checkpoint_root(spark)
-    created = L.new_companies(payloads, store.companies()).checkpoint(eager=True)
+    return store_new_companies(store, L.new_companies(payloads, store.companies()))
+
+
+def store_new_companies(store: S.Store, rows: DataFrame) -> DataFrame:
+    created = rows.checkpoint(eager=True)
     if not created.isEmpty():
         S.append_companies(store, created)
     return created
@@ -258,7 +263,7 @@ def restated_values(spark: SparkSession, store_dir: str) -> DataFrame:
 def unloaded_periods(spark: SparkSession, store_dir: str, n: int = C.REPORTS_KEPT) -> DataFrame:
     """Statement periods the API offers that the store lacks; whether the latest-n rule can load them."""
     store = S.Store(spark, store_dir)
-    keys = F.transform(R.dated_reports(F.col("annual")), lambda x: F.struct(
+    keys = F.transform(R.dated_reports(F.col("numbered")), lambda x: F.struct(
         (-F.unix_date(x["fiscal_date_ending"])).alias("k"), x["report_pos"].alias("pos"),
         x["fiscal_date_ending"].alias("d")))
     ranked = F.transform(F.sort_array(keys), lambda x, i: F.struct(

@@ -46,12 +46,41 @@ EXPECTED_METRICS = T.StructType([
     T.StructField("value_kind", T.StringType()),
 ])
 
+# Annual reports set aside by validation, one JSON text each. The last three
+# columns are null in records of older validations, which kept less.
+QUARANTINED = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("statement_type", T.StringType()),
+    T.StructField("quarantined_at", T.TimestampNTZType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())),
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("report_pos", T.IntegerType()),
+])
+
+# Records that left the quarantine after passing a later validation.
+RELEASED = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("released_at", T.TimestampNTZType()),
+])
+
+# Successful syncs, one row per company and run; the latest one counts.
+SYNCS = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("synced_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "payloads": PAYLOADS,
     "companies": COMPANIES,
     "financial_statements": FACTS,
     "watchlist": WATCHLIST,
     "expected_metrics": EXPECTED_METRICS,
+    "quarantined_records": QUARANTINED,
+    "released_records": RELEASED,
+    "company_syncs": SYNCS,
 }
 
 # Long export: one row per fact with company ticker and name.
@@ -75,24 +104,13 @@ KPIS = T.StructType([
 ])
 
 # Body of a statement response. Report values stay text so that the loader
-# decides what counts as a number; a malformed body lands in _corrupt_record.
-CORRUPT_COLUMN = "_corrupt_record"
-STATEMENT_BODY = T.StructType([
-    T.StructField("annualReports", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-    T.StructField("Information", T.StringType()),
-    T.StructField("Error Message", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
+# decides what counts as a number.
+STATEMENT_BODY = "struct<annualReports:array<map<string,string>>,Information:string,`Error Message`:string>"
 
-# Lenient reading of a statement body the typed parse rejects: every list
-# element and message kept as JSON text, so a list holding non-objects is
-# still recognised as a list.
-STATEMENT_BODY_TEXT = T.StructType([
-    T.StructField("annualReports", T.ArrayType(T.StringType())),
-    T.StructField("Information", T.StringType()),
-    T.StructField("Error Message", T.StringType()),
-])
+# The same body with each report kept as its own JSON text: for the rare list
+# that holds other things than objects, and for reports set aside as received.
+STATEMENT_BODY_TEXT = "struct<annualReports:array<string>,Information:string,`Error Message`:string>"
 
-# Body of an overview response: a flat object kept as a map, so an absent
-# key can be told from a null one.
-OVERVIEW_BODY = T.MapType(T.StringType(), T.StringType())
+# A flat object (an overview, or one report) as a map, so an absent key can be
+# told from a null one.
+FLAT_OBJECT = "map<string,string>"

@@ -6,12 +6,17 @@ A store is a folder holding ``companies.parquet`` and
 schema. Facts are written partitioned by statement type, so statement
 filters prune whole folders; companies are small beside them and written
 unpartitioned.
+
+Rows are only ever added. A later sync of a company is a row of
+``company_syncs``, and a quarantined report that passed a later validation is
+a row of ``released_records``; :class:`Store` shows the outcome. So a job that
+stops between two writes can simply run again.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -28,12 +33,19 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     schema instead of failing.
     """
     schema = schemas.TABLES[name]
+    if missing_ok and not table_exists(spark, root, name):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
     except AnalysisException as err:
-        if missing_ok and "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
+        if "PATH_NOT_FOUND" in str(err):
+            return False
         raise
+    return True
 
 
 class Store:
@@ -52,14 +64,34 @@ class Store:
         return read_table(self.spark, self.root, name, missing_ok)
 
     def companies(self) -> DataFrame:
-        return self._with_base("companies")
+        """The company dimension, each company with its latest sync."""
+        companies = self._with_base("companies")
+        if not self._holds("company_syncs"):
+            return companies
+        latest = self._with_base("company_syncs", missing_ok=True).groupBy("ticker").agg(
+            F.max("synced_at").alias("_synced"))
+        return companies.join(latest, "ticker", "left").select("id", "ticker", "name", F.greatest(
+            "last_synced_at", "_synced").alias("last_synced_at"))
 
     def facts(self) -> DataFrame:
         return self._with_base("financial_statements")
 
-    def _with_base(self, name: str) -> DataFrame:
-        own = self.table(name)
-        return read_table(self.spark, self.base, name).unionByName(own) if self.base else own
+    def quarantined(self) -> DataFrame:
+        """Reports in quarantine, without those released since."""
+        released = self._with_base("released_records", missing_ok=True)
+        return self._with_base("quarantined_records", missing_ok=True).join(released, "record_id", "left_anti")
+
+    def last_record_id(self) -> Column:
+        """The largest record id ever used in the quarantine, 0 if none."""
+        records = self._with_base("quarantined_records", missing_ok=True)
+        return F.coalesce(records.select(F.max("record_id")).scalar(), F.lit(0))
+
+    def _with_base(self, name: str, missing_ok: bool = False) -> DataFrame:
+        own = self.table(name, missing_ok)
+        return read_table(self.spark, self.base, name, missing_ok).unionByName(own) if self.base else own
+
+    def _holds(self, name: str) -> bool:
+        return any(root and table_exists(self.spark, root, name) for root in (self.root, self.base))
 
     def payloads(self, partitions: int | None = None) -> DataFrame:
         """Landed responses; ``partitions`` spreads a landing area of few row groups over more tasks."""
@@ -112,6 +144,11 @@ def append_companies(store: Store, rows: DataFrame) -> None:
     _conform(rows, "companies").write.mode("append").parquet(table_path(store.root, "companies"))
 
 
+def append_rows(store: Store, name: str, rows: DataFrame) -> None:
+    """Append to one of the store's logs: quarantined_records, released_records or company_syncs."""
+    _conform(rows, name).write.mode("append").parquet(table_path(store.root, name))
+
+
 def append_facts(store: Store, rows: DataFrame) -> None:
     """Append facts in the table's own layout: files beside statement-type folders would not be read."""
     path = table_path(store.root, "financial_statements")

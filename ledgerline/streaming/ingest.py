@@ -21,7 +21,7 @@ from ledgerline import constants as C
 from ledgerline.operators import loading as L
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
-from ledgerline.plans.ingest import store_new_facts
+from ledgerline.plans.ingest import store_new_companies, store_new_facts
 from ledgerline.sources import store as S
 from ledgerline.sources.landing import read_landing_stream
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def decoded_batch(responses: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
     """Statement responses of a batch, decoded once: load verdict, reason and kept reports."""
-    decoded = Q.decode(Q.statement_rows(responses))
+    decoded = Q.decode(Q.statement_rows(responses), for_values=True)
     with_kept = R.with_kept_reports(decoded, "annual", "kept", n, when=F.col("loadable"))
     return with_kept.select("payload_id", "run_id", "ticker", F.col("function").alias("statement_type"),
                             "landed_at", "loadable", "reason", "kept")
@@ -62,9 +62,7 @@ def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id:
     """
     decoded = decoded_batch(batch, n).persist()
     try:
-        created = L.new_companies(batch, store.companies()).checkpoint(eager=True)
-        if not created.isEmpty():
-            S.append_companies(store, created)
+        store_new_companies(store, L.new_companies(batch, store.companies()))
         first = arrival_facts(decoded)
         store_new_facts(store, L.unstored(first, store.facts(), store.companies()).checkpoint(eager=True))
         (decoded.filter(~F.col("loadable")).select("payload_id", "reason").dropDuplicates(["payload_id"])
@@ -73,17 +71,16 @@ def load_batch(spark: SparkSession, store: S.Store, batch: DataFrame, batch_id:
         decoded.unpersist()
 
 
-def start_ingest_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str,
+def start_ingest_stream(spark: SparkSession, landing_dir: str, store: S.Store, checkpoint_dir: str,
                         out_dir: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, n: int = C.REPORTS_KEPT, base: str | None = None) -> StreamingQuery:
-    """Start loading landed response files as they arrive.
+                        available_now: bool = True, n: int = C.REPORTS_KEPT) -> StreamingQuery:
+    """Start loading landed response files into ``store`` as they arrive.
 
     ``checkpoint_dir`` records progress; starting again with the same folder
-    resumes after the last completed batch. With ``base``, facts and companies
-    of that store count as stored but are read in place.
+    resumes after the last completed batch. Whatever the store reads, its base
+    included, counts as stored.
     """
-    S.ensure_tables(spark, store_root)
-    store = S.Store(spark, store_root, base)
+    S.ensure_tables(spark, store.root)
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(spark, store, df, batch_id, out_dir, n))
     writer = writer.option("checkpointLocation", checkpoint_dir)

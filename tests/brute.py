@@ -178,22 +178,28 @@ def own_values(rep):
     return out
 
 
+def reasons_of(own, fields):
+    """Why a report with these values fails, given its statement's expected fields."""
+    reasons = {f"missing:{m}" for m, e in fields.items() if e["required"] and m not in own}
+    rev, gp = own.get("totalRevenue"), own.get("grossProfit")
+    if rev is not None and rev < 0:
+        reasons.add("negative_revenue")
+    if rev is not None and gp is not None and gp > rev:
+        reasons.add("gross_above_revenue")
+    return sorted(reasons)
+
+
 def judged(store_dir):
-    """[(response, report_pos, date, reasons, staged facts {metric: value})] for kept reports."""
+    """[(response, report_pos, date, reasons, staged facts {metric: value}, own values)] for kept reports."""
     exp = expected(store_dir)
     out = []
     for r in loadable_responses(store_dir):
         facts = staged(r)
         for d, pos, rep in kept_reports(decode(r["body"])):
             own = own_values(rep)
-            reasons = {f"missing:{m}" for m, e in exp.get(r["function"], {}).items() if e["required"] and m not in own}
-            rev, gp = own.get("totalRevenue"), own.get("grossProfit")
-            if rev is not None and rev < 0:
-                reasons.add("negative_revenue")
-            if rev is not None and gp is not None and gp > rev:
-                reasons.add("gross_above_revenue")
+            reasons = reasons_of(own, exp.get(r["function"], {}))
             mine = {k: v for (dd, k), (v, p) in facts.items() if dd == d and p == pos}
-            out.append((r, pos, d, sorted(reasons), mine))
+            out.append((r, pos, d, reasons, mine, own))
     return out
 
 
@@ -229,3 +235,15 @@ def warehouse_tables(store_dir):
             pd.DataFrame(kpis, columns=[*key, "gross_margin_pct", "operating_margin_pct", "net_margin_pct", "current_ratio",
                                         "revenue_yoy_growth_pct"]))
 
+
+
+def judged_records(store_dir):
+    """[(record, date or None, reasons, values)] of the quarantined reports."""
+    exp = expected(store_dir)
+    out = []
+    for r in table(store_dir, "quarantined_records"):
+        rep = decode(r["report"])
+        d = date_of(rep.get("fiscalDateEnding")) if rep is not None else None
+        own = own_values(rep) if d else {}
+        out.append((r, d, reasons_of(own, exp.get(r["statement_type"], {})) if d else ["unreadable"], own))
+    return out

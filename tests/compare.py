@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("payloads", "companies", "financial_statements", "watchlist", "expected_metrics")
+TABLES = ("payloads", "companies", "financial_statements", "watchlist", "expected_metrics", "quarantined_records")
 
 
 def duck(store_dir: str, sql: str) -> pd.DataFrame:

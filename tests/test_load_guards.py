@@ -31,7 +31,8 @@ BODIES = [
 
 def test_only_one_json_object_counts(spark):
     rows = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(BODIES)], "i int, body string")
-    got = {r["i"]: r["ok"] for r in rows.select("i", P.holds_one_object(F.col("body")).alias("ok")).collect()}
+    got = {r["i"]: r["ok"] for r in rows.select(
+        "i", P.only_element(P.read_object(F.col("body"), "map<string,string>")).isNotNull().alias("ok")).collect()}
     assert got == {i: ok for i, (_, ok) in enumerate(BODIES)}
 
 

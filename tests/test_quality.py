@@ -1,3 +1,5 @@
+import json
+
 import pandas as pd
 
 from ledgerline.plans import quality as Qy
@@ -11,12 +13,12 @@ def frame(rows, columns):
 
 def test_quarantine_records(spark, store_dir, tmp_path):
     rows = []
-    for r, pos, d, reasons, facts in B.judged(store_dir):
+    for r, pos, d, reasons, facts, _ in B.judged(store_dir):
         for k, v in facts.items():
             rows.append((r["payload_id"], pos, d, k, v, bool(reasons), reasons))
     got = Qy.quarantine_records(spark, store_dir, str(tmp_path))
     assert_same_rows(got, frame(rows, got.columns), key=["payload_id", "fiscal_date_ending", "metric_name"])
-    kept = spark.read.parquet(f"{tmp_path}/quarantined_records.parquet").count()
+    kept = spark.read.parquet(f"{tmp_path}/quarantined_facts.parquet").count()
     assert kept == sum(1 for row in rows if row[5])
 
 
@@ -24,18 +26,22 @@ def test_validated_ingest(spark, store_dir, tmp_path):
     stored = B.stored_keys(store_dir)
     judged = B.judged(store_dir)
     taken, per_report = set(), {}
-    for r, pos, d, reasons, facts in sorted(judged, key=lambda j: (j[0]["requested_at"], j[0]["payload_id"], j[1])):
+    for r, pos, d, reasons, _, own in sorted(judged, key=lambda j: (j[0]["requested_at"], j[0]["payload_id"], j[1])):
         if reasons:
             continue
-        for k in facts:
+        for k in own:
             key = (r["ticker"], r["function"], d, k)
             if key not in stored and key not in taken:
                 taken.add(key)
                 per_report[(r["payload_id"], pos)] = per_report.get((r["payload_id"], pos), 0) + 1
     rows = [(r["payload_id"], r["ticker"], r["function"], d, pos, bool(reasons), reasons,
-             0 if reasons else per_report.get((r["payload_id"], pos), 0)) for r, pos, d, reasons, _ in judged]
+             0 if reasons else per_report.get((r["payload_id"], pos), 0)) for r, pos, d, reasons, *_ in judged]
     got = Qy.validated_ingest(spark, store_dir, str(tmp_path))
     assert_same_rows(got, frame(rows, got.columns), key=["payload_id", "report_pos"])
+    kept = spark.read.parquet(f"{tmp_path}/store/quarantined_records.parquet").collect()
+    assert len(kept) == sum(1 for j in judged if j[3])
+    texts = {(r["payload_id"], pos): B.decode(r["body"])["annualReports"][pos] for r, pos, *_ in judged}
+    assert all(json.loads(k["report"]) == texts[k["payload_id"], k["report_pos"]] for k in kept)
 
 
 def test_validate_schema(spark, store_dir_with_restatements):
@@ -77,7 +83,7 @@ def test_metric_name_drift(spark, store_dir_with_restatements):
 
 def test_bad_data_alerts(spark, store_dir):
     agg = {}
-    for r, pos, d, reasons, _ in B.judged(store_dir):
+    for r, pos, d, reasons, *_ in B.judged(store_dir):
         for reason in reasons:
             a = agg.setdefault((r["run_id"], reason), [0, set()])
             a[0] += 1

@@ -61,7 +61,7 @@ def test_stream_load_is_first_arrival_whatever_the_batches(spark, tmp_path, per_
     landing = str(tmp_path / "landing")
     land(spark, landing, FILES)
     store = stored_store(spark, str(tmp_path / "store"))
-    stream_ingest.start_ingest_stream(spark, landing, store.root, str(tmp_path / "ck"), str(tmp_path),
+    stream_ingest.start_ingest_stream(spark, landing, store, str(tmp_path / "ck"), str(tmp_path),
                                       max_files_per_trigger=per_trigger).awaitTermination()
     assert facts(stream_ingest.appended_facts(store, 1)) == EXPECTED
     assert store.companies().filter("ticker = 'NEW'").count() == 1
@@ -70,7 +70,7 @@ def test_stream_load_is_first_arrival_whatever_the_batches(spark, tmp_path, per_
 def test_unloadable_response_delivered_again_counts_once(spark, tmp_path):
     landing = str(tmp_path / "landing")
     land(spark, landing, [[payload(1, "AAA", IS, THROTTLE)], [payload(1, "AAA", IS, THROTTLE)]])
-    stream_ingest.start_ingest_stream(spark, landing, str(tmp_path / "store"), str(tmp_path / "ck"), str(tmp_path),
+    stream_ingest.start_ingest_stream(spark, landing, S.ensure_tables(spark, str(tmp_path / "store")), str(tmp_path / "ck"), str(tmp_path),
                                       max_files_per_trigger=1).awaitTermination()
     assert [r["responses"] for r in stream_ingest.unloadable_counts(spark, str(tmp_path)).collect()] == [1]
 
@@ -79,13 +79,13 @@ def test_stream_load_restarts_without_loss_or_duplicates(spark, tmp_path):
     landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
     store = stored_store(spark, str(tmp_path / "store"))
     land(spark, landing, FILES[:2])
-    stream_ingest.start_ingest_stream(spark, landing, store.root, ck, str(tmp_path),
+    stream_ingest.start_ingest_stream(spark, landing, store, ck, str(tmp_path),
                                       max_files_per_trigger=1).awaitTermination()
     land(spark, landing, FILES[2:])
-    stream_ingest.start_ingest_stream(spark, landing, store.root, ck, str(tmp_path),
+    stream_ingest.start_ingest_stream(spark, landing, store, ck, str(tmp_path),
                                       max_files_per_trigger=1).awaitTermination()
     # A third start with nothing new changes nothing.
-    stream_ingest.start_ingest_stream(spark, landing, store.root, ck, str(tmp_path)).awaitTermination()
+    stream_ingest.start_ingest_stream(spark, landing, store, ck, str(tmp_path)).awaitTermination()
     assert facts(stream_ingest.appended_facts(store, 1)) == EXPECTED
     reasons = {r["reason"]: r["responses"] for r in
                stream_ingest.unloadable_counts(spark, str(tmp_path)).collect()}
