@@ -17,8 +17,12 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 TRIMMED_BY_CAST = "".join(map(chr, [*range(0x21), 0x7f]))
 # A colon before an unquoted number: cheap to search for, and rare, as the API sends text.
 NUMBER_HINT = r":\s*+[-0-9]"
+# A JSON text in its quotes.
+JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# An object that holds no other, as reports are.
+PLAIN_OBJECT = rf'\{{[^{{}}"]*+(?:{JSON_TEXT}[^{{}}"]*+)*+\}}'
 # An object key, then the unquoted number that is its value.
-NUMBER_VALUE = r'([{,]\s*+"(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+NUMBER_VALUE = rf'([{{,]\s*+{JSON_TEXT}\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
 # Stands before the text of a value that came as a JSON number.
 NUMBER_MARK = "\ue000"
 # A period end written exactly as yyyy-MM-dd.
@@ -53,6 +57,20 @@ def only_element(listed: Column) -> Column:
     return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
+def reports_as_received(body: Column) -> Column:
+    """The texts of the annualReports elements, spaces and all, as far as they are plain objects."""
+    return F.regexp_extract_all(F.regexp_extract(body, r'(?s)"annualReports"\s*:(.*)', 1), F.lit(PLAIN_OBJECT), F.lit(0))
+
+
+def same_json(received: Column, parsed: Column) -> Column:
+    """``received`` if it is the JSON value that the parser gives as ``parsed``, else ``parsed``.
+
+    The parser returns a nested value without its spaces.
+    """
+    again = F.from_json(F.concat(F.lit("["), received, F.lit("]")), "array<string>")
+    return F.when(F.get(again, F.lit(0)) == parsed, received).otherwise(parsed)
+
+
 def with_numbers_marked(text: Column) -> Column:
     """JSON text whose number values are rewritten as marked text.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import constants as C
@@ -46,6 +46,49 @@ def run_summary(payloads: DataFrame) -> DataFrame:
         F.col("late_rows").cast("bigint").alias("late_rows"))
 
 
+def missed_heartbeats(payloads: DataFrame) -> DataFrame:
+    """Unbroken stretches of days on which no successful run started, over the whole calendar.
+
+    Reduced to days with a run first. Between two days with a success lies at
+    most one stretch, and so does one before the first and after the last, so
+    days without any row need not be made up. From there on the rows are
+    calendar days, few at any volume.
+    """
+    starts = payloads.groupBy("run_id").agg(F.to_date(F.min("requested_at")).alias("day"))
+    loaded = Q.effective(Q.decode(Q.statement_rows(payloads)).select(*Q.REQUEST_KEYS, "payload_id", "attempt", "loadable"))
+    successes = loaded.groupBy("run_id").agg(F.max("loadable").alias("succeeded"))
+    days = starts.join(successes, "run_id", "left").groupBy("day").agg(
+        F.coalesce(F.max("succeeded"), F.lit(False)).alias("good"), F.count(F.lit(1)).alias("runs"))
+    calendar = Window.orderBy("day")
+    # A stretch begins after a good day, and all days up to the next good one belong to it.
+    marked = days.withColumn("stretch", F.sum(F.col("good").cast("int")).over(calendar))
+    stretches = marked.groupBy("stretch").agg(
+        F.max(F.when(F.col("good"), F.col("day"))).alias("good_day"), F.min("day").alias("start"), F.max("day").alias("end"),
+        F.coalesce(F.sum(F.when(~F.col("good"), F.col("runs"))), F.lit(0)).alias("failed_runs"))
+    next_good = F.lead("good_day").over(Window.orderBy("stretch"))
+    spans = stretches.select(
+        F.coalesce(F.date_add("good_day", 1), F.col("start")).alias("first_day"),
+        F.coalesce(F.date_sub(next_good, 1), F.col("end")).alias("last_day"), "failed_runs")
+    return spans.select("first_day", "last_day", (F.date_diff("last_day", "first_day") + 1).alias("days"),
+                        "failed_runs").filter(F.col("days") > 0)
+
+
+def failing_statements(payloads: DataFrame) -> DataFrame:
+    """Company statements whose last request failed: for how long, with which error, and when they last worked."""
+    eff = Q.effective(Q.decode(Q.statement_rows(payloads)).select(
+        *Q.REQUEST_KEYS, "payload_id", "attempt", "requested_at", "loadable", "outcome", "reason"))
+    at = F.struct("requested_at", "payload_id")
+    statement = Window.partitionBy("ticker", "function")
+    since = eff.withColumn("loaded", F.max(F.when(F.col("loadable"), at)).over(statement)).filter(
+        F.col("loaded").isNull() | (at > F.col("loaded")))
+    return since.groupBy("ticker", "function").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("requested_at").alias("failing_since"),
+        F.max_by(F.struct("outcome", "reason"), at).alias("last"),
+        F.max("loaded.requested_at").alias("last_loaded_at")).select(
+        "ticker", "function", "failures", "failing_since", F.col("last.outcome").alias("last_outcome"),
+        F.col("last.reason").alias("last_reason"), "last_loaded_at")
+
+
 def retry_effectiveness(payloads: DataFrame) -> DataFrame:
     """Per statement function: throttled first attempts, retries, recoveries, repeated throttles."""
     decoded = Q.decode(Q.statement_rows(payloads)).select(

@@ -53,20 +53,20 @@ def judged_reports(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_
     Reports are judged before the request exchange, so only quarantined ones
     carry their text through it.
     """
-    decoded = _with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected)
+    decoded = with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected)
     kept = R.with_kept_reports(decoded, "annual", "kept", n, with_own=True, when=F.col("loadable"))
     judged = kept.withColumn("judged", F.transform("kept", lambda r: F.struct(
         r["report_pos"].cast("int").alias("report_pos"), r["fiscal_date_ending"].alias("fiscal_date_ending"),
         r["own" if whole else "values"].alias("values"),
         report_reasons(r["own"], F.col("required_names")).alias("reasons"))))
-    texts = F.lit(None).cast("array<string>")
-    if whole:
-        received = F.get(P.read_object(F.col("body"), schemas.STATEMENT_BODY_TEXT), F.lit(0))["annualReports"]
-        texts = F.when(F.exists("judged", lambda r: F.size(r["reasons"]) > 0), received)
-    compact = judged.withColumn("texts", texts).select(
+    any_bad = F.exists("judged", lambda r: F.size(r["reasons"]) > 0) if whole else F.lit(False)
+    parsed = F.get(P.read_object(F.col("body"), schemas.STATEMENT_BODY_TEXT), F.lit(0))["annualReports"]
+    with_texts = judged.withColumn("parsed", F.when(any_bad, parsed)).withColumn(
+        "received", F.when(any_bad, P.reports_as_received(F.col("body"))))
+    compact = with_texts.select(
         "payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
-        F.transform("judged", lambda r: r.withField("report", F.when(
-            F.size(r["reasons"]) > 0, F.get(F.col("texts"), r["report_pos"])))).alias("judged"))
+        F.transform("judged", lambda r: r.withField("report", F.when(F.size(r["reasons"]) > 0, P.same_json(
+            F.get(F.col("received"), r["report_pos"]), F.get(F.col("parsed"), r["report_pos"]))))).alias("judged"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")
     return eff.select("payload_id", "run_id", "ticker", "statement_type", "requested_at", F.inline("judged")).withColumn(
         "quarantined", F.size("reasons") > 0)
@@ -97,19 +97,20 @@ def judged_records(records: DataFrame, expected: DataFrame) -> DataFrame:
     return known.select(*records.drop("reasons").columns, "fiscal_date_ending", "values", reasons.alias("reasons"))
 
 
-def _with_expected(decoded: DataFrame, expected: DataFrame) -> DataFrame:
+def with_expected(decoded: DataFrame, expected: DataFrame) -> DataFrame:
     """Attach each response's expected field names (one row per statement type)."""
     return decoded.join(expected_by_statement(expected), decoded["function"] == F.col("statement_type"),
                         "left").drop("statement_type")
 
 
-def _names(column: str) -> Column:
+def names(column: str) -> Column:
+    """A list of expected names, empty for a statement type without any."""
     return F.coalesce(F.col(column), F.array().cast("array<string>"))
 
 
 def unexpected_keys(report: Column) -> Column:
     """Keys of a report that its statement's expected fields don't include."""
-    return F.array_except(F.map_keys(report), F.concat(_names("expected_names"), F.array(F.lit(C.DATE_KEY))))
+    return F.array_except(F.map_keys(report), F.concat(names("expected_names"), F.array(F.lit(C.DATE_KEY))))
 
 
 def schema_violations(payloads: DataFrame, expected: DataFrame, n: int = C.REPORTS_KEPT) -> DataFrame:
@@ -119,15 +120,15 @@ def schema_violations(payloads: DataFrame, expected: DataFrame, n: int = C.REPOR
     request exchange, so only the violations found (not the reports) are
     shuffled.
     """
-    decoded = R.with_numbered(_with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected))
+    decoded = R.with_numbered(with_expected(Q.decode(Q.statement_rows(payloads), for_values=True), expected))
 
     def tag(names: Column, kind: str) -> Column:
         return F.transform(names, lambda m: F.struct(m.alias("metric_name"), F.lit(kind).alias("kind")))
 
     def found(report: Column) -> Column:
-        non_numeric = F.filter(_names("number_names"), lambda m: report[m].isNotNull() & (
+        non_numeric = F.filter(names("number_names"), lambda m: report[m].isNotNull() & (
             report[m] != F.lit("None")) & P.parse_whole_number(report[m]).isNull())
-        return F.concat(tag(F.array_except(_names("expected_names"), F.map_keys(report)), "missing"),
+        return F.concat(tag(F.array_except(names("expected_names"), F.map_keys(report)), "missing"),
                         tag(unexpected_keys(report), "unexpected"), tag(non_numeric, "non_numeric"))
 
     judged = F.transform(R.latest_of_numbered(F.col("numbered"), n), lambda x: F.struct(
@@ -146,7 +147,7 @@ def name_drift(payloads: DataFrame, expected: DataFrame) -> DataFrame:
     Unknown keys are picked out of each report against the broadcast expected
     fields before the request exchange; only they are shuffled.
     """
-    decoded = _with_expected(Q.decode(Q.statement_rows(payloads)), expected)
+    decoded = with_expected(Q.decode(Q.statement_rows(payloads)), expected)
     compact = decoded.select("payload_id", "run_id", "ticker", "function", "attempt", "requested_at", "loadable",
                              F.transform("annual", unexpected_keys).alias("unknown"))
     eff = Q.effective(compact).filter(F.col("loadable")).withColumnRenamed("function", "statement_type")

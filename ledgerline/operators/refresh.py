@@ -78,3 +78,62 @@ def sync_cycle(companies: DataFrame, payloads: DataFrame, effective: DataFrame |
     out = everyone.join(per_ticker, "ticker", "left")
     return out.select("ticker", F.coalesce("synced_at", "stored_at").alias("last_synced_at"),
                       F.coalesce("any_success", F.lit(False)).alias("was_synced"))
+
+
+def runs_in_order(payloads: DataFrame) -> DataFrame:
+    """Runs by the time of their first call, then id, numbered from 1 as ``run``."""
+    starts = payloads.groupBy("run_id").agg(F.min("requested_at").alias("run_time"))
+    return with_sequence(starts, ["run_time", "run_id"], "run")
+
+
+def sync_states(companies: DataFrame, seen: DataFrame, synced: DataFrame) -> DataFrame:
+    """From which run to which each company had which last sync.
+
+    ``companies`` (ticker, last_synced_at) are there before the first run,
+    ``seen`` (ticker, run) join at a run if still unknown, ``synced`` (ticker,
+    run, run_time) are stamped by one. Returns (ticker, since, until,
+    last_synced_at); ``until`` is the first run that ends the state, null if
+    none does. A sync never moves back.
+    """
+    before = companies.groupBy("ticker").agg(F.max("last_synced_at").alias("at")).withColumn("run", F.lit(0))
+    events = (before.unionByName(seen.withColumn("at", F.lit(None).cast("timestamp_ntz")))
+              .unionByName(synced.withColumnRenamed("run_time", "at"))
+              .groupBy("ticker", "run").agg(F.max("at").alias("at")))
+    history = Window.partitionBy("ticker").orderBy("run")
+    return events.select("ticker", F.col("run").alias("since"), F.lead("run").over(history).alias("until"),
+                         F.max("at").over(history).alias("last_synced_at"))
+
+
+def _blocks(first: Column, end: Column, levels: int) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... runs that make up runs ``first`` to ``end`` - 1."""
+    def at(level: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
+        lo, hi = F.ceil(first / size), F.floor(end / size)
+        return F.filter(F.array(
+            F.when((lo < hi) & (lo % 2 == 1), F.struct(level.alias("level"), lo.alias("block"))),
+            F.when((lo < hi) & (hi % 2 == 1) & ((lo % 2 == 0) | (hi - 1 > lo)),
+                   F.struct(level.alias("level"), (hi - 1).alias("block")))), lambda b: b.isNotNull())
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at))
+
+
+def stalest_after_each_run(states: DataFrame, runs: DataFrame, n: int = C.DEFAULT_BATCH_SIZE,
+                           levels: int = 40) -> DataFrame:
+    """For every run the n stalest companies as they stand after it: (run, next_batch).
+
+    Pairing each run with every company would grow with both. Instead each
+    state is filed under the few aligned blocks of runs that it spans, a block
+    keeps its n stalest states, and a run looks only into the blocks that
+    contain it: one per level, n states each.
+    """
+    runs_end = runs.select(F.max("run") + 1).scalar()
+    blocks = states.withColumn("until", F.coalesce("until", runs_end)).select(
+        F.struct("last_synced_at", "ticker").alias("state"),
+        F.inline(_blocks(F.greatest("since", F.lit(1)), F.col("until"), levels)))
+    order = Window.partitionBy("level", "block").orderBy("state")
+    stalest_of_block = blocks.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
+    levels_of_run = F.transform(F.sequence(F.lit(0), F.lit(levels)), lambda level: F.struct(
+        level.alias("level"), F.call_function("shiftright", F.col("run"), level).alias("block")))
+    found = runs.select("run", F.inline(levels_of_run)).join(stalest_of_block, ["level", "block"])
+    return found.groupBy("run").agg(F.transform(
+        F.slice(F.sort_array(F.collect_list("state")), 1, n), lambda s: s["ticker"]).alias("next_batch"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline import constants as C
 from ledgerline.functions.formatting import kpi_text, period_label
 from ledgerline.operators.kpis import kpis_long
+from ledgerline.operators.sequence import with_sequence
 
 
 def kpi_matrix_long(kpis: DataFrame) -> DataFrame:
@@ -24,6 +25,37 @@ def kpi_matrix_wide(matrix_long: DataFrame, periods: list[str]) -> DataFrame:
             .agg(F.first("text")))
 
 
+def company_matrices(kpis: DataFrame) -> DataFrame:
+    """The KPI matrix of every company: KPIs as rows, that company's own periods across.
+
+    (ticker, kpi, company_order, kpi_order, periods, texts), where ``periods``
+    and ``texts`` are lists of one length in order of time. Each company is
+    gathered once, with one entry per period, and then laid out per KPI.
+    """
+    cells = F.struct("fiscal_date_ending", "company_name", *[
+        kpi_text(F.lit(k), F.col(k)).alias(k) for k in C.KPI_COLUMNS])
+    per_company = kpis.groupBy("ticker").agg(F.sort_array(F.collect_list(cells)).alias("cells"))
+    placed = with_sequence(per_company, ["ticker"], "company_order")
+    rows = F.array(*[F.struct(F.lit(k).alias("kpi"), F.lit(i).alias("kpi_order"),
+                              F.col(f"cells.{k}").alias("texts")) for i, k in enumerate(C.KPI_COLUMNS, 1)])
+    periods = F.transform("cells.fiscal_date_ending", period_label)
+    laid_out = placed.select("ticker", F.col("company_order").cast("int"), periods.alias("periods"), F.inline(rows))
+    return laid_out.select("ticker", "kpi", "company_order", "kpi_order", "periods", "texts")
+
+
+def matrix_of_company(matrices: DataFrame, ticker: str) -> DataFrame:
+    """One company's matrix with a column per fiscal period, ascending; no column for an unknown ticker.
+
+    Only the list of periods reaches the Spark driver, as column names. Periods
+    that occur under two company names are told apart by their place.
+    """
+    rows = matrices.filter(F.col("ticker") == F.lit(ticker))
+    first = rows.select("periods").first()
+    periods = first["periods"] if first else []
+    labels = [p if periods.count(p) == 1 else f"{p} ({i + 1})" for i, p in enumerate(periods)]
+    return rows.orderBy("kpi_order").select("kpi", *[F.col("texts")[i].alias(p) for i, p in enumerate(labels)])
+
+
 def chart_series(kpis: DataFrame) -> DataFrame:
     """Chart-ready series: one value per company, date and KPI, nulls kept."""
     chart_of = F.create_map(*[F.lit(x) for pair in C.KPI_CHARTS for x in pair])

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerline import constants as C
 from ledgerline.functions import parsing as P
 
+# A number of latest reports that no response reaches.
+EVERY_REPORT = 1_000_000
+
 
 def numbered_reports(annual: Column) -> Column:
     """array<struct<report_pos, report>>: 0-based list position and the report map, last value per key."""

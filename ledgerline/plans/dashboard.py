@@ -68,6 +68,12 @@ def kpi_report(spark: SparkSession, store_dir: str, profile: str = "snapshot") -
     return report.kpi_matrix_long(profile_kpis(store.facts(), store.companies(), profile))
 
 
+def kpi_matrix_wide(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The KPI matrix of every company in wide form; :func:`report.matrix_of_company` delivers one of them."""
+    store = Store(spark, store_dir)
+    return report.company_matrices(snapshot_kpis(store.facts(), store.companies()))
+
+
 def kpi_chart_series(spark: SparkSession, store_dir: str) -> DataFrame:
     """Margins, current ratio and growth as chart series for all companies."""
     store = Store(spark, store_dir)

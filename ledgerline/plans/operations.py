@@ -14,7 +14,7 @@ from ledgerline.operators import monitoring as M
 from ledgerline.operators import pivot, refresh, watchlist
 from ledgerline.plans.dashboard import snapshot_kpis
 from ledgerline.plans.ingest import ingest, open_working_store
-from ledgerline.session import job_folder
+from ledgerline.session import checkpoint_root, job_folder
 from ledgerline.sources import csv as CSV
 from ledgerline.sources import store as S
 
@@ -38,6 +38,30 @@ def payload_outcomes_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     return M.outcomes_daily(S.Store(spark, store_dir).payloads())
 
 
+def failing_statements(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Company statements that currently fail to load, since when and why."""
+    return M.failing_statements(S.Store(spark, store_dir).payloads())
+
+
+def missed_heartbeats(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stretches of days on which no run succeeded; each raises one alert.
+
+    Alerts are rows of ``heartbeat_alerts`` under ``out_dir``, named by the
+    stretch's first day. A stretch that has lasted longer at the next call is
+    not announced again.
+    """
+    stretches = M.missed_heartbeats(S.Store(spark, store_dir).payloads())
+    checkpoint_root(spark)
+    found = stretches.checkpoint(eager=True)
+    path = f"{out_dir or job_folder(spark, 'missed_heartbeats')}/heartbeat_alerts.parquet"
+    found.limit(0).write.mode("append").parquet(path)
+    sent = spark.read.schema(found.schema).parquet(path).select("first_day")
+    alerts = found.join(sent, "first_day", "left_anti").checkpoint(eager=True)
+    alerts.write.mode("append").parquet(path)
+    log.warning("missed heartbeats: %d new stretches without a successful run", alerts.count())
+    return found
+
+
 def api_call_budget(spark: SparkSession, store_dir: str, quota: int = C.DAILY_CALL_QUOTA) -> DataFrame:
     """Calls spent per day against the key's daily quota."""
     return M.call_budget(S.Store(spark, store_dir).payloads(), quota)
