@@ -13,6 +13,7 @@ from ledgerline.llm import (
     context_mixing,
     embedding_links,
     jaccard_join,
+    neighbour_graph,
     page_text,
     piece_sampling,
     quality_model,
@@ -93,3 +94,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model learned outside the held-out fifth."""
     out = context_mixing.score_texts(read_table(spark, folder, "documents"), ~held_out(1))
     return out.withColumnRenamed("training", "held_out").withColumn("held_out", ~F.col("held_out"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
