@@ -141,6 +141,11 @@ def _introduced(size: int, most: int):
     return run
 
 
+def large(side: DataFrame) -> DataFrame:
+    """A join side as large as the index: sorted and merged, so that the Spark driver never gathers it."""
+    return side.hint("merge")
+
+
 def in_blocks(left: DataFrame, right: DataFrame, run, schema: str) -> DataFrame:
     """Bring the rows of each block together; both sides may stem from one table."""
     renamed = right.select(*[F.col(c).alias(c) for c in right.columns])
@@ -158,7 +163,7 @@ def surroundings(lists: DataFrame, blocks: DataFrame, most: int) -> DataFrame:
     chosen = back.withColumn("rank", F.row_number().over(chance)).where(F.col("rank") <= most)
     heard = chosen.groupBy(F.col("to").alias("node")).agg(F.collect_list("from").alias("back"))
     none = F.array().cast("array<long>")
-    return blocks.join(lists, "node", "left").join(heard, "node", "left").select(
+    return blocks.join(large(lists), "node", "left").join(large(heard), "node", "left").select(
         "node", "block", F.array_distinct(F.concat(F.array("node"), F.coalesce("others", none), F.coalesce("back", none))).alias("around"),
         F.when(F.size("scores") == most, F.element_at("scores", -1)).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
 
@@ -184,10 +189,10 @@ def build_graph(vectors: DataFrame, size: int, neighbours: int = NEIGHBOURS, rou
     for _ in range(rounds):
         near = keep(surroundings(lists, blocks, neighbours))
         asked = near.select("block", F.explode("around").alias("node")).distinct()
-        sent = asked.join(codes.join(near.select("node", "worst"), "node"), "node")
+        sent = asked.join(large(codes.join(large(near.select("node", "worst")), "node")), "node")
         met = in_blocks(near.select("block", "around"), sent, _introduced(size, neighbours), LISTS)
         lists = keep(merge_lists(lists.unionByName(met), parts, neighbours))
-    return keep(surroundings(lists, blocks, neighbours).join(codes, "node").select("node", "block", "around", "code"))
+    return keep(surroundings(lists, blocks, neighbours).join(large(codes), "node").select("node", "block", "around", "code"))
 
 
 STATE = "block long, node long, code binary, pool array<long>, scores array<float>, done array<boolean>, next array<long>"
@@ -223,15 +228,15 @@ def _stepped(size: int, pool: int, step: int):
 def search_graph(graph: DataFrame, queries: DataFrame, size: int, pool: int = POOL, step: int = STEP) -> DataFrame:
     """For each node of ``queries`` the best nodes that a greedy walk from it finds: block, node, pool."""
     none = F.array()
-    states = keep(queries.join(graph, "node").select(
+    states = keep(queries.join(large(graph), "node").select(
         F.floor(F.col("block") / QUERY_BLOCKS).alias("block"), "node", "code", none.cast("array<long>").alias("pool"),
         none.cast("array<float>").alias("scores"), none.cast("array<boolean>").alias("done"), F.array("node").alias("next")))
     finished = None
     while not states.isEmpty():
-        chosen = states.select("block", F.explode("next").alias("node")).distinct().join(graph.select("node", "around"), "node")
+        chosen = states.select("block", F.explode("next").alias("node")).distinct().join(large(graph.select("node", "around")), "node")
         chosen = keep(chosen)
         met = chosen.select("block", F.explode("around").alias("node")).distinct()
-        records = met.join(graph.select("node", "code"), "node").join(chosen, ["block", "node"], "left")
+        records = met.join(large(graph.select("node", "code")), "node").join(large(chosen), ["block", "node"], "left")
         moved = keep(in_blocks(states, records, _stepped(size, pool, step), STATE))
         ended = moved.where(F.size("next") == 0).select("block", "node", "pool")
         finished = ended if finished is None else finished.unionByName(ended)
@@ -285,9 +290,9 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 20, key: str
         graph = build_graph(distinct, size)
         pools = keep(search_graph(graph, asked.select("node").distinct(), size).select(
             "block", "node", F.array_distinct(F.concat(F.slice("pool", 1, 3 * k), F.array("node"))).alias("pool")))
-        wanted = pools.select("block", F.explode("pool").alias("node")).distinct().join(distinct, "node").join(ids, "node")
+        wanted = pools.select("block", F.explode("pool").alias("node")).distinct().join(large(distinct), "node").join(large(ids), "node")
         found = found.unionByName(in_blocks(pools, wanted, _exact(size, k), EXACT))
-    lists = asked.join(found, "node").select(F.col("id").alias("query_id"), F.slice(F.filter(
+    lists = asked.join(large(found), "node").select(F.col("id").alias("query_id"), F.slice(F.filter(
         F.arrays_zip("ids", "scores"), lambda n: n["ids"] != F.col("id")), 1, k).alias("near"))
     return lists.select("query_id", F.posexplode("near").alias("rank", "near")).select(
         "query_id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("near.ids").alias(key), F.col("near.scores").alias("score"))
