@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import keep
+from ledgerline.llm.shared import written
 from ledgerline.operators.sequence import with_sequence
 
 #: Neighbours kept per node, and as many that keep it.
 NEIGHBOURS = 32
 #: Rough orders that the first graph is drawn from, vectors compared at once in each, and rounds of NN-descent.
-ORDERS, BLOCK, ROUNDS = 3, 512, 2
+ORDERS, BLOCK, ROUNDS = 2, 512, 1
 #: Best vectors that a search keeps, and those whose neighbours it looks at in one step.
-POOL, STEP = 400, 100
+POOL, STEP = 400, 200
 #: Vectors that directions are drawn from; the index itself holds every vector.
 SAMPLE = 4096
 #: Blocks whose queries are searched together.
@@ -174,25 +174,25 @@ def build_graph(vectors: DataFrame, size: int, neighbours: int = NEIGHBOURS, rou
     sample = _matrix(pa.array([r.vector for r in vectors.orderBy(F.xxhash64("node", F.lit(seed))).limit(SAMPLE).select("vector").collect()]), size)
     planes = max(1, int(np.ceil(np.log2(max(2, total / BLOCK)))) + 1)
     pairs = sample[np.random.default_rng(seed).integers(0, len(sample), (ORDERS, planes, 2))]
-    coded = keep(vectors.mapInArrow(_coded(size, pairs), "node long, code binary, places array<long>"))
+    coded = written(vectors.mapInArrow(_coded(size, pairs), "node long, code binary, places array<long>"))
     lists, blocks = None, None
     for i in range(ORDERS):
         placed = with_sequence(coded.select("node", "code", F.col("places")[i].alias("place")), ["place", "node"], "at", -1)
         placed = placed.withColumn("block", F.floor(F.col("at") / BLOCK))
         if blocks is None:
-            blocks = keep(placed.select("node", "block"))
+            blocks = written(placed.select("node", "block"))
         near = placed.groupBy("block").applyInArrow(_first_lists(size, neighbours), LISTS)
         lists = near if lists is None else lists.unionByName(near)
     parts = max(8, total // 20_000)
-    lists = keep(merge_lists(lists, parts, neighbours))
+    lists = written(merge_lists(lists, parts, neighbours))
     codes = coded.select("node", "code")
     for _ in range(rounds):
-        near = keep(surroundings(lists, blocks, neighbours))
+        near = written(surroundings(lists, blocks, neighbours))
         asked = near.select("block", F.explode("around").alias("node")).distinct()
         sent = asked.join(large(codes.join(large(near.select("node", "worst")), "node")), "node")
         met = in_blocks(near.select("block", "around"), sent, _introduced(size, neighbours), LISTS)
-        lists = keep(merge_lists(lists.unionByName(met), parts, neighbours))
-    return keep(surroundings(lists, blocks, neighbours).join(large(codes), "node").select("node", "block", "around", "code"))
+        lists = written(merge_lists(lists.unionByName(met), parts, neighbours))
+    return written(surroundings(lists, blocks, neighbours).join(large(codes), "node").select("node", "block", "around", "code"))
 
 
 STATE = "block long, node long, code binary, pool array<long>, scores array<float>, done array<boolean>, next array<long>"
@@ -228,16 +228,16 @@ def _stepped(size: int, pool: int, step: int):
 def search_graph(graph: DataFrame, queries: DataFrame, size: int, pool: int = POOL, step: int = STEP) -> DataFrame:
     """For each node of ``queries`` the best nodes that a greedy walk from it finds: block, node, pool."""
     none = F.array()
-    states = keep(queries.join(large(graph), "node").select(
+    states = written(queries.join(large(graph), "node").select(
         F.floor(F.col("block") / QUERY_BLOCKS).alias("block"), "node", "code", none.cast("array<long>").alias("pool"),
         none.cast("array<float>").alias("scores"), none.cast("array<boolean>").alias("done"), F.array("node").alias("next")))
     finished = None
     while not states.isEmpty():
         chosen = states.select("block", F.explode("next").alias("node")).distinct().join(large(graph.select("node", "around")), "node")
-        chosen = keep(chosen)
+        chosen = written(chosen)
         met = chosen.select("block", F.explode("around").alias("node")).distinct()
         records = met.join(large(graph.select("node", "code")), "node").join(large(chosen), ["block", "node"], "left")
-        moved = keep(in_blocks(states, records, _stepped(size, pool, step), STATE))
+        moved = written(in_blocks(states, records, _stepped(size, pool, step), STATE))
         ended = moved.where(F.size("next") == 0).select("block", "node", "pool")
         finished = ended if finished is None else finished.unionByName(ended)
         states = moved.where(F.size("next") > 0)
@@ -273,7 +273,7 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 20, key: str
     rows count once. The search is approximate: see the tests for its recall.
     """
     spark = df.sparkSession
-    held = keep(df.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(
+    held = written(df.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
         .mapInArrow(_doubles, "id long, vector binary").where("vector is not null")
         .select("id", "vector", F.octet_length("vector").alias("bytes"), F.xxhash64("vector").alias("node")))
@@ -282,13 +282,13 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 20, key: str
     rows = held.select("node", "id").distinct()
     ids = rows.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k + 1).groupBy("node").agg(
         F.sort_array(F.collect_list("id")).alias("ids"))
-    asked = keep(rows.join(queries.select(F.col(key).cast("long").alias("id")).distinct(), "id", "left_semi"))
+    asked = written(rows.join(queries.select(F.col(key).cast("long").alias("id")).distinct(), "id", "left_semi"))
     found = spark.createDataFrame([], EXACT)
     for (bytes_,) in held.select("bytes").distinct().collect():
         size = bytes_ // 8
-        distinct = keep(held.where(F.col("bytes") == bytes_).groupBy("node").agg(F.first("vector").alias("vector")))
+        distinct = written(held.where(F.col("bytes") == bytes_).groupBy("node").agg(F.first("vector").alias("vector")))
         graph = build_graph(distinct, size)
-        pools = keep(search_graph(graph, asked.select("node").distinct(), size).select(
+        pools = written(search_graph(graph, asked.select("node").distinct(), size).select(
             "block", "node", F.array_distinct(F.concat(F.slice("pool", 1, 3 * k), F.array("node"))).alias("pool")))
         wanted = pools.select("block", F.explode("pool").alias("node")).distinct().join(large(distinct), "node").join(large(ids), "node")
         found = found.unionByName(in_blocks(pools, wanted, _exact(size, k), EXACT))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import checkpoint_root, job_folder
 
 #: Bytes of text in one block of documents, the unit that one task holds in memory.
 BLOCK_BYTES = 8 << 20
@@ -17,6 +17,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`keep`, as a Parquet table: computed by one job, where a checkpoint takes two. Row order is lost."""
+    folder = job_folder(df.sparkSession, "written")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def text_size(docs: DataFrame, text: str) -> int:
     """Bytes of all texts, to size blocks and buckets."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
