@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import keep, small_side
+from ledgerline.llm.shared import small_side, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 4096
@@ -83,14 +83,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     Returns one row per row of ``docs``: the key, ``source``, ``size`` (words),
     ``source_size``, ``target``, ``copies`` and, in a struct ``document``, the
     ``columns`` asked for. Null texts have size 0; null is a source of its own;
-    a null key hashes like any other value, and rows that repeat a key are
-    taken or left together. Other columns are ignored.
+    rows without a key are told apart by their texts, and rows that repeat key
+    and text are taken or left together. Other columns are ignored.
     """
-    measured = [word_count(text).alias("size"), F.xxhash64(F.col(key).cast("string")).alias("hash")]
-    rows = keep(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), *measured))
+    measured = [word_count(text).alias("size"), F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("hash")]
+    rows = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), *measured))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     # One row per source holds all that decides its documents: targets, and budget and threshold of every pass.
-    rules = keep(source_targets(rows, list(weights), most).withColumn("whole", whole)
+    rules = written(source_targets(rows, list(weights), most).withColumn("whole", whole)
                  .withColumn("budget0", F.col("target") - F.col("whole") * F.col("source_size")))
     side = small_side(rules)
 
@@ -115,10 +115,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         coarse, fine = hashes(turn)
         fits = (F.col("size") <= F.col(f"budget{turn}")) & ~taken(turn)
         first = budget_end(beside(rows, rules).where(fits).withColumn("budget", F.col(f"budget{turn}")), coarse, buckets)
-        rules = keep(beside(rules, first.select("source", F.col("bucket").alias(f"coarse{turn}"), F.col("budget").alias("rest"))))
+        rules = written(beside(rules, first.select("source", F.col("bucket").alias(f"coarse{turn}"), F.col("budget").alias("rest"))))
         inside = beside(rows, rules).where(fits & (coarse == F.col(f"coarse{turn}"))).withColumn("budget", F.col("rest"))
         second = budget_end(inside, fine, buckets)
-        rules = keep(beside(rules, second.select("source", F.col("bucket").alias(f"fine{turn}"), "budget"))
+        rules = written(beside(rules, second.select("source", F.col("bucket").alias(f"fine{turn}"), "budget"))
                      .withColumn(f"budget{turn + 1}", F.coalesce("budget", "rest")).drop("budget", "rest"))
     out, document = rows, []
     if columns is not None:
@@ -126,4 +126,4 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         out, document = docs.select(F.struct(*columns).alias("document"), F.col(key).alias("key"), F.col(source).alias("source"), *measured), ["document"]
     return beside(out, rules).select(
         F.col("key").alias(key), "source", "size", "source_size", "target",
-        (F.col("whole") + taken(passes).cast("int")).cast("int").alias("copies"), *document)
+        (F.col("whole") + (taken(passes) & (F.col("size") > 0)).cast("int")).cast("int").alias("copies"), *document)

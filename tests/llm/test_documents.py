@@ -200,6 +200,16 @@ def test_mixture_reaches_its_targets(spark, docs, empty):
     assert all(abs(r.taken - r.target) <= 50 for r in rows.values())
 
 
+def test_mixture_without_ids_and_with_empty_texts(spark):
+    rows = [(None, f"{i} b c", "big" if i % 4 else "small") for i in range(800)] + [(i, "", "small") for i in range(20)]
+    got = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in got:
+        taken[r.source, r.target] += r.size * r.copies
+    assert all(abs(n - target) <= 3 for (_, target), n in taken.items())
+    assert max(r.copies for r in got) <= 3
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5, 33, 1000])
 def test_shards_are_even_gapless_and_repeatable(spark, n):
     df = spark.range(n).withColumnRenamed("id", "doc_id")
