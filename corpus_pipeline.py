@@ -20,9 +20,11 @@ from ledgerline.llm.shared import read_table
 from ledgerline.session import build_session, job_folder
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Documents with a key that also tells rows without an id, or with a repeated one, apart by their text."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it new to the table."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,19 +35,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 over five-word shingles."""
-    keyed = with_row_key(docs)
-    groups = jaccard_join.similar_components(keyed, key="_row", k=5, percent=80)
-    chosen = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
-    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    # The text tells rows without an id, or with a repeated one, apart.
+    row = unused_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.similar_components(keyed.select(row, "text"), key=row, k=5, percent=80)
+    chosen = groups.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return keyed.join(chosen, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that occur elsewhere; documents of which nothing is left go."""
-    others = [c for c in docs.columns if c != "text"]
-    cut = substring_dedup.remove_repeated_passages(docs, length=50, columns=[*others, "text"], spacing=True)
+    # All other columns travel as one, so that their names cannot clash with those of the result.
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    cut = substring_dedup.remove_repeated_passages(packed, length=50, columns=["document", "text"], spacing=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    left = cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-    return left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns)
+    left = cut.where("n_removed = 0 or n_removed < n_words").select("document.*", text.alias("text"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
+    return left.select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
