@@ -7,13 +7,14 @@ within a class, words share the probability by their counts in the training
 texts. Four predictors estimate each decision: three from tables of the
 training texts, hashed by no, one and two preceding leaves, and one from the
 text so far. Their log odds are mixed with weights gated by the depth of the
-decision. A text starts with the weights that the training texts arrived at;
-from its first word on they follow the errors made, so the mix adapts to it.
+decision. A text starts with the weights that fit the training texts best;
+every token then moves them by the errors made, so the mix adapts to the text.
 
 Two more predictors know every word: how often the training texts go on with
-it after the preceding word, and after the preceding two. The more often they
-hold those words, the more of the probability these predictors decide. The
-score is the log probability of the whole text.
+it after the preceding word, and after the preceding two. A gate shares the
+probability among them and the decisions. It opens for a predictor with the
+occurrences of the preceding words, and moves after every token towards those
+that did better. The score is the log probability of the whole text.
 
 Counts of words and of runs of two and three cover all training texts. They
 are summed in hash buckets, which blocks of documents ask for the counts of
@@ -32,23 +33,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
-from ledgerline.llm.shared import block_count, keep, text_size
+from ledgerline.llm.shared import block_count, text_size, written
 
 DEPTH = 6
 LEAVES = 1 << DEPTH
 COMMON = 39
 CLASSES = LEAVES - 1 - COMMON
-#: Weights and counts of a text are brought up to date after each of its first tokens, later after every few.
-EACH = 64
-STRIDE = 16
 RATE = 0.02
+GATE_RATE = 0.05
 #: Weight of every predictor before anything is learned.
 FIRST_WEIGHT = 0.3
 BUCKET_BYTES = 4 << 20
-#: Occurrences of the preceding word, and of the preceding two, at which what followed them decides half.
+#: Bytes of text mixed at once, every text by one token a step.
+MIX_BYTES = 16 << 20
+#: Occurrences of the preceding word, and of the preceding two, at which the gate of what followed them starts half open.
 HALF = (200, 8)
 _END = np.uint64(0x5851F42D4C957F2D)
-_RUN_BITS = 48
+#: Bytes that hold the hash of a run, or a count.
+_RUN = 6
 _NODES = (1 << np.arange(DEPTH)).astype(np.int64)
 _SHIFT = DEPTH - np.arange(DEPTH)
 
@@ -74,102 +76,100 @@ def word_class(words: W.Words) -> np.ndarray:
     return (W.mix(fold(last).astype(np.uint64) * np.uint64(512) + fold(other).astype(np.uint64)) % np.uint64(CLASSES)).astype(np.int64)
 
 
-def _bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    bucket = (W.mix(hashes) % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), bucket
+def word_runs(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the two and the three tokens that end at every token; a text begins after two end marks."""
+    n = len(words.first) - 1
+    own = np.full(len(words.hash) + n, _END, np.uint64)
+    own[np.arange(len(words.hash)) + words.text] = words.hash
+    two = np.roll(own, 2)
+    two[words.first[:-1] + np.arange(n)] = _END
+    pair = W.mix(own + np.roll(own, 1) * np.uint64(0x9E3779B97F4A7C15))
+    return tuple(run >> np.uint64(64 - 8 * _RUN) for run in (pair, W.mix(pair + two * np.uint64(0xD6E8FEB86659FD93))))
+
 
+class Held(NamedTuple):
+    """Distinct words and runs of a block in order, with their counts in its training texts, and the words' classes."""
 
-def _distinct_words(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a block with their counts in its training texts and their classes."""
-    hashes, counts, classes = [], [], []
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    runs: np.ndarray
+    run_counts: np.ndarray
+
+
+def _held(table: pa.Table, text: str) -> Held:
+    hashes, counts, classes, runs = [], [], [], []
     for part in W.slices(table, text):
         words = W.split_words(part.column(text), lower=True)
-        training = part.column("training").to_numpy()[words.text]
+        training = part.column("training").to_numpy()
         distinct, at, where = np.unique(words.hash, return_index=True, return_inverse=True)
         hashes.append(distinct)
-        counts.append(np.bincount(where, weights=training, minlength=len(distinct)))
+        counts.append(np.bincount(where, weights=training[words.text], minlength=len(distinct)))
         classes.append(word_class(words)[at] if len(at) else np.zeros(0, np.int64))
+        of_token = np.repeat(training, np.diff(words.first) + 1).astype(np.uint64)
+        runs += [run << np.uint64(1) | of_token for run in word_runs(words)]
     distinct, at, where = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    return distinct, np.bincount(where, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64), np.concatenate(classes)[at]
+    total = np.bincount(where, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.uint64)
+    runs = np.sort(np.concatenate(runs))
+    first = np.flatnonzero(np.diff(runs >> np.uint64(1), prepend=np.uint64(1 << 63)))
+    return Held(distinct, total, np.concatenate(classes)[at], runs[first] >> np.uint64(1), np.add.reduceat(runs & np.uint64(1), first))
 
 
-def _ask(text: str, buckets: int):
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, counts, classes = _distinct_words(table, text)
-        order, bucket = _bucket_order(hashes, buckets)
-        hashes, counts, classes, bucket = hashes[order], counts[order], classes[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        spans = list(zip(cuts[:-1], cuts[1:]))
-        return pa.table({
-            "bucket": pa.array(bucket[cuts[:-1]], pa.int64()), "block": pa.array([key[0].as_py()] * len(spans), pa.int64()),
-            "words": pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
-            "classes": pa.array([classes[a:b].astype(np.uint8).tobytes() for a, b in spans], pa.binary())})
-    return ask
+def pack(values: np.ndarray, width: int = _RUN) -> bytes:
+    """The low bytes of 64-bit values, all first bytes before all second ones: high bytes of sorted values compress well."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def word_runs(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the two and the three tokens that end at every token; a text begins after two end marks."""
-    n = len(words.first) - 1
-    own = np.full(len(words.hash) + n, _END, np.uint64)
-    own[np.arange(len(words.hash)) + words.text] = words.hash
-    two = np.roll(own, 2)
-    two[words.first[:-1] + np.arange(n)] = _END
-    pair = W.mix(own + np.roll(own, 1) * np.uint64(0x9E3779B97F4A7C15))
-    return tuple(run >> np.uint64(64 - _RUN_BITS) for run in (pair, W.mix(pair + two * np.uint64(0xD6E8FEB86659FD93))))
-
+def unpack(packed: list[bytes], width: int = _RUN) -> list[np.ndarray]:
+    """What :func:`pack` was given, for each of its results."""
+    out = []
+    for one in packed:
+        wide = np.zeros((len(one) // width, 8), np.uint8)
+        wide[:, :width] = np.frombuffer(one, np.uint8).reshape(width, -1).T
+        out.append(wide.view(np.uint64).ravel())
+    return out
 
-def _distinct_runs(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of a block in order, with their counts in its training texts."""
-    found = []
-    for part in W.slices(table, text):
-        words = W.split_words(part.column(text), lower=True)
-        training = np.repeat(part.column("training").to_numpy(), np.diff(words.first) + 1).astype(np.uint64)
-        found += [run << np.uint64(1) | training for run in word_runs(words)]
-    found = np.sort(np.concatenate(found))
-    first = np.flatnonzero(np.diff(found >> np.uint64(1), prepend=np.uint64(1 << 63)))
-    return found[first] >> np.uint64(1), np.add.reduceat(found & np.uint64(1), first).astype(np.uint32)
 
+def _ask(text: str, buckets: int):
+    edges = np.arange(buckets + 1, dtype=np.uint64) * np.uint64(-(-(1 << 8 * _RUN) // buckets))
 
-def _ask_runs(text: str, buckets: int):
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        runs, counts = _distinct_runs(table, text)
-        cuts = np.searchsorted(runs, np.arange(buckets + 1, dtype=np.uint64) * np.uint64(-(-(1 << _RUN_BITS) // buckets)))
-        spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        packed = runs[:, None].view(np.uint8)[:, : _RUN_BITS // 8]
+        held = _held(table, text)
+        of_words = np.searchsorted(held.words >> np.uint64(64 - 8 * _RUN), edges)
+        of_runs = np.searchsorted(held.runs, edges)
+        asked = np.flatnonzero(np.diff(of_words) + np.diff(of_runs)).tolist()
+        cut = lambda values, at, width=_RUN: pa.array([pack(values[at[i] : at[i + 1]], width) for i in asked], pa.binary())
         return pa.table({
-            "bucket": pa.array([i for i, _, _ in spans], pa.int64()), "block": pa.array([key[0].as_py()] * len(spans), pa.int64()),
-            "runs": pa.array([packed[a:b].tobytes() for _, a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())})
+            "bucket": pa.array(asked, pa.int64()), "block": pa.array([key[0].as_py()] * len(asked), pa.int64()),
+            "words": cut(held.words, of_words, 8), "counts": cut(held.counts, of_words), "classes": cut(held.classes, of_words, 1),
+            "runs": cut(held.runs, of_runs), "run_counts": cut(held.run_counts, of_runs)})
     return ask
 
 
-def _answer_runs(key: tuple, table: pa.Table) -> pa.Table:
-    """Total counts of the runs that each block asked for."""
-    counts = [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]
-    wide = np.zeros((sum(map(len, counts)), 8), np.uint8)
-    wide[:, : _RUN_BITS // 8] = np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint8).reshape(len(wide), -1)
-    runs = wide.view(np.uint64).ravel()
-    order = np.argsort(runs, kind="stable")
-    first = np.flatnonzero(np.diff(runs[order], prepend=np.uint64(1 << 63)))
-    total = np.empty(len(runs), np.uint32)
-    total[order] = np.repeat(np.add.reduceat(np.concatenate(counts)[order], first), np.diff(first, append=len(runs)))
-    back = np.split(total, np.cumsum([len(c) for c in counts])[:-1])
-    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "runs": pa.array([b.tobytes() for b in back], pa.binary())})
+def _add_up(asked: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Total count of everything each block asked for; also where each distinct item occurs first, and its total."""
+    items = np.concatenate(asked)
+    order = np.argsort(items, kind="stable")
+    new = np.ones(len(items), bool)
+    np.not_equal(items[order][1:], items[order][:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    of_distinct = np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else np.zeros(0, np.uint64)
+    total = np.empty(len(items), np.uint64)
+    total[order] = np.repeat(of_distinct, np.diff(first, append=len(items)))
+    return [pack(x) for x in np.split(total, np.cumsum([len(x) for x in asked])[:-1])], order[first], of_distinct
 
 
-ANSWER = "block long, bucket long, counts binary, word long, class int, count long, distinct long"
+ASK = "bucket long, block long, words binary, counts binary, classes binary, runs binary, run_counts binary"
+ANSWER = "block long, bucket long, counts binary, run_counts binary, word long, class int, count long, distinct long"
 
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """Total counts for each block that asked; also this bucket's sums by class and its commonest words."""
-    words = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
-    classes = np.concatenate([np.frombuffer(x, np.uint8) for x in table.column("classes").to_pylist()])
-    distinct, at, where = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-    total = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.int64)
-    classes = classes[at].astype(np.int64)
-    back = np.split(total[where], np.cumsum([len(w) for w in words])[:-1])
+    column = lambda name, width=_RUN: unpack(table.column(name).to_pylist(), width)
+    words = column("words", 8)
+    counts, at, total = _add_up(words, column("counts"))
+    run_counts, _, _ = _add_up(column("runs"), column("run_counts"))
+    distinct, classes, total = np.concatenate(words)[at], np.concatenate(column("classes", 1))[at].astype(np.int64), total.astype(np.int64)
     top = np.lexsort((distinct, -total))[:COMMON]
     top = top[total[top] > 0]
     n, k = len(words), CLASSES
@@ -177,7 +177,8 @@ def _answer(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({
         "block": pa.array(table.column("block").to_pylist() + blank(k + len(top)), pa.int64()),
         "bucket": pa.array([key[0].as_py()] * (n + k + len(top)), pa.int64()),
-        "counts": pa.array([b.tobytes() for b in back] + blank(k + len(top)), pa.binary()),
+        "counts": pa.array(counts + blank(k + len(top)), pa.binary()),
+        "run_counts": pa.array(run_counts + blank(k + len(top)), pa.binary()),
         "word": pa.array(blank(n + k) + distinct[top].view(np.int64).tolist(), pa.int64()),
         "class": pa.array(blank(n) + list(range(k)) + classes[top].tolist(), pa.int32()),
         "count": pa.array(blank(n) + np.bincount(classes, weights=total, minlength=k).astype(int).tolist() + total[top].tolist(), pa.int64()),
@@ -210,21 +211,55 @@ SIZES = (1, LEAVES, LEAVES * LEAVES)
 
 
 def _train(text: str, common: np.ndarray):
-    """Count the decisions taken in each context over one partition of training texts."""
+    """Count the leaves after every two preceding leaves over one partition of training texts."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.zeros((s * LEAVES, 2), np.int64) for s in SIZES]
+        seen = np.zeros(LEAVES**3, np.int64)
         for batch in batches:
             for part in W.slices(batch, text):
                 leaf, owner, _ = leaves(W.split_words(part.column(text), lower=True), common)
-                node, bit = _NODES + (leaf[:, None] >> _SHIFT), (leaf[:, None] >> (_SHIFT - 1)) & 1
-                for table, context in zip(seen, contexts(leaf, owner)):
-                    table += np.bincount((((context[:, None] * LEAVES) + node) * 2 + bit).ravel(), minlength=table.size).reshape(-1, 2)
-        flat = np.concatenate(seen)
-        cell = np.flatnonzero(flat.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(flat[cell, 0]), pa.array(flat[cell, 1])], names=["cell", "no", "yes"])
+                seen += np.bincount(contexts(leaf, owner)[2] * LEAVES + leaf, minlength=seen.size)
+        cell = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "count"])
     return train
 
 
+def decisions(seen: np.ndarray) -> np.ndarray:
+    """How often each decision was no and yes, by context and node, from the counts of leaves by context."""
+    out = np.zeros((len(seen), LEAVES, 2))
+    for depth in range(DEPTH):
+        out[:, 1 << depth : 2 << depth] = seen.reshape(len(seen), 1 << depth, 2, -1).sum(3)
+    return out
+
+
+def fit_mix(seen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Log odds of every decision by context, and the weights with which texts start.
+
+    ``seen`` counts leaves by the two before them. The weights of the tables
+    are those of a logistic regression over all decisions of the training
+    texts, each left out of the counts that predict it.
+    """
+    by_context = [decisions(t) for t in (seen.sum((0, 1))[None], seen.sum(0), seen.reshape(-1, LEAVES))]
+    odds = [np.log((t[..., 1] + 0.4) / (t[..., 0] + 0.4)).astype(np.float32).ravel() for t in by_context]
+    weights = np.full((DEPTH, len(odds) + 1), FIRST_WEIGHT)
+    both = np.arange(LEAVES * LEAVES)
+    for depth in range(DEPTH):
+        nodes = slice(1 << depth, 2 << depth)
+        times, hit, inputs = [], [], []
+        for bit in (0, 1):
+            context, node = np.nonzero(by_context[2][:, nodes, bit])
+            rows = [t[c[context], node + (1 << depth)] - np.eye(2)[bit] + 0.4 for t, c in zip(by_context, (both * 0, both % LEAVES, both))]
+            inputs.append(np.stack([np.log(r[:, 1] / r[:, 0]) for r in rows], 1))
+            times.append(by_context[2][context, node + (1 << depth), bit])
+            hit.append(np.full(len(node), bit))
+        times, hit, inputs = map(np.concatenate, (times, hit, inputs))
+        own = weights[depth, :-1]
+        for _ in range(8):
+            p = 1 / (1 + np.exp(-np.clip(inputs @ own, -12, 12)))
+            slope = inputs.T @ (times * (hit - p)) - (own - FIRST_WEIGHT)
+            own += np.linalg.solve((inputs.T * (times * p * (1 - p))) @ inputs + np.eye(len(own)), slope)
+    return odds, weights
+
+
 def followers(count: np.ndarray, pair: np.ndarray, triple: np.ndarray, start: np.ndarray, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """How often each token's context occurs in the training texts, and the share of it that the token follows.
 
@@ -239,51 +274,6 @@ def followers(count: np.ndarray, pair: np.ndarray, triple: np.ndarray, start: np
     return out
 
 
-def mix_leaves(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], start: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability (natural) of every leaf under the adaptive mix, and the weights each text ends with."""
-    order_in_text = np.arange(len(leaf)) - np.searchsorted(text, text)
-    step = np.where(order_in_text < EACH, order_in_text, EACH + (order_in_text - EACH) // STRIDE)
-    order = np.argsort(step, kind="stable")
-    cuts = np.searchsorted(step[order], np.arange(step.max() + 2)) if len(leaf) else np.zeros(1, np.int64)
-    node, bit = _NODES + (leaf[:, None] >> _SHIFT), (leaf[:, None] >> (_SHIFT - 1)) & 1
-    inputs = np.empty((len(leaf), DEPTH, len(odds) + 1), np.float32)
-    for i, (table, context) in enumerate(zip(odds, contexts(leaf, text))):
-        inputs[:, :, i] = table[context[:, None] * LEAVES + node]
-    weights = np.empty((n, DEPTH, len(odds) + 1), np.float32)
-    weights[:] = start
-    counts = np.full((n * LEAVES, 2), 0.4, np.float32)
-    result = np.zeros(len(leaf))
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        rows = order[a:b]
-        owner, x, hit = text[rows], inputs[rows], bit[rows]
-        cell = owner[:, None] * LEAVES + node[rows]
-        x[:, :, -1] = np.log(counts[cell, 1] / counts[cell, 0])
-        z = np.clip((weights[owner] * x).sum(2), -12, 12)
-        p = 1 / (1 + np.exp(-z))
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
-        result[rows] = np.log(np.where(hit == 1, p, 1 - p)).sum(1, dtype=np.float64)
-        weights[owner[first]] += RATE * np.add.reduceat((hit - p)[:, :, None] * x, first, axis=0)
-        np.add.at(counts, (cell, hit), np.float32(1))
-    return result, weights
-
-
-def _learn_weights(text: str, model):
-    """Sums over one partition of training texts of the weights they end with, each text counted by its length."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, odds = model.value
-        total, tokens = np.zeros((DEPTH, len(odds) + 1)), 0
-        for batch in batches:
-            for part in W.slices(batch, text):
-                words = W.split_words(part.column(text), lower=True)
-                leaf, owner, _ = leaves(words, common)
-                size = np.diff(words.first) + 1
-                total += np.tensordot(size, mix_leaves(leaf, owner, len(size), odds, FIRST_WEIGHT)[1].astype(np.float64), 1)
-                tokens += int(size.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel()), pa.array([tokens] * total.size, pa.int64())],
-                                         names=["cell", "total", "tokens"])
-    return learn
-
-
 def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray], within: np.ndarray | float = 0,
                follow: list[tuple[np.ndarray, np.ndarray]] = (), start: np.ndarray | float = FIRST_WEIGHT) -> np.ndarray:
     """Log probability (natural) of each text under the adaptive mix.
@@ -292,39 +282,80 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
     what :func:`followers` returns; without them texts are sequences of leaves.
     ``start`` holds the weights that every text begins with.
     """
-    result, _ = mix_leaves(leaf, text, n, odds, start)
-    chance = np.exp(result + within)
-    for (seen, share), half in zip(follow, HALF):
-        chance += seen / (seen + half) * (share - chance)
-    return np.bincount(text, weights=np.log(chance), minlength=n)
-
-
-def _score(key: str, text: str, buckets: int, model):
+    size = np.bincount(text, minlength=n)
+    # Step by step, longest text first: the texts that still run are always the first ones.
+    longest = np.argsort(-size, kind="stable")
+    place = np.empty(n, np.int64)
+    place[longest] = np.arange(n)
+    running = n - np.cumsum(np.bincount(size))[:-1] if n else np.zeros(0, np.int64)
+    cuts = np.concatenate([[0], np.cumsum(running)])
+    slot = cuts[np.arange(len(leaf)) - np.repeat(np.cumsum(size) - size, size)] + place[text]
+    order = np.empty(len(leaf), np.int64)
+    order[slot] = np.arange(len(leaf))
+
+    # What a table says for the decisions taken depends on a leaf and the two before it only.
+    every = np.arange(LEAVES)[:, None]
+    node, bit = _NODES + (every >> _SHIFT), (every >> (_SHIFT - 1)) & 1
+    both, taken_cell = np.arange(LEAVES * LEAVES), node * 2 + bit
+    tables = [(table.reshape(-1, LEAVES)[context][:, node] * (2 * bit - 1).astype(np.float32)).reshape(-1, DEPTH)
+              for table, context in zip(odds, (both * 0, both % LEAVES, both))]
+    own = leaf[order]
+    context = contexts(leaf, text)[2][order] * LEAVES + own
+    weights = np.empty((len(odds) + 1, n, DEPTH), np.float32)
+    weights[:] = np.broadcast_to(start, (DEPTH, len(odds) + 1)).T[:, None]
+    inputs = np.empty_like(weights)
+    counts = np.full(n * LEAVES * 2, 0.4, np.float32)
+    first_cell = np.arange(n)[:, None] * LEAVES * 2
+    # Rows: the decisions, then each follower; a follower is open by what is left of the later ones.
+    expected, opening = np.ones((len(follow) + 1, len(leaf))), np.ones((len(follow) + 1, len(leaf)))
+    expected[0] = np.exp(np.broadcast_to(within, len(leaf))[order])
+    for i, ((seen, share), half) in enumerate(zip(follow, HALF), 1):
+        gate = (seen / (seen + half))[order]
+        opening[:i] *= 1 - gate
+        opening[i], expected[i] = gate, share[order]
+    shift, chance = np.zeros((len(opening), n)), np.empty(len(leaf))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        k = b - a
+        x, w = inputs[:, :k], weights[:, :k]
+        for table, one in zip(tables, x):
+            table.take(context[a:b], 0, one, "clip")
+        cell = taken_cell.take(own[a:b], 0)
+        cell += first_cell[:k]
+        count = counts.take(cell)
+        np.log(count / counts.take(cell ^ 1), out=x[-1])
+        z = np.add.reduce(x * w, 0)
+        p = 1 / (1 + np.exp(np.minimum(np.maximum(-z, -12), 12)))
+        w += x * (np.float32(RATE) * (1 - p))
+        counts[cell] = count + 1
+        each = expected[:, a:b]
+        each[0] *= np.multiply.reduce(p, 1)
+        if not follow:
+            chance[a:b] = each[0]
+            continue
+        gate = opening[:, a:b] * np.exp(shift[:, :k])
+        gate /= np.add.reduce(gate, 0)
+        each *= gate
+        chance[a:b] = np.add.reduce(each, 0)
+        shift[:, :k] += GATE_RATE * (each / chance[a:b] - gate)
+    return np.bincount(text[order], weights=np.log(chance), minlength=n)
+
+
+def _score(key: str, text: str, model):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         m: Model = model.value
-        hashes, _, _ = _distinct_words(docs, text)
-        order, bucket = _bucket_order(hashes, buckets)
-        total = np.zeros(len(hashes), np.int64)
-        at = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-        found = {}
-        for b, counts, run_counts in zip(*(answers.column(c).to_pylist() for c in ("bucket", "counts", "runs"))):
-            if counts is None:
-                found[b] = run_counts
-            else:
-                total[order[at[b] : at[b + 1]]] = np.frombuffer(counts, np.int64)
-        runs, _ = _distinct_runs(docs, text)
-        run_total = np.frombuffer(b"".join(found[b] for b in sorted(found)), np.uint32)
+        held, answers = _held(docs, text), answers.sort_by("bucket")
+        total, run_total = (np.concatenate(unpack(answers.column(c).to_pylist())).astype(np.int64) for c in ("counts", "run_counts"))
         out = []
-        for part in W.slices(docs, text):
+        for part in W.slices(docs, text, MIX_BYTES):
             words = W.split_words(part.column(text), lower=True)
             n = len(words.first) - 1
             leaf, owner, is_word = leaves(words, m.common)
             count = np.full(len(leaf), m.ends)
-            count[is_word] = total[np.searchsorted(hashes, words.hash)]
+            count[is_word] = total[np.searchsorted(held.words, words.hash)]
             base = np.log10((count + 0.5) / (m.total + 0.5 * (m.distinct + 1)))
             within = np.where(leaf > COMMON, np.log((count + 0.5) / (m.leaf_count[leaf] + 0.5 * (m.leaf_words[leaf] + 1))), 0)
             size = np.diff(words.first) + 1
-            pair, triple = (run_total[np.searchsorted(runs, run)] for run in word_runs(words))
+            pair, triple = (run_total[np.searchsorted(held.runs, run)] for run in word_runs(words))
             follow = followers(count, pair, triple, words.first[:-1] + np.arange(n), m.ends)
             add = lambda v: np.bincount(owner, weights=v, minlength=n)
             out.append(pa.table({
@@ -352,9 +383,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     blocks, buckets = block_count(size), max(32, block_count(size, BUCKET_BYTES))
     dealt = docs.select(F.pmod(F.xxhash64(F.col(key).cast("string"), F.octet_length(text)), F.lit(blocks)).alias("block"),
                         key, text, F.coalesce(training, F.lit(False)).alias("training"))
-    answers = keep(dealt.groupBy("block").applyInArrow(
-        _ask(text, buckets), "bucket long, block long, words binary, counts binary, classes binary")
-        .groupBy("bucket").applyInArrow(_answer, ANSWER))
+    answers = written(dealt.groupBy("block").applyInArrow(_ask(text, buckets), ASK).groupBy("bucket").applyInArrow(_answer, ANSWER))
     common = answers.where("word is not null").orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
     sums = answers.where("word is null and class is not null").groupBy("class").agg(F.sum("count"), F.sum("distinct")).toPandas().to_numpy(np.int64)
     ends = dealt.where("training").count()
@@ -365,24 +394,16 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     np.subtract.at(leaf_words, 1 + COMMON + common["class"].to_numpy(np.int64), 1)
     words = common["word"].to_numpy(np.int64).view(np.uint64)
 
-    decisions = dealt.where("training").select(text).mapInArrow(_train(text, words), "cell long, no long, yes long")
-    seen = np.full((sum(SIZES) * LEAVES, 2), 0.4)
-    found = decisions.groupBy("cell").agg(F.sum("no"), F.sum("yes")).toPandas().to_numpy(np.int64)
-    seen[found[:, 0]] += found[:, 1:]
-    odds = np.split(np.log(seen[:, 1] / seen[:, 0]).astype(np.float32), np.cumsum(SIZES)[:-1] * LEAVES)
-    weights = np.full((DEPTH, len(odds) + 1), FIRST_WEIGHT)
-    learned = dealt.where("training").select(text).mapInArrow(
-        _learn_weights(text, spark.sparkContext.broadcast((words, odds))), "cell long, total double, tokens long")
-    for cell, of_all, tokens in learned.groupBy("cell").agg(F.sum("total"), F.sum("tokens")).collect():
-        if tokens:
-            weights.flat[cell] = of_all / tokens
+    found = dealt.where("training").select(text).mapInArrow(_train(text, words), "cell long, count long").groupBy("cell").agg(
+        F.sum("count")).toPandas().to_numpy(np.int64)
+    seen = np.zeros(LEAVES**3, np.int64)
+    seen[found[:, 0]] = found[:, 1]
+    odds, weights = fit_mix(seen.reshape(LEAVES, LEAVES, LEAVES))
     model = spark.sparkContext.broadcast(Model(words, leaf_count, leaf_words, total, distinct, ends, odds, weights))
     kind = dict(docs.dtypes)[key]
-    runs = dealt.groupBy("block").applyInArrow(_ask_runs(text, buckets), "bucket long, block long, runs binary, counts binary").groupBy(
-        "bucket").applyInArrow(_answer_runs, "block long, bucket long, runs binary")
-    answers = answers.where("block is not null").select("block", "bucket", "counts").unionByName(runs, allowMissingColumns=True)
+    answers = answers.where("block is not null").select("block", "bucket", "counts", "run_counts")
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(key, text, buckets, model),
+        _score(key, text, model),
         f"`{key}` {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long")
     return scored.select(key, "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
                          (-F.col("score") / np.log10(2) / F.when(F.col("n_bytes") > 0, F.col("n_bytes"))).alias("bits_per_byte"))
