@@ -29,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,18 +116,22 @@ def _held(table: pa.Table, text: str) -> Held:
     return Held(distinct, total, np.concatenate(classes)[at], runs[first] >> np.uint64(1), np.add.reduceat(runs & np.uint64(1), first))
 
 
-def pack(values: np.ndarray, width: int = _RUN) -> bytes:
-    """The low bytes of 64-bit values, all first bytes before all second ones: high bytes of sorted values compress well."""
-    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def pack(values: np.ndarray, width: int = _RUN, rising: bool = False) -> bytes:
+    """Compress the low bytes of 64-bit values, all first bytes before all second ones; rising values by their differences."""
+    if rising:
+        values = np.diff(values, prepend=np.uint64(0))
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
-def unpack(packed: list[bytes], width: int = _RUN) -> list[np.ndarray]:
+def unpack(packed: list[bytes], width: int = _RUN, rising: bool = False) -> list[np.ndarray]:
     """What :func:`pack` was given, for each of its results."""
     out = []
     for one in packed:
-        wide = np.zeros((len(one) // width, 8), np.uint8)
-        wide[:, :width] = np.frombuffer(one, np.uint8).reshape(width, -1).T
-        out.append(wide.view(np.uint64).ravel())
+        planes = np.frombuffer(zstandard.decompress(one), np.uint8).reshape(width, -1)
+        wide = np.zeros((planes.shape[1], 8), np.uint8)
+        wide[:, :width] = planes.T
+        values = wide.view(np.uint64).ravel()
+        out.append(np.cumsum(values, dtype=np.uint64) if rising else values)
     return out
 
 
@@ -138,11 +143,11 @@ def _ask(text: str, buckets: int):
         of_words = np.searchsorted(held.words >> np.uint64(64 - 8 * _RUN), edges)
         of_runs = np.searchsorted(held.runs, edges)
         asked = np.flatnonzero(np.diff(of_words) + np.diff(of_runs)).tolist()
-        cut = lambda values, at, width=_RUN: pa.array([pack(values[at[i] : at[i + 1]], width) for i in asked], pa.binary())
+        cut = lambda values, at, *form: pa.array([pack(values[at[i] : at[i + 1]], *form) for i in asked], pa.binary())
         return pa.table({
             "bucket": pa.array(asked, pa.int64()), "block": pa.array([key[0].as_py()] * len(asked), pa.int64()),
-            "words": cut(held.words, of_words, 8), "counts": cut(held.counts, of_words), "classes": cut(held.classes, of_words, 1),
-            "runs": cut(held.runs, of_runs), "run_counts": cut(held.run_counts, of_runs)})
+            "words": cut(held.words, of_words, 8, True), "counts": cut(held.counts, of_words), "classes": cut(held.classes, of_words, 1),
+            "runs": cut(held.runs, of_runs, _RUN, True), "run_counts": cut(held.run_counts, of_runs)})
     return ask
 
 
@@ -165,10 +170,10 @@ ANSWER = "block long, bucket long, counts binary, run_counts binary, word long,
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """Total counts for each block that asked; also this bucket's sums by class and its commonest words."""
-    column = lambda name, width=_RUN: unpack(table.column(name).to_pylist(), width)
-    words = column("words", 8)
+    column = lambda name, *form: unpack(table.column(name).to_pylist(), *form)
+    words = column("words", 8, True)
     counts, at, total = _add_up(words, column("counts"))
-    run_counts, _, _ = _add_up(column("runs"), column("run_counts"))
+    run_counts, _, _ = _add_up(column("runs", _RUN, True), column("run_counts"))
     distinct, classes, total = np.concatenate(words)[at], np.concatenate(column("classes", 1))[at].astype(np.int64), total.astype(np.int64)
     top = np.lexsort((distinct, -total))[:COMMON]
     top = top[total[top] > 0]

@@ -245,6 +245,26 @@ def test_phrases_of_the_training_texts_raise_the_score(spark):
     assert got[1000] > got[1001] + 30
 
 
+@pytest.mark.parametrize("n", [0, 1, 1000])
+def test_packed_counts_and_hashes_come_back(n):
+    import numpy as np
+    values = np.sort(np.random.default_rng(n).integers(0, 1 << 48, n, np.uint64))
+    packed = [context_mixing.pack(values, rising=True), context_mixing.pack(values[:0], rising=True)]
+    assert [x.tolist() for x in context_mixing.unpack(packed, rising=True)] == [values.tolist(), []]
+    assert context_mixing.unpack([context_mixing.pack(values[::-1].copy())])[0].tolist() == values[::-1].tolist()
+
+
+def test_starting_weights_trust_the_table_that_tells_leaves_apart():
+    import numpy as np
+    # The leaf follows from the one before it; the one before that says nothing more.
+    seen = np.zeros((context_mixing.LEAVES,) * 3, np.int64)
+    for one in range(context_mixing.LEAVES):
+        seen[:, one, (one * 7 + 3) % context_mixing.LEAVES] = 2
+    odds, weights = context_mixing.fit_mix(seen)
+    assert (weights[:, 1] > weights[:, 0]).all() and np.isfinite(weights).all()
+    assert (context_mixing.fit_mix(seen * 0)[1] == context_mixing.FIRST_WEIGHT).all()
+
+
 def test_the_mix_adapts_within_the_first_words():
     import numpy as np
     odds = [np.zeros(s * context_mixing.LEAVES, np.float32) for s in context_mixing.SIZES]
