@@ -36,10 +36,16 @@ def counted_calls(stream: DataFrame, lateness: str = C.STREAM_LATENESS) -> DataF
 
 
 def hourly_outcomes(stream: DataFrame) -> DataFrame:
-    """Statement responses per hour of request, function and outcome of their own body."""
-    calls = Q.decode(counted_calls(stream).filter(F.col("function").isin(*C.STATEMENT_TYPES)))
-    per = calls.groupBy(F.window("event_time", "1 hour").alias("w"), "function",
-                        Q.body_outcome(calls).alias("outcome")).agg(F.count(F.lit(1)).alias("responses"))
+    """Statement responses per hour of request, function and outcome of their own body.
+
+    Other calls move the watermark too, so they leave only after it, unread.
+    """
+    statement = F.col("function").isin(*C.STATEMENT_TYPES)
+    decoded = Q.decode(stream.withColumn("body", F.when(statement, F.col("body"))))
+    judged = decoded.select(*CALL_COLUMNS, "function", Q.body_outcome(decoded).alias("outcome"))
+    calls = counted_calls(judged).filter(statement)
+    per = calls.groupBy(F.window("event_time", "1 hour").alias("w"), "function", "outcome").agg(
+        F.count(F.lit(1)).alias("responses"))
     return per.select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "function", "outcome",
                       "responses")
 
