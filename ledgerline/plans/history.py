@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shared import written
 from ledgerline.operators import loading as L
 from ledgerline.operators import quality as V
 from ledgerline.operators import reports as R
 from ledgerline.operators import responses as Q
-from ledgerline.session import checkpoint_root, job_folder
+from ledgerline.session import job_folder
 from ledgerline.sources import store as S
 
 
@@ -58,28 +59,34 @@ def renamed_metric_matches(spark: SparkSession, store_dir: str) -> DataFrame:
     A report speaks for a metric whose key it lacks if its unknown field holds
     the very value that another report or the store gives for that metric,
     company, statement and period. The metric with most such reports is named.
+    Reports and claims are written as tables, so that few claims are known to
+    be few and go to the values of all reports, not those to the claims.
     """
     store = S.Store(spark, store_dir)
-    checkpoint_root(spark)
     decoded = R.with_numbered(V.with_expected(Q.decode(Q.statement_rows(store.payloads()), for_values=True),
                                               store.expected_metrics()))
     dated = F.transform(R.dated_reports(F.col("numbered")), lambda x: F.struct(
         x["report_pos"].alias("report_pos"), x["fiscal_date_ending"].alias("fiscal_date_ending"),
         R.metric_values(x["report"]).alias("values"), V.unexpected_keys(x["report"]).alias("unknown"),
         F.array_except(V.names("expected_names"), F.map_keys(x["report"])).alias("lacking")))
-    reports = Q.effective(decoded.select(*Q.REQUEST_KEYS, "payload_id", "attempt", dated.alias("dated"))).select(
-        "payload_id", "ticker", F.col("function").alias("statement_type"), F.inline("dated")).checkpoint(eager=True)
+    reports = written(Q.effective(decoded.select(*Q.REQUEST_KEYS, "payload_id", "attempt", dated.alias("dated"))).select(
+        "payload_id", "ticker", F.col("function").alias("statement_type"), F.inline("dated")))
 
     named = reports.filter(F.size("unknown") > 0).select("*", F.explode("unknown").alias("name")).select(
         "*", F.col("values")[F.col("name")].alias("value")).filter(F.col("value").isNotNull())
-    claim = ["ticker", "statement_type", "fiscal_date_ending", "metric_name", "metric_value"]
-    claims = named.select("payload_id", "report_pos", "name", *claim[:3], F.explode("lacking").alias("metric_name"),
-                          F.col("value").alias("metric_value"))
-    landed = reports.select(*claim[:3], F.explode("values").alias("metric_name", "metric_value"))
+    period = ["ticker", "statement_type", "fiscal_date_ending"]
+    claim = [*period, "metric_name", "metric_value"]
+    claims = written(named.select("payload_id", "report_pos", "name", *period, F.explode("lacking").alias("metric_name"),
+                                  F.col("value").alias("metric_value")))
+    # Each report is searched for the values claimed in its period; it stays one row until some are found.
+    claimed = claims.groupBy(*period).agg(F.collect_set(F.struct("metric_name", "metric_value")).alias("claimed"))
+    landed = reports.select(*period, "values").join(claimed, period).select(*period, F.inline(F.filter(
+        "claimed", lambda c: F.col("values")[c["metric_name"]] == c["metric_value"])))
     dim = store.companies().select(F.col("id").alias("company_id"), "ticker")
-    known = landed.unionByName(store.facts().join(dim, "company_id").select(*claim))
-    # An inner join, so that the few claims can be broadcast; a report counts once however many values agree.
-    backed = known.join(claims, claim).select("statement_type", "name", "metric_name", "payload_id", "report_pos").distinct()
+    stored = store.facts().join(dim, "company_id").select(*claim).join(claims.select(*claim).distinct(), claim)
+    known = landed.unionByName(stored).distinct()
+    # A report counts once, however many values agree.
+    backed = claims.join(known, claim).select("statement_type", "name", "metric_name", "payload_id", "report_pos").distinct()
     votes = backed.groupBy("statement_type", "name", "metric_name").agg(F.count(F.lit(1)).alias("matches"))
     best = votes.groupBy("statement_type", "name").agg(
         F.min_by(F.struct("metric_name", "matches"), F.struct(-F.col("matches"), "metric_name")).alias("b"))

@@ -147,6 +147,28 @@ def test_renamed_metric_matches(spark, store_dir_with_restatements):
     assert_same_rows(got, frame(rows, got.columns), key=["statement_type", "metric_name"])
 
 
+def test_few_renamed_fields_do_not_shuffle_the_values_of_all_reports(spark, tmp_path, capsys):
+    names = [f"metric{i}" for i in range(30)]
+
+    def response(i, renamed):
+        report = {"fiscalDateEnding": "2023-12-31", **{("renamed" if renamed and n == "metric7" else n): str(
+            hash((j, i // 2)) % 10 ** 12) for j, n in enumerate(names)}}
+        return payload(i, f"T{i // 2}", IS, {"annualReports": [report]}, run=i)
+
+    root = write_store(spark, tmp_path, payloads=[response(i, i == 1) for i in range(400)],
+                       expected=[(n, IS, True, "amount") for n in names])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        got = history.renamed_metric_matches(spark, root)
+        got.explain()
+        assert [tuple(r) for r in got.collect()] == [(IS, "renamed", 1, "metric7", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    merged = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line and "fiscal_date_ending" in line]
+    assert not merged, merged
+
+
 def all_reports(store_dir):
     found = {}
     for r in B.loadable_responses(store_dir):
