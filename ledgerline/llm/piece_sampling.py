@@ -51,6 +51,16 @@ class Vocabulary:
         """Bytes of a sequence of piece ids, without the space put before the text."""
         return b"".join([self.pieces[i] for i in ids.tolist()])[1:]
 
+    def decode_all(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
+        """Like :meth:`decode`, for many sequences in a row; ``first`` tells where each begins, and the end of the last."""
+        spelled = pa.array(self.pieces, pa.large_binary()).take(pa.array(ids))
+        _, ends, data = spelled.buffers()
+        ends, data = np.frombuffer(ends, np.int64)[first], np.frombuffer(data or b"", np.uint8)
+        filled = ends[1:] > ends[:-1]
+        data = np.delete(data, ends[:-1][filled])
+        ends[1:] -= np.cumsum(filled)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
 
 def _code_hashes(codes: np.ndarray) -> np.ndarray:
     up, _ = W.powers(len(codes), _BASE)
@@ -102,17 +112,17 @@ def _edges(codes: np.ndarray, unit_end: np.ndarray, vocabulary: Vocabulary) -> t
     total = _code_hashes(codes)
     _, down = W.powers(len(codes), _BASE)
     here = np.arange(len(codes), dtype=np.int32)
+    room = (unit_end - here).astype(np.int32)
     spelled = np.ones(len(codes), bool)
     starts, lengths, ids = [], [], []
     for length in range(1, vocabulary.longest + 1):
-        here = here[here + length <= unit_end[here]]
-        value = (total[here + length] - total[here]) * down[here]
-        one, two = _slot_numbers(value)
-        piece = vocabulary.slots[0][one]
+        here = here[room[here] >= length]
+        value = (total[length:][here] - total[here]) * down[here]
+        piece = vocabulary.slots[0][_slot_numbers(value)[0]]
         taken = np.flatnonzero(piece < len(vocabulary.pieces))
         piece, value = piece[taken], value[taken]
         other = np.flatnonzero(vocabulary.hashes[piece] != value)
-        piece[other] = vocabulary.slots[1][two[taken[other]]]
+        piece[other] = vocabulary.slots[1][_slot_numbers(value[other])[1]]
         hit = vocabulary.hashes[piece] == value
         starts.append(here[taken[hit]])
         ids.append(piece[hit])
@@ -169,12 +179,12 @@ def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[
     place, free = np.empty(len(head), np.int32), first[:-1].copy()
     bounds = np.flatnonzero(np.diff(length, prepend=-1, append=-1))
     for x, y in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        place[x:y] = free[head[x:y]]
-        free[head[x:y]] += 1
+        place[x:y] = at = free[head[x:y]]
+        free[head[x:y]] = at + 1
     order = np.empty(len(head), np.int32)
     order[place] = np.arange(len(head), dtype=np.int32)
-    del place
-    tail, head, ids, length = tail[order], head[order], ids[order], length[order]
+    del place, length
+    tail, ids, head = tail[order], ids[order], np.repeat(np.arange(column[-1], dtype=np.int32), np.diff(first))
     del order
     log_p = vocabulary.log_p[ids]
     log_p[ids < 0] = vocabulary.unknown
@@ -193,6 +203,7 @@ def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[
     seed = W.mix(keys)[text]
     from_text = start_code - code_at[offsets[text]]
     result, used = np.zeros(len(codes), np.int32), np.zeros(len(codes), bool)
+    depth = np.repeat(np.arange(len(deep)), deep)
     left, node = size.copy(), column[size] + rank[unit]
     while len(left):
         draw = (W.mix(seed + (from_text + left).astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(11)) * 2.0**-53
@@ -201,7 +212,8 @@ def segment(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[
         while len(later):
             edge[later] += 1
             later = later[(edge[later] < last[later]) & (upto[edge[later]] <= draw[later])]
-        node, left = tail[edge], left - length[edge]
+        node = tail[edge]
+        left = depth[node]
         result[start_code + left], used[start_code + left] = ids[edge], True
         on = left > 0
         left, node, seed, from_text, start_code = left[on], node[on], seed[on], from_text[on], start_code[on]
@@ -245,11 +257,9 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, key: str = "do
             for part in W.slices(batch, text):
                 data, offsets = W.text_bytes(pc.fill_null(part.column(key).cast(pa.string()), ""))
                 ids, first = segment(part.column(text), W.hash_ranges(data, offsets[:-1], offsets[1:]), v)
-                texts = pc.fill_null(part.column(text), "").cast(pa.binary()).to_pylist()
-                same = [v.decode(ids[a:b]) == t for a, b, t in zip(first[:-1].tolist(), first[1:].tolist(), texts)]
+                same = pc.equal(v.decode_all(ids, first), pc.fill_null(part.column(text), "").cast(pa.large_binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(c) for c in names], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())),
-                     pa.array(same, pa.bool_())], names=[*names, "pieces", "lossless"])
+                    [*[part.column(c) for c in names], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())), same], names=[*names, "pieces", "lossless"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema)
     return docs.select(*dict.fromkeys([*names, text])).mapInArrow(run, f"{fields}, pieces array<int>, lossless boolean")

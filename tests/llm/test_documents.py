@@ -187,6 +187,17 @@ def test_pieces_follow_their_probabilities():
         assert abs(count / n - share) < 5 * (share / n) ** 0.5 + 1e-3
 
 
+def test_sequences_decode_together_as_one_by_one():
+    import numpy as np
+    import pyarrow as pa
+    folder = os.environ["TOKENIZER_DIR"]
+    v = piece_sampling.load_vocabulary(os.path.join(folder, next(f for f in sorted(os.listdir(folder)) if f.endswith(".model"))))
+    for texts in (["", "ab c", None, "  \u00e9\u2581x\n", ""], [None], []):
+        ids, first = piece_sampling.segment(pa.array(texts, pa.string()), np.zeros(len(texts), np.uint64), v)
+        got = v.decode_all(ids, first).to_pylist()
+        assert got == [v.decode(ids[a:b]) for a, b in zip(first, first[1:])] == [(t or "").encode() for t in texts]
+
+
 def test_segmentation_needs_little_memory_beside_its_text():
     import tracemalloc
 
