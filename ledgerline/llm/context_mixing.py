@@ -47,6 +47,8 @@ FIRST_WEIGHT = 0.3
 BUCKET_BYTES = 4 << 20
 #: Bytes of text mixed at once, every text by one token a step.
 MIX_BYTES = 16 << 20
+#: Tokens for which the mix looks up tables at once.
+STEP_TOKENS = 1 << 14
 #: Occurrences of the preceding word, and of the preceding two, at which the gate of what followed them starts half open.
 HALF = (200, 8)
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -120,7 +122,7 @@ def pack(values: np.ndarray, width: int = _RUN, rising: bool = False) -> bytes:
     """Compress the low bytes of 64-bit values, all first bytes before all second ones; rising values by their differences."""
     if rising:
         values = np.diff(values, prepend=np.uint64(0))
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+    return zstandard.compress(np.concatenate([(values.view(np.uint64) >> np.uint64(8 * i)).astype(np.uint8) for i in range(width)]), 1)
 
 
 def unpack(packed: list[bytes], width: int = _RUN, rising: bool = False) -> list[np.ndarray]:
@@ -135,6 +137,35 @@ def unpack(packed: list[bytes], width: int = _RUN, rising: bool = False) -> list
     return out
 
 
+def places(held: np.ndarray, wanted: np.ndarray, width: int = 8 * _RUN) -> np.ndarray:
+    """Where each wanted hash stands among the held ones, which rise, differ and include it.
+
+    Hashes of ``width`` bits spread evenly, so their first bits lead to within a few places; a search by halves reads
+    far more of the memory.
+    """
+    bits = len(held).bit_length()
+    shift = np.uint64(width - bits)
+    first = np.concatenate([[0], np.cumsum(np.bincount((held >> shift).astype(np.int64), minlength=1 << bits))])
+    at = first[(wanted >> shift).astype(np.int64)]
+    off = np.flatnonzero(held[at] != wanted)
+    while len(off):
+        at[off] += 1
+        off = off[held[at[off]] != wanted[off]]
+    return at
+
+
+def _distinct(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Words and runs as :func:`_held` orders them, without counts."""
+    hashes, runs = [], []
+    for part in W.slices(table, text):
+        words = W.split_words(part.column(text), lower=True)
+        hashes.append(words.hash)
+        runs += word_runs(words)
+    for found in (hashes, runs):
+        found[:] = [np.sort(np.concatenate(found))]
+    return tuple(found[0][np.diff(found[0], prepend=~found[0][:1]) != 0] for found in (hashes, runs))
+
+
 def _ask(text: str, buckets: int):
     edges = np.arange(buckets + 1, dtype=np.uint64) * np.uint64(-(-(1 << 8 * _RUN) // buckets))
 
@@ -308,9 +339,7 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
     context = contexts(leaf, text)[2][order] * LEAVES + own
     weights = np.empty((len(odds) + 1, n, DEPTH), np.float32)
     weights[:] = np.broadcast_to(start, (DEPTH, len(odds) + 1)).T[:, None]
-    inputs = np.empty_like(weights)
     counts = np.full(n * LEAVES * 2, 0.4, np.float32)
-    first_cell = np.arange(n)[:, None] * LEAVES * 2
     # Rows: the decisions, then each follower; a follower is open by what is left of the later ones.
     expected, opening = np.ones((len(follow) + 1, len(leaf))), np.ones((len(follow) + 1, len(leaf)))
     expected[0] = np.exp(np.broadcast_to(within, len(leaf))[order])
@@ -319,18 +348,25 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
         opening[:i] *= 1 - gate
         opening[i], expected[i] = gate, share[order]
     shift, chance = np.zeros((len(opening), n)), np.empty(len(leaf))
+    ready = 0
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        k = b - a
-        x, w = inputs[:, :k], weights[:, :k]
-        for table, one in zip(tables, x):
-            table.take(context[a:b], 0, one, "clip")
-        cell = taken_cell.take(own[a:b], 0)
-        cell += first_cell[:k]
+        if b > ready:
+            # What does not depend on earlier tokens is looked up for many steps at once.
+            begin, ready = a, int(cuts[np.searchsorted(cuts, max(b, a + STEP_TOKENS), "right") - 1])
+            inputs = np.empty((len(odds) + 1, ready - begin, DEPTH), np.float32)
+            for table, one in zip(tables, inputs):
+                table.take(context[begin:ready], 0, one, "clip")
+            cells = taken_cell.take(own[begin:ready], 0)
+            cells += (place[text[order[begin:ready]]] * (LEAVES * 2))[:, None]
+            others = cells ^ 1
+        k, now = b - a, slice(a - begin, b - begin)
+        x, w, cell = inputs[:, now], weights[:, :k], cells[now]
         count = counts.take(cell)
-        np.log(count / counts.take(cell ^ 1), out=x[-1])
+        np.log(count / counts.take(others[now]), out=x[-1])
         z = np.add.reduce(x * w, 0)
         p = 1 / (1 + np.exp(np.minimum(np.maximum(-z, -12), 12)))
-        w += x * (np.float32(RATE) * (1 - p))
+        x *= np.float32(RATE) * (1 - p)
+        w += x
         counts[cell] = count + 1
         each = expected[:, a:b]
         each[0] *= np.multiply.reduce(p, 1)
@@ -348,7 +384,7 @@ def mix_scores(leaf: np.ndarray, text: np.ndarray, n: int, odds: list[np.ndarray
 def _score(key: str, text: str, model):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         m: Model = model.value
-        held, answers = _held(docs, text), answers.sort_by("bucket")
+        (held_words, held_runs), answers = _distinct(docs, text), answers.sort_by("bucket")
         total, run_total = (np.concatenate(unpack(answers.column(c).to_pylist())).astype(np.int64) for c in ("counts", "run_counts"))
         out = []
         for part in W.slices(docs, text, MIX_BYTES):
@@ -356,11 +392,11 @@ def _score(key: str, text: str, model):
             n = len(words.first) - 1
             leaf, owner, is_word = leaves(words, m.common)
             count = np.full(len(leaf), m.ends)
-            count[is_word] = total[np.searchsorted(held.words, words.hash)]
+            count[is_word] = total[places(held_words, words.hash, 64)]
             base = np.log10((count + 0.5) / (m.total + 0.5 * (m.distinct + 1)))
             within = np.where(leaf > COMMON, np.log((count + 0.5) / (m.leaf_count[leaf] + 0.5 * (m.leaf_words[leaf] + 1))), 0)
             size = np.diff(words.first) + 1
-            pair, triple = (run_total[np.searchsorted(held.runs, run)] for run in word_runs(words))
+            pair, triple = (run_total[places(held_runs, run)] for run in word_runs(words))
             follow = followers(count, pair, triple, words.first[:-1] + np.arange(n), m.ends)
             add = lambda v: np.bincount(owner, weights=v, minlength=n)
             out.append(pa.table({

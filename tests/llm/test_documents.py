@@ -284,6 +284,28 @@ def test_packed_counts_and_hashes_come_back(n):
     assert context_mixing.unpack([context_mixing.pack(values[::-1].copy())])[0].tolist() == values[::-1].tolist()
 
 
+@pytest.mark.parametrize("n", [1, 2, 5000])
+def test_hashes_are_found_at_their_places(n):
+    import numpy as np
+    rng = np.random.default_rng(n)
+    for width in (48, 64):
+        held = np.unique(rng.integers(0, (1 << width) - 1, n, np.uint64))
+        wanted = rng.choice(held, 3 * n)
+        assert np.array_equal(context_mixing.places(held, wanted, width), np.searchsorted(held, wanted))
+
+
+def test_scores_do_not_depend_on_how_many_tokens_are_looked_up_at_once(monkeypatch):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    odds = [rng.normal(size=s * context_mixing.LEAVES).astype(np.float32) for s in context_mixing.SIZES]
+    text = np.repeat(np.arange(6), [40, 1, 7, 7, 300, 2])
+    leaf = rng.integers(0, context_mixing.LEAVES, len(text))
+    want = context_mixing.mix_scores(leaf, text, 6, odds)
+    for most in (1, 9):
+        monkeypatch.setattr(context_mixing, "STEP_TOKENS", most)
+        assert np.array_equal(context_mixing.mix_scores(leaf, text, 6, odds), want)
+
+
 def test_starting_weights_trust_the_table_that_tells_leaves_apart():
     import numpy as np
     # The leaf follows from the one before it; the one before that says nothing more.
