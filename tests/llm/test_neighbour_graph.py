@@ -46,3 +46,21 @@ def test_few_and_odd_rows(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert found_by(df) == nearest(rows, range(0, 240, 20), 20)
     assert neighbour_graph.nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_queries_travel_and_vectors_stay(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(2500, 16))
+    vectors = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(x)], "node long, vector binary")
+    graph = neighbour_graph.build_graph(vectors, 16)
+    sent, in_blocks = [], neighbour_graph.in_blocks
+
+    def counted(left, right, run, schema):
+        sent.append(right.count())
+        return in_blocks(left, right, run, schema)
+
+    monkeypatch.setattr(neighbour_graph, "in_blocks", counted)
+    monkeypatch.setattr(neighbour_graph, "QUERY_BLOCKS", 1)
+    asked = vectors.where("node % 50 = 0").select("node", F.col("node").alias("name"))
+    assert neighbour_graph.search_graph(graph, asked, 16).count() == 50
+    # One message for each query and part of the graph, however many vectors the walk looks at.
+    assert max(sent) <= 50
